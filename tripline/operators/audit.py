@@ -109,3 +109,14 @@ def rejection_summary(bronze: DataFrame) -> DataFrame:
         .groupBy(*keep, "reason")
         .agg(F.count(F.lit(1)).alias("rejected_count"))
     )
+
+
+# DuckDB statement of ``offset_gaps`` over a view ``ride_messages``.
+OFFSET_GAPS_SQL = """
+SELECT "partition", after_offset, next_offset, next_offset - after_offset - 1 AS missing_count
+FROM (
+  SELECT "partition", "offset" AS next_offset,
+         lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS after_offset
+  FROM ride_messages WHERE "offset" IS NOT NULL
+) WHERE next_offset - after_offset > 1
+"""

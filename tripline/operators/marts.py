@@ -21,7 +21,6 @@ from tripline.functions.numbers import exact_mean_2dp, exact_sum_2dp, ratio_pct_
 from tripline.schemas import CANCELLED, COMPLETED
 
 
-
 def _date_long() -> list:
     return [F.col(c).cast("long").alias(c) for c in ("year", "month", "day")]
 
@@ -154,7 +153,7 @@ WHERE status = 'cancelled' AND ride_id IS NOT NULL
 
 
 def _cents_mean_sql(col: str) -> str:
-    cents = f"CAST(round({col} * 100) AS HUGEINT)"
+    cents = f"CAST(round(CASE WHEN isnan({col}) OR isinf({col}) THEN NULL ELSE {col} END * 100) AS HUGEINT)"
     return (
         f"CASE WHEN bool_or(isnan({col})) THEN CAST('NaN' AS DOUBLE) "
         f"WHEN count({col}) = 0 THEN NULL "
@@ -163,7 +162,7 @@ def _cents_mean_sql(col: str) -> str:
 
 
 def _cents_sum_sql(col: str) -> str:
-    cents = f"CAST(round({col} * 100) AS HUGEINT)"
+    cents = f"CAST(round(CASE WHEN isnan({col}) OR isinf({col}) THEN NULL ELSE {col} END * 100) AS HUGEINT)"
     return f"CASE WHEN bool_or(isnan({col})) THEN CAST('NaN' AS DOUBLE) ELSE CAST(sum({cents}) AS DOUBLE) / 100.0 END"
 
 

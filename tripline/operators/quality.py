@@ -124,3 +124,46 @@ def declared_checks(specs: DataFrame, limit: int = 100_000) -> list[tuple[str, s
     if len(rows) > limit:
         raise ValueError(f"more than {limit} declared checks")
     return [(r.table_name, r.column_name, r.check_name) for r in rows]
+
+
+# DuckDB statements of the same results over a view ``ride_silver``.
+
+SILVER_DRIVER_NULL_VIOLATIONS_SQL = "SELECT * FROM ride_silver WHERE driver_id IS NULL"
+
+CANCELLED_RIDE_UNIQUE_VIOLATIONS_SQL = """
+SELECT ride_id AS value, count(*) AS occurrences
+FROM ride_silver WHERE status = 'cancelled' AND ride_id IS NOT NULL
+GROUP BY ride_id HAVING count(*) > 1
+"""
+
+
+def _gold_tests_sql() -> str:
+    from tripline.operators import marts
+
+    ctes = {
+        "completed_rides": marts.COMPLETED_RIDES_SQL,
+        "cancelled_rides": marts.CANCELLED_RIDES_SQL,
+        "driver_performance": marts.DRIVER_PERFORMANCE_SQL,
+        "hourly_demand": marts.HOURLY_DEMAND_SQL,
+        "daily_cancellation_rate": marts.DAILY_CANCELLATION_RATE_SQL,
+        "driver_ratings": marts.DRIVER_RATINGS_SQL,
+    }
+    checks = []
+    for table, column, check in GOLD_CHECKS:
+        if check == NOT_NULL:
+            failures = f"(SELECT count(*) FROM {table} WHERE {column} IS NULL)"
+        else:
+            failures = (
+                f"(SELECT count(*) FROM (SELECT {column} FROM {table} WHERE {column} IS NOT NULL "
+                f"GROUP BY {column} HAVING count(*) > 1))"
+            )
+        checks.append(
+            f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{check}' AS check_name, "
+            f"CAST({failures} AS BIGINT) AS failures"
+        )
+    with_clause = ",\n".join(f"{name} AS ({sql})" for name, sql in ctes.items())
+    body = "\nUNION ALL\n".join(checks)
+    return f"WITH {with_clause}\nSELECT *, failures = 0 AS passed FROM (\n{body}\n)"
+
+
+GOLD_TESTS_SQL = _gold_tests_sql()

@@ -64,3 +64,54 @@ def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 def high_null_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver and gold columns with more than a tenth of their values null."""
     return profile.high_null_columns(_silver_and_gold(spark, data_dir))
+
+
+# DuckDB statements of the silver profiles over a view ``ride_silver``.  Means
+# are exact: coordinates, fares and ratings have at most six decimals and are
+# summed as whole millionths; integers are summed as they are.
+
+def _half_up_pct_sql(part: str, whole: str) -> str:
+    return f"CASE WHEN {whole} = 0 THEN 0.0 ELSE ((20000 * {part} + {whole}) // (2 * {whole})) / 100.0 END"
+
+
+def _exact_mean_sql(column: str, floating: bool) -> str:
+    if floating:
+        finite = f"CASE WHEN isnan({column}) OR isinf({column}) THEN NULL ELSE {column} END"
+        total, unit = f"sum(CAST(round({finite} * 1000000) AS HUGEINT))", 10000
+    else:
+        total, unit = f"sum(CAST({column} AS HUGEINT))", 0
+    n = f"count({column})"
+    if unit:
+        mean = f"sign({total}) * ((2 * abs({total}) + {n} * {unit}) // (2 * {n} * {unit})) / 100.0"
+    else:
+        mean = f"sign({total}) * ((200 * abs({total}) + {n}) // (2 * {n})) / 100.0"
+    nan = f"WHEN bool_or(isnan({column})) THEN CAST('NaN' AS DOUBLE) " if floating else ""
+    return f"CASE {nan}WHEN {n} = 0 THEN NULL ELSE {mean} END"
+
+
+_SILVER_DOUBLES = ["origin_lat", "origin_lon", "dest_lat", "dest_lon", "fare", "rating"]
+_SILVER_INTS = ["year", "month", "day"]
+_SILVER_TYPES = [
+    ("ride_id", "string"), ("status", "string"), ("timestamp", "timestamp"), ("driver_id", "string"),
+    ("passenger_id", "string"), ("origin_lat", "double"), ("origin_lon", "double"), ("dest_lat", "double"),
+    ("dest_lon", "double"), ("fare", "double"), ("rating", "double"), ("year", "int"), ("month", "int"), ("day", "int"),
+]
+
+SILVER_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" IS NULL) AS null_count, "
+    f"{_half_up_pct_sql(f'count(*) FILTER (WHERE \"{c}\" IS NULL)', 'count(*)')} AS null_pct FROM ride_silver"
+    for c, _ in _SILVER_TYPES
+)
+
+SILVER_NUMERIC_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(min({c}) AS DOUBLE) AS min_value, CAST(max({c}) AS DOUBLE) AS max_value, "
+    f"{_exact_mean_sql(c, c in _SILVER_DOUBLES)} AS mean_value FROM ride_silver"
+    for c in _SILVER_DOUBLES + _SILVER_INTS
+)
+
+DESCRIBE_SILVER_SQL = (
+    "SELECT 'ride_silver' AS table_name, CAST(o AS INTEGER) AS ordinal, c AS column_name, t AS data_type, "
+    "(SELECT count(*) FROM ride_silver) AS row_count FROM (VALUES "
+    + ", ".join(f"({i + 1}, '{c}', '{t}')" for i, (c, t) in enumerate(_SILVER_TYPES))
+    + ") AS v(o, c, t)"
+)

@@ -100,3 +100,11 @@ def partitioned_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         + [T.StructField(c, T.LongType()) for c in ("year", "month", "day")]
     )
     return read_partitioned(spark, path, schema).select(*[F.col(f.name) for f in schema.fields])
+
+
+# DuckDB statement of ``partitioned_scan`` over a view ``ride_silver``.
+PARTITIONED_SCAN_SQL = """
+SELECT ride_id, status, "timestamp", driver_id, passenger_id, origin_lat, origin_lon, dest_lat, dest_lon,
+       fare, rating, CAST(year AS BIGINT) AS year, CAST(month AS BIGINT) AS month, CAST(day AS BIGINT) AS day
+FROM ride_silver
+"""

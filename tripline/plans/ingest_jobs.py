@@ -148,3 +148,12 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     gold = tables.refresh_gold(spark, silver, f"{root}/gold")
     return tables.row_counts({"bronze": bronze, "silver": silver, **{n: gold[n] for n in GOLD_TABLES}})
 
+
+# DuckDB statement of ``event_date_parts`` over a view ``ride_silver``.
+EVENT_DATE_PARTS_SQL = """
+SELECT ride_id, "timestamp",
+       CAST(year(timezone('UTC', "timestamp")) AS INTEGER) AS year,
+       CAST(month(timezone('UTC', "timestamp")) AS INTEGER) AS month,
+       CAST(day(timezone('UTC', "timestamp")) AS INTEGER) AS day
+FROM ride_silver
+"""
