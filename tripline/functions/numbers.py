@@ -1,11 +1,17 @@
-"""Order-independent money arithmetic: exact sums and means rounded half away from zero.
+"""Order-independent arithmetic: exact sums and means rounded half away from zero.
 
 Double sums depend on the order rows are added, so the same table could give
-two different averages on two runs.  Fares, ratings and coordinates carry few
-decimals, so the aggregates below sum them as decimals (exact, any order) and
-round the exact result to two places, half away from zero.  A NaN or infinite
-input falls back to IEEE double arithmetic, so NaN propagates as it would in
-plain ``avg``; a value too large for the decimal type falls back likewise.
+two different averages on two runs.  Fares, ratings and coordinates carry at
+most six decimals, so the aggregates below work in whole millionths: each
+value becomes a 64-bit integer, split into a high and a low part that are
+summed separately (neither sum can overflow), and the two sums are combined
+exactly once per group.  The mean is then rounded to two places half away
+from zero with integer division.  Everything per row is long arithmetic
+inside whole-stage codegen.
+
+A NaN or infinite input, or a magnitude beyond 9e9, falls back to the
+rounded IEEE double result, so NaN propagates as in plain ``avg``.  Values with more than six decimals are taken to the
+nearest millionth.
 """
 
 from __future__ import annotations
@@ -13,45 +19,80 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EXACT = "decimal(28,10)"
 _INF = float("inf")
+_MICRO = 1_000_000
+_LIMIT = 9.0e9
+_LOW_BITS = 20
+_LOW_MASK = (1 << _LOW_BITS) - 1
+_DEC = "decimal(38,0)"
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _exact_or_fallback(x: Column, exact: Column, fallback: Column, floating: bool) -> Column:
-    if not floating:
-        return exact
-    non_finite = F.count_if(F.isnan(x) | (F.abs(x) == F.lit(_INF)))
-    finite = F.count_if(x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(_INF)))
-    converted = F.count(x.try_cast(_EXACT))
-    return (
-        F.when(non_finite > 0, fallback)
-        .when(converted != finite, F.round(fallback, 2))
-        .otherwise(exact)
-    )
+def _floor_div(a: Column, b: Column) -> Column:
+    """Exact floor of a / b for non-negative integral a and positive integral b."""
+    a, b = a.cast(_DEC), b.cast(_DEC)
+    return (a - F.pmod(a, b)) / b
+
+
+def _half_away(total: Column, divisor: Column) -> Column:
+    """round(total / divisor) half away from zero, for integral columns (divisor > 0)."""
+    t, d = total.cast(_DEC), divisor.cast(_DEC)
+    q = _floor_div(F.abs(t) * F.lit(2) + d, d * F.lit(2))
+    return F.when(t < 0, -q).otherwise(q)
+
+
+class _Parts:
+    """Aggregates shared by the exact sum and mean of one column."""
+
+    def __init__(self, c: str | Column, floating: bool):
+        x = _col(c)
+        self.floating = floating
+        self.n = F.count(x)
+        if floating:
+            usable = ~F.isnan(x) & (F.abs(x) < F.lit(_LIMIT))
+            micros = F.when(usable, F.floor(x * F.lit(float(_MICRO)) + F.lit(0.5)))
+            self.special = F.count_if(x.isNotNull() & ~usable)
+            self.total = (
+                F.sum(F.shiftright(micros, _LOW_BITS)).cast(_DEC) * F.lit(1 << _LOW_BITS)
+                + F.sum(micros.bitwiseAND(F.lit(_LOW_MASK))).cast(_DEC)
+            )
+            self.unit = _MICRO
+        else:
+            self.total = F.sum(x.cast(_DEC))
+            self.unit = 1
+        self.x = x
+
+    def finish(self, exact: Column, fallback) -> Column:
+        if not self.floating:
+            return exact
+        return F.when(self.special > 0, F.round(fallback(self.x.cast("double")), 2)).otherwise(exact)
+
+
+def _to_hundredths(total: Column, unit: int, count: Column | None) -> Column:
+    """total (in 1/unit) divided by count (or 1), as a double rounded to 2 places."""
+    if unit >= 100:
+        divisor = F.lit(unit // 100) if count is None else count.cast(_DEC) * F.lit(unit // 100)
+        return _half_away(total, divisor).cast("double") / F.lit(100.0)
+    scaled = total.cast(_DEC) * F.lit(100 // unit)
+    divisor = F.lit(1) if count is None else count
+    return _half_away(scaled, divisor).cast("double") / F.lit(100.0)
 
 
 def exact_sum_2dp(c: str | Column, floating: bool = True) -> Column:
     """Aggregate: the exact sum rounded to 2 places, as double (null if no values)."""
-    x = _col(c)
-    exact = F.round(F.sum(x.try_cast(_EXACT)), 2).cast("double")
-    return _exact_or_fallback(x, exact, F.sum(x.cast("double")), floating)
+    p = _Parts(c, floating)
+    exact = F.when(p.n == 0, F.lit(None).cast("double")).otherwise(_to_hundredths(p.total, p.unit, None))
+    return p.finish(exact, F.sum)
 
 
 def exact_mean_2dp(c: str | Column, floating: bool = True) -> Column:
     """Aggregate: the exact mean of non-null values rounded to 2 places, as double."""
-    x = _col(c)
-    exact = F.round(F.avg(x.try_cast(_EXACT)), 2).cast("double")
-    return _exact_or_fallback(x, exact, F.avg(x.cast("double")), floating)
-
-
-def _floor_div(a: Column, b: Column) -> Column:
-    """Exact integer quotient of two non-negative integral columns."""
-    a, b = a.cast("decimal(38,0)"), b.cast("decimal(38,0)")
-    return ((a - F.pmod(a, b)) / b).cast("long")
+    p = _Parts(c, floating)
+    exact = F.when(p.n == 0, F.lit(None).cast("double")).otherwise(_to_hundredths(p.total, p.unit, p.n))
+    return p.finish(exact, F.avg)
 
 
 def half_up_pct(part: Column, whole: Column) -> Column:
@@ -60,7 +101,7 @@ def half_up_pct(part: Column, whole: Column) -> Column:
     Integer arithmetic keeps the rounding exact at any magnitude; a zero
     ``whole`` gives null.
     """
-    num, den = part.cast("decimal(38,0)"), whole.cast("decimal(38,0)")
+    num, den = part.cast(_DEC), whole.cast(_DEC)
     hundredths = _floor_div(num * F.lit(20000) + den, den * F.lit(2))
     return F.when(den == 0, F.lit(None).cast("double")).otherwise(hundredths.cast("double") / F.lit(100.0))
 
