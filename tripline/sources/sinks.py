@@ -11,19 +11,26 @@ from pyspark.sql.streaming import StreamingQuery
 DATE_PARTS = ("year", "month", "day")
 
 
-def _spread(df: DataFrame, partition_by: Sequence[str], spread_key: Sequence[str] | None, files_per_partition: int) -> DataFrame:
-    """Cluster rows by their output partition so each task writes few, large files.
-
-    A deterministic salt from ``spread_key`` splits every output partition over
-    ``files_per_partition`` tasks, so one hot date never lands in a single task
-    and a retried task rebuilds exactly the same rows.
+def _spread(df: DataFrame, partition_by: Sequence[str], spread_key: Sequence[str] | None, files_per_partition: int | None) -> DataFrame:
+    """Arrange rows so each task writes few, large files per output partition.
+
+    By default there is no shuffle: each task sorts its own rows by the
+    partition columns and writes one file at a time per partition, split at
+    ``MAX_RECORDS_PER_FILE``; the number of writers grows with the input, so a
+    hot date is spread over every task that holds it.  With
+    ``files_per_partition`` rows are instead clustered by partition plus a
+    deterministic hash salt of ``spread_key`` (fewer files, one shuffle),
+    which suits small daily increments; a retried task rebuilds the same rows.
     """
     if not partition_by:
         return df
-    cols = [F.col(c) for c in partition_by]
-    if spread_key and files_per_partition > 1:
-        cols.append(F.pmod(F.xxhash64(*[F.col(c) for c in spread_key]), F.lit(files_per_partition)))
-    return df.repartition(*cols)
+    if spread_key and files_per_partition:
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in spread_key]), F.lit(files_per_partition))
+        return df.repartition(*[F.col(c) for c in partition_by], salt)
+    return df.sortWithinPartitions(*partition_by)
+
+
+MAX_RECORDS_PER_FILE = 5_000_000
 
 
 def write_partitioned(
@@ -33,11 +40,12 @@ def write_partitioned(
     mode: str = "append",
     fmt: str = "parquet",
     spread_key: Sequence[str] | None = None,
-    files_per_partition: int = 4,
+    files_per_partition: int | None = None,
 ) -> None:
     """Batch write partitioned by date parts (``append`` or ``overwrite``)."""
     out = _spread(df, partition_by, spread_key, files_per_partition)
-    out.write.format(fmt).mode(mode).partitionBy(*partition_by).save(path)
+    (out.write.format(fmt).mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+     .partitionBy(*partition_by).save(path))
 
 
 def materialize(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = ()) -> None:
