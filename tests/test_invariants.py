@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir, rows_of
-from reference_parse import parse
+from parse_rules import parse
 from tripline.operators import audit, encode, ingest, marts
 from tripline.plans import gold_jobs, ingest_jobs, tables
 from tripline.session import run_folder

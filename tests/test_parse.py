@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir, norm
-from reference_parse import FIELDS, parse
+from parse_rules import FIELDS, parse
 from tripline.operators import ingest
 from tripline.plans import tables
 
