@@ -106,12 +106,25 @@ def half_up_pct(part: Column, whole: Column) -> Column:
     return F.when(den == 0, F.lit(None).cast("double")).otherwise(hundredths.cast("double") / F.lit(100.0))
 
 
+def _half_up_pct_long(part: str, whole: str) -> Column:
+    """``half_up_pct`` over two named long columns, in 64-bit integer arithmetic.
+
+    Exact while ``part`` stays below 4.6e14 (an overflow raises under ANSI
+    mode rather than giving a wrong value); far cheaper to compile than the
+    decimal form.
+    """
+    p, w = f"`{part}`", f"`{whole}`"
+    return F.expr(f"CASE WHEN {w} = 0 THEN CAST(NULL AS DOUBLE) ELSE CAST(({p} * 20000 + {w}) div ({w} * 2) AS DOUBLE) / 100 END")
+
+
 def ratio_pct_2dp(numerator: str | Column, denominator: str | Column) -> Column:
     """Percentage of two counts, rounded half up to 2 places; null when the denominator is 0."""
+    if isinstance(numerator, str) and isinstance(denominator, str):
+        return _half_up_pct_long(numerator, denominator)
     return half_up_pct(_col(numerator), _col(denominator))
 
 
 def percent_of_rows_2dp(part: str | Column, rows: str | Column) -> Column:
     """Percentage of a table's rows, rounded half up to 2 places; 0 for an empty table."""
-    rows = _col(rows)
-    return F.when(rows == 0, F.lit(0.0)).otherwise(half_up_pct(_col(part), rows))
+    pct = ratio_pct_2dp(part, rows)
+    return F.when(_col(rows) == 0, F.lit(0.0)).otherwise(pct)

@@ -70,7 +70,7 @@ def column_profile(df: DataFrame, name: str | None = None) -> DataFrame:
             F.lit(f.dataType.simpleString()).alias("data_type"),
             F.col("_rows").alias("row_count"),
             F.col(f"_null{i}").alias("null_count"),
-            percent_of_rows_2dp(F.col(f"_null{i}"), F.col("_rows")).alias("null_pct"),
+            percent_of_rows_2dp(f"_null{i}", "_rows").alias("null_pct"),
             (F.col(f"_min{i}") if numeric else none).alias("min_value"),
             (F.col(f"_max{i}") if numeric else none).alias("max_value"),
             (F.col(f"_mean{i}") if numeric else none).alias("mean_value"),
