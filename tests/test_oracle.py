@@ -25,6 +25,7 @@ CASES = [
     (catalog_jobs.silver_null_profile, catalog_jobs.SILVER_NULL_PROFILE_SQL),
     (catalog_jobs.silver_numeric_profile, catalog_jobs.SILVER_NUMERIC_PROFILE_SQL),
     (catalog_jobs.describe_silver, catalog_jobs.DESCRIBE_SILVER_SQL),
+    (catalog_jobs.silver_profile, catalog_jobs.SILVER_PROFILE_SQL),
     (stream_jobs.topic_read, stream_jobs.TOPIC_READ_SQL),
     (stream_jobs.bronze_follow, stream_jobs.BRONZE_FOLLOW_SQL),
 ]

@@ -115,3 +115,9 @@ DESCRIBE_SILVER_SQL = (
     + ", ".join(f"({i + 1}, '{c}', '{t}')" for i, (c, t) in enumerate(_SILVER_TYPES))
     + ") AS v(o, c, t)"
 )
+
+SILVER_PROFILE_SQL = f"""
+WITH t AS ({DESCRIBE_SILVER_SQL}), n AS ({SILVER_NULL_PROFILE_SQL}), m AS ({SILVER_NUMERIC_PROFILE_SQL})
+SELECT t.column_name, t.data_type, t.row_count, n.null_pct, m.min_value, m.max_value, m.mean_value
+FROM t JOIN n USING (column_name) LEFT JOIN m USING (column_name)
+"""
