@@ -31,17 +31,24 @@ def decode_utf8(value: str | Column) -> Column:
     return F.make_valid_utf8(v.cast("string"))
 
 
+def with_date_parts(df: DataFrame, ts_col: str = "timestamp") -> DataFrame:
+    """Add integer ``year``, ``month`` and ``day``: the UTC calendar date of ``ts_col``.
+
+    Bronze dates by broker time, silver by event time; both go through here.
+    """
+    return df.withColumns(utc_date_parts(ts_col))
+
+
 def land_raw(envelope: DataFrame) -> DataFrame:
     """Bronze rows from topic messages: payload text, lineage and the UTC broker date.
 
     Nothing is parsed, validated or dropped; key and value bytes are gone.
     """
-    parts = utc_date_parts("timestamp")
-    return envelope.select(
+    landed = envelope.select(
         "topic", "partition", "offset", "timestamp", "timestampType",
         decode_utf8("value").alias("payload"),
-        parts["year"].alias("year"), parts["month"].alias("month"), parts["day"].alias("day"),
     )
+    return with_date_parts(landed, "timestamp")
 
 
 def parse_payload(bronze: DataFrame, keep: Sequence[str] = LINEAGE) -> DataFrame:
@@ -76,17 +83,21 @@ def parse_events(bronze: DataFrame, keep: Sequence[str] = LINEAGE) -> DataFrame:
     return flatten_events(parse_payload(bronze, keep), keep)
 
 
-def is_valid() -> Column:
-    """True for rows that carry a ride id, a status and an event time."""
-    return F.col("ride_id").isNotNull() & F.col("status").isNotNull() & F.col("timestamp").isNotNull()
+def is_valid(cols: Sequence[str] = REQUIRED) -> Column:
+    """True for rows where every required column is non-null (ride id, status, event time)."""
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return cond
 
 
-def require_fields(events: DataFrame) -> DataFrame:
-    """Keep rows with non-null ride_id, status and timestamp.
+def require_fields(events: DataFrame, cols: Sequence[str] = REQUIRED) -> DataFrame:
+    """Keep rows whose required columns are all non-null.
 
-    Empty strings, unknown statuses and NaN are values and pass.
+    A plain null test, unlike ``na.drop``: empty strings, unknown statuses
+    and NaN are values and pass.
     """
-    return events.where(is_valid())
+    return events.where(is_valid(cols))
 
 
 def rejection_reason() -> Column:
@@ -120,7 +131,7 @@ def dedup_with_watermark(events: DataFrame, delay: str, keys: Sequence[str] = DE
 
 def with_event_date(events: DataFrame) -> DataFrame:
     """Add the integer UTC year, month and day of the event time."""
-    return events.withColumns(utc_date_parts("timestamp"))
+    return with_date_parts(events, "timestamp")
 
 
 def clean_events(bronze: DataFrame, watermark: str | None = None) -> DataFrame:

@@ -96,3 +96,33 @@ def run_until_done(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")
+
+
+def run_bronze(
+    spark: SparkSession,
+    topic_location: str,
+    bronze_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    **source_options,
+) -> StreamingQuery:
+    """Start the bronze stream; with a draining trigger, wait until it has landed everything."""
+    query = start_bronze(spark, topic_location, bronze_path, checkpoint, trigger, **source_options)
+    if trigger and (trigger.get("availableNow") or trigger.get("once")):
+        run_until_done(query)
+    return query
+
+
+def run_silver(
+    spark: SparkSession,
+    bronze_path: str,
+    silver_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    watermark: str | None = None,
+) -> StreamingQuery:
+    """Start the silver stream; with a draining trigger, wait until it has cleaned everything."""
+    query = start_silver(spark, bronze_path, silver_path, checkpoint, trigger, watermark)
+    if trigger and (trigger.get("availableNow") or trigger.get("once")):
+        run_until_done(query)
+    return query
