@@ -26,6 +26,10 @@ CASES = [
     (catalog_jobs.silver_numeric_profile, catalog_jobs.SILVER_NUMERIC_PROFILE_SQL),
     (catalog_jobs.describe_silver, catalog_jobs.DESCRIBE_SILVER_SQL),
     (catalog_jobs.silver_profile, catalog_jobs.SILVER_PROFILE_SQL),
+    (catalog_jobs.data_dictionary, catalog_jobs.DATA_DICTIONARY_SQL),
+    (catalog_jobs.high_null_columns, catalog_jobs.HIGH_NULL_COLUMNS_SQL),
+    (catalog_jobs.gold_profile, catalog_jobs.GOLD_PROFILE_SQL),
+    (catalog_jobs.gold_inventory, catalog_jobs.GOLD_INVENTORY_SQL),
     (stream_jobs.topic_read, stream_jobs.TOPIC_READ_SQL),
     (stream_jobs.bronze_follow, stream_jobs.BRONZE_FOLLOW_SQL),
 ]

@@ -121,3 +121,90 @@ WITH t AS ({DESCRIBE_SILVER_SQL}), n AS ({SILVER_NULL_PROFILE_SQL}), m AS ({SILV
 SELECT t.column_name, t.data_type, t.row_count, n.null_pct, m.min_value, m.max_value, m.mean_value
 FROM t JOIN n USING (column_name) LEFT JOIN m USING (column_name)
 """
+
+
+# Gold tables with their declared column types, for the DuckDB statements of
+# the gold profile, inventory and data dictionary.
+_GOLD_COLUMNS = {
+    "completed_rides": [
+        ("ride_id", "string"), ("driver_id", "string"), ("passenger_id", "string"), ("completed_at", "timestamp"),
+        ("fare", "double"), ("rating", "double"), ("origin_lat", "double"), ("origin_lon", "double"),
+        ("dest_lat", "double"), ("dest_lon", "double"), ("year", "bigint"), ("month", "bigint"), ("day", "bigint"),
+    ],
+    "cancelled_rides": [
+        ("ride_id", "string"), ("driver_id", "string"), ("passenger_id", "string"), ("cancelled_at", "timestamp"),
+        ("origin_lat", "double"), ("origin_lon", "double"), ("year", "bigint"), ("month", "bigint"), ("day", "bigint"),
+    ],
+    "driver_performance": [
+        ("driver_id", "string"), ("ride_count", "bigint"), ("total_revenue", "double"),
+        ("avg_fare", "double"), ("avg_rating", "double"),
+    ],
+    "hourly_demand": [
+        ("hour_of_day", "bigint"), ("event_count", "bigint"), ("completed_count", "bigint"), ("cancelled_count", "bigint"),
+    ],
+    "daily_cancellation_rate": [
+        ("year", "bigint"), ("month", "bigint"), ("day", "bigint"), ("event_count", "bigint"),
+        ("ride_count", "bigint"), ("cancelled_count", "bigint"), ("cancellation_pct", "double"),
+    ],
+    "driver_ratings": [
+        ("driver_id", "string"), ("rating_count", "bigint"), ("avg_rating", "double"),
+        ("min_rating", "double"), ("max_rating", "double"),
+    ],
+}
+
+
+def _gold_bodies() -> dict[str, str]:
+    return {
+        "completed_rides": marts.COMPLETED_RIDES_SQL,
+        "cancelled_rides": marts.CANCELLED_RIDES_SQL,
+        "driver_performance": marts.DRIVER_PERFORMANCE_SQL,
+        "hourly_demand": marts.HOURLY_DEMAND_SQL,
+        "daily_cancellation_rate": marts.DAILY_CANCELLATION_RATE_SQL,
+        "driver_ratings": marts.DRIVER_RATINGS_SQL,
+    }
+
+
+def _profile_rows_sql(table: str, source: str, columns: list[tuple[str, str]]) -> str:
+    parts = []
+    for ordinal, (column, dtype) in enumerate(columns, start=1):
+        q = f'"{column}"'
+        nulls = f"count(*) FILTER (WHERE {q} IS NULL)"
+        if dtype in ("double", "bigint", "int"):
+            stats = (f"CAST(min({q}) AS DOUBLE) AS min_value, CAST(max({q}) AS DOUBLE) AS max_value, "
+                     f"{_exact_mean_sql(q, dtype == 'double')} AS mean_value")
+        else:
+            stats = "CAST(NULL AS DOUBLE) AS min_value, CAST(NULL AS DOUBLE) AS max_value, CAST(NULL AS DOUBLE) AS mean_value"
+        parts.append(
+            f"SELECT '{table}' AS table_name, {ordinal} AS ordinal, '{column}' AS column_name, '{dtype}' AS data_type, "
+            f"count(*) AS row_count, {_half_up_pct_sql(nulls, 'count(*)')} AS null_pct, {stats} FROM {source}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _silver_and_gold_profile_sql() -> str:
+    ctes = ",\n".join(f"{name} AS ({body})" for name, body in _gold_bodies().items())
+    rows = [_profile_rows_sql("silver", "ride_silver", _SILVER_TYPES)]
+    rows += [_profile_rows_sql(name, name, cols) for name, cols in _GOLD_COLUMNS.items()]
+    return f"WITH {ctes},\nprofiled AS (\n" + "\nUNION ALL\n".join(rows) + "\n)"
+
+
+_PROFILED = _silver_and_gold_profile_sql()
+
+DATA_DICTIONARY_SQL = f"""{_PROFILED}
+SELECT table_name, column_name, data_type, row_count, null_pct, min_value, max_value, mean_value,
+       null_pct > 10 AS high_null
+FROM profiled
+"""
+
+HIGH_NULL_COLUMNS_SQL = f"""{_PROFILED}
+SELECT table_name, column_name, null_pct FROM profiled WHERE null_pct > 10
+"""
+
+GOLD_PROFILE_SQL = f"""{_PROFILED}
+SELECT table_name, column_name, null_pct, min_value, max_value, mean_value FROM profiled WHERE table_name <> 'silver'
+"""
+
+GOLD_INVENTORY_SQL = f"""{_PROFILED}
+SELECT table_name, CAST(ordinal AS INTEGER) AS ordinal, column_name, data_type, row_count
+FROM profiled WHERE table_name <> 'silver'
+"""
