@@ -31,6 +31,22 @@ CASES = [
     (catalog_jobs.gold_profile, catalog_jobs.GOLD_PROFILE_SQL),
     (catalog_jobs.gold_inventory, catalog_jobs.GOLD_INVENTORY_SQL),
     (stream_jobs.topic_read, stream_jobs.TOPIC_READ_SQL),
+    (ingest_jobs.parsed_payloads, ingest_jobs.PARSED_PAYLOADS_SQL),
+    (ingest_jobs.flat_events, ingest_jobs.FLAT_EVENTS_SQL),
+    (ingest_jobs.valid_events, ingest_jobs.VALID_EVENTS_SQL),
+    (ingest_jobs.quarantine, ingest_jobs.REJECTED_MESSAGES_SQL),
+    (ingest_jobs.rejection_summary, ingest_jobs.REJECTION_SUMMARY_SQL),
+    (ingest_jobs.clean_bronze, ingest_jobs.CLEAN_EVENTS_SQL),
+    (ingest_jobs.dedup_topic_events, ingest_jobs.DEDUP_TOPIC_EVENTS_SQL),
+    (ingest_jobs.topic_cancellation_rate, ingest_jobs.TOPIC_CANCELLATION_RATE_SQL),
+    (ingest_jobs.ingest_reconciliation, ingest_jobs.INGEST_RECONCILIATION_SQL),
+    (ingest_jobs.duplicate_report, ingest_jobs.DUPLICATE_REPORT_SQL),
+    (ingest_jobs.late_arrival_matrix, ingest_jobs.LATE_ARRIVAL_MATRIX_SQL),
+    (ingest_jobs.silver_partition_counts, ingest_jobs.SILVER_PARTITION_COUNTS_SQL),
+    (ingest_jobs.bronze_partition_counts, ingest_jobs.BRONZE_PARTITION_COUNTS_SQL),
+    (ingest_jobs.backfill_replay, ingest_jobs.BACKFILL_REPLAY_SQL),
+    (stream_jobs.topic_to_silver, ingest_jobs.TOPIC_SILVER_SQL),
+    (stream_jobs.silver_clean, ingest_jobs.CLEAN_EVENTS_SQL),
     (stream_jobs.bronze_follow, stream_jobs.BRONZE_FOLLOW_SQL),
 ]
 

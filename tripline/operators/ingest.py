@@ -154,3 +154,72 @@ def rejected_messages(bronze: DataFrame) -> DataFrame:
         .where(F.col("reason").isNotNull())
         .select("topic", "partition", "offset", F.col("broker_time").alias("timestamp"), "payload", "reason")
     )
+
+
+# DuckDB statement of the payload rules, used by the tests as an independent
+# parser: ``payload_fields_sql`` turns a text expression into the typed
+# fields with the same keys, types and fallbacks as ``parse_payload``.
+
+_TS_PATTERN = r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?"
+_STRING_FIELDS = ("ride_id", "status", "driver_id", "passenger_id")
+_DOUBLE_FIELDS = ("origin_lat", "origin_lon", "dest_lat", "dest_lon", "destination_lat", "destination_lon", "fare", "rating")
+
+
+def _json_string_sql(key: str) -> str:
+    path = f"'$.\"{key}\"'"
+    return (
+        f"CASE WHEN json_type(_q, {path}) = 'VARCHAR' THEN json_extract_string(_q, {path}) "
+        f"WHEN json_type(_q, {path}) IS NULL OR json_type(_q, {path}) = 'NULL' THEN NULL "
+        f"ELSE CAST(json_extract(_q, {path}) AS VARCHAR) END"
+    )
+
+
+def _json_double_sql(key: str) -> str:
+    path = f"'$.\"{key}\"'"
+    return (
+        f"CASE WHEN json_type(_q, {path}) IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') "
+        f"THEN CAST(json_extract(_q, {path}) AS DOUBLE) "
+        f"WHEN json_type(_q, {path}) = 'VARCHAR' AND json_extract_string(_q, {path}) IN ('NaN', 'Infinity', '-Infinity') "
+        f"THEN CAST(json_extract_string(_q, {path}) AS DOUBLE) END"
+    )
+
+
+def _json_timestamp_sql() -> str:
+    path = "'$.\"timestamp\"'"
+    text = f"json_extract_string(_q, {path})"
+    zoned = f"CASE WHEN regexp_matches({text}, '(Z|[+-][0-9]{{2}}:[0-9]{{2}})$') THEN {text} ELSE {text} || '+00:00' END"
+    return (
+        f"CASE WHEN json_type(_q, {path}) = 'VARCHAR' AND regexp_full_match({text}, '{_TS_PATTERN}') "
+        f"THEN try_cast({zoned} AS TIMESTAMPTZ) "
+        f"WHEN json_type(_q, {path}) IN ('BIGINT', 'UBIGINT') THEN to_timestamp(CAST(json_extract(_q, {path}) AS BIGINT)) END"
+    )
+
+
+def payload_fields_sql(source: str, payload: str, keep: str) -> str:
+    """SQL over ``source`` giving ``keep`` plus the parsed payload fields (13 columns).
+
+    ``_q`` is the payload when it is a valid JSON object, else null, so no
+    JSON function ever sees malformed text.
+    """
+    fields = [f"{_json_string_sql(k)} AS {k}" for k in ("ride_id", "status")]
+    fields.append(f'{_json_timestamp_sql()} AS "timestamp"')
+    fields += [f"{_json_string_sql(k)} AS {k}" for k in ("driver_id", "passenger_id")]
+    fields += [f"{_json_double_sql(k)} AS {k}" for k in _DOUBLE_FIELDS]
+    return (
+        f"SELECT {keep}, {', '.join(fields)} FROM ("
+        f"SELECT *, CASE WHEN json_type(_v) = 'OBJECT' THEN _v END AS _q FROM ("
+        f"SELECT *, CASE WHEN json_valid(_p) THEN _p END AS _v FROM (SELECT *, {payload} AS _p FROM {source})))"
+    )
+
+
+def _output_names(keep: str) -> str:
+    return ", ".join(item.split(" AS ")[-1].strip() for item in keep.split(","))
+
+
+def flat_events_sql(source: str, payload: str, keep: str) -> str:
+    """SQL of ``parse_events``: ``keep`` plus the eleven event columns."""
+    return (
+        f"SELECT {_output_names(keep)}, ride_id, status, \"timestamp\", driver_id, passenger_id, origin_lat, origin_lon, "
+        f"coalesce(dest_lat, destination_lat) AS dest_lat, coalesce(dest_lon, destination_lon) AS dest_lon, fare, rating "
+        f"FROM ({payload_fields_sql(source, payload, keep)})"
+    )

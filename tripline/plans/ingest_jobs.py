@@ -157,3 +157,92 @@ SELECT ride_id, "timestamp",
        CAST(day(timezone('UTC', "timestamp")) AS INTEGER) AS day
 FROM ride_silver
 """
+
+# DuckDB statements of the ingest queries over views ``ride_bronze``,
+# ``ride_messages`` and ``ride_silver``, built on the payload rules of
+# ``ingest.payload_fields_sql``.  Message bytes that are not UTF-8 become a
+# null payload there; every such message in the stored topic is malformed
+# JSON as well, so it is rejected either way.
+
+_BRONZE_KEEP = 'topic, "partition", "offset"'
+_MESSAGE_TEXT = "TRY(decode(value))"
+_EVENT_COLUMNS_SQL = 'ride_id, status, "timestamp", driver_id, passenger_id, origin_lat, origin_lon, dest_lat, dest_lon, fare, rating'
+_UTC_PARTS_SQL = (
+    "CAST(year(timezone('UTC', \"timestamp\")) AS INTEGER) AS year, "
+    "CAST(month(timezone('UTC', \"timestamp\")) AS INTEGER) AS month, "
+    "CAST(day(timezone('UTC', \"timestamp\")) AS INTEGER) AS day"
+)
+_VALID_SQL = 'ride_id IS NOT NULL AND status IS NOT NULL AND "timestamp" IS NOT NULL'
+_REASON_SQL = (
+    "CASE WHEN ride_id IS NULL THEN 'missing_ride_id' WHEN status IS NULL THEN 'missing_status' "
+    "WHEN \"timestamp\" IS NULL THEN 'missing_timestamp' END"
+)
+
+PARSED_PAYLOADS_SQL = ingest.payload_fields_sql("ride_bronze", "payload", _BRONZE_KEEP)
+FLAT_EVENTS_SQL = ingest.flat_events_sql("ride_bronze", "payload", _BRONZE_KEEP)
+VALID_EVENTS_SQL = f"SELECT * FROM ({FLAT_EVENTS_SQL}) WHERE {_VALID_SQL}"
+
+REJECTED_MESSAGES_SQL = f"""
+SELECT topic, "partition", "offset", broker_time AS "timestamp", payload, reason FROM (
+  SELECT *, {_REASON_SQL} AS reason
+  FROM ({ingest.flat_events_sql("ride_bronze", "payload", 'topic, "partition", "offset", "timestamp" AS broker_time, payload')})
+) WHERE reason IS NOT NULL
+"""
+
+REJECTION_SUMMARY_SQL = f"""
+SELECT year, month, day, reason, count(*) AS rejected_count FROM (
+  SELECT *, {_REASON_SQL} AS reason FROM ({ingest.flat_events_sql("ride_bronze", "payload", "year, month, day")})
+) WHERE reason IS NOT NULL GROUP BY year, month, day, reason
+"""
+
+CLEAN_EVENTS_SQL = f"""
+SELECT {_EVENT_COLUMNS_SQL}, {_UTC_PARTS_SQL}
+FROM (SELECT DISTINCT {_EVENT_COLUMNS_SQL} FROM ({VALID_EVENTS_SQL}))
+"""
+
+_TOPIC_VALID_SQL = (
+    f"SELECT * FROM ({ingest.flat_events_sql('ride_messages', _MESSAGE_TEXT, 'timestamp AS broker_time')}) "
+    f"WHERE {_VALID_SQL}"
+)
+
+DEDUP_TOPIC_EVENTS_SQL = f"SELECT DISTINCT {_EVENT_COLUMNS_SQL} FROM ({_TOPIC_VALID_SQL})"
+
+TOPIC_SILVER_SQL = f"SELECT {_EVENT_COLUMNS_SQL}, {_UTC_PARTS_SQL} FROM ({DEDUP_TOPIC_EVENTS_SQL})"
+
+TOPIC_CANCELLATION_RATE_SQL = f"WITH ride_silver AS ({TOPIC_SILVER_SQL})\n{marts.DAILY_CANCELLATION_RATE_SQL}"
+
+INGEST_RECONCILIATION_SQL = f"""
+WITH f AS ({FLAT_EVENTS_SQL})
+SELECT count(*) AS bronze_rows,
+       count(*) FILTER (WHERE NOT ({_VALID_SQL})) AS rejected_rows,
+       count(*) FILTER (WHERE {_VALID_SQL}) - (SELECT count(*) FROM (SELECT DISTINCT ride_id, "timestamp" FROM f WHERE {_VALID_SQL})) AS duplicate_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT ride_id, "timestamp" FROM f WHERE {_VALID_SQL})) AS silver_rows
+FROM f
+"""
+
+DUPLICATE_REPORT_SQL = f"""
+SELECT ride_id, "timestamp", count(*) AS copies, min(broker_time) AS first_broker_time,
+       max(broker_time) AS last_broker_time,
+       count(DISTINCT (status, driver_id, passenger_id, origin_lat, origin_lon, dest_lat, dest_lon, fare, rating)) > 1 AS differing
+FROM ({_TOPIC_VALID_SQL}) GROUP BY ride_id, "timestamp" HAVING count(*) > 1
+"""
+
+LATE_ARRIVAL_MATRIX_SQL = f"""
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS event_date,
+       CAST(timezone('UTC', first_broker_time) AS DATE) AS landed_date, count(*) AS event_count
+FROM (SELECT ride_id, "timestamp", min(broker_time) AS first_broker_time FROM ({_TOPIC_VALID_SQL}) GROUP BY 1, 2)
+GROUP BY 1, 2
+"""
+
+SILVER_PARTITION_COUNTS_SQL = f"SELECT year, month, day, count(*) AS row_count FROM ({CLEAN_EVENTS_SQL}) GROUP BY 1, 2, 3"
+
+TOPIC_SILVER_PARTITION_COUNTS_SQL = f"SELECT year, month, day, count(*) AS row_count FROM ({TOPIC_SILVER_SQL}) GROUP BY 1, 2, 3"
+
+BRONZE_PARTITION_COUNTS_SQL = """
+SELECT CAST(year(timezone('UTC', "timestamp")) AS INTEGER) AS year,
+       CAST(month(timezone('UTC', "timestamp")) AS INTEGER) AS month,
+       CAST(day(timezone('UTC', "timestamp")) AS INTEGER) AS day, count(*) AS row_count
+FROM ride_messages GROUP BY 1, 2, 3
+"""
+
+BACKFILL_REPLAY_SQL = "SELECT * FROM ride_silver"
