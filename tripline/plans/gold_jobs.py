@@ -108,3 +108,24 @@ SELECT ride_id, status, "timestamp", driver_id, passenger_id, origin_lat, origin
        fare, rating, CAST(year AS BIGINT) AS year, CAST(month AS BIGINT) AS month, CAST(day AS BIGINT) AS day
 FROM ride_silver
 """
+
+
+def gold_row_counts_sql(silver_sql: str | None = None) -> str:
+    """DuckDB statement of the six gold row counts, over ``ride_silver`` or the given silver SQL."""
+    bodies = {
+        "completed_rides": marts.COMPLETED_RIDES_SQL,
+        "cancelled_rides": marts.CANCELLED_RIDES_SQL,
+        "driver_performance": marts.DRIVER_PERFORMANCE_SQL,
+        "hourly_demand": marts.HOURLY_DEMAND_SQL,
+        "daily_cancellation_rate": marts.DAILY_CANCELLATION_RATE_SQL,
+        "driver_ratings": marts.DRIVER_RATINGS_SQL,
+    }
+    counts = "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({body})) AS row_count" for name, body in bodies.items()
+    )
+    if silver_sql is None:
+        return counts
+    return f"WITH ride_silver AS ({silver_sql})\nSELECT * FROM ({counts})"
+
+
+GOLD_REFRESH_SQL = gold_row_counts_sql()

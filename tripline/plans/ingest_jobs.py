@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripline.functions.dates import utc_date_parts
 from tripline.operators import audit, encode, ingest, marts
-from tripline.plans import tables
+from tripline.plans import gold_jobs, tables
 from tripline.schemas import BRONZE, GOLD_TABLES, SILVER
 from tripline.session import run_folder
 from tripline.sources.sinks import materialize, partition_row_counts, write_partitioned
@@ -246,3 +246,10 @@ FROM ride_messages GROUP BY 1, 2, 3
 """
 
 BACKFILL_REPLAY_SQL = "SELECT * FROM ride_silver"
+
+END_TO_END_REFRESH_SQL = f"""
+WITH ride_silver AS ({TOPIC_SILVER_SQL})
+SELECT 'bronze' AS table_name, (SELECT count(*) FROM ride_messages) AS row_count
+UNION ALL SELECT 'silver', (SELECT count(*) FROM ride_silver)
+UNION ALL SELECT * FROM ({gold_jobs.gold_row_counts_sql()})
+"""
