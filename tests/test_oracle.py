@@ -48,6 +48,8 @@ CASES = [
     (stream_jobs.topic_to_silver, ingest_jobs.TOPIC_SILVER_SQL),
     (stream_jobs.silver_clean, ingest_jobs.CLEAN_EVENTS_SQL),
     (gold_jobs.gold_refresh, gold_jobs.GOLD_REFRESH_SQL),
+    (catalog_jobs.bronze_profile, catalog_jobs.BRONZE_PROFILE_SQL),
+    (gold_jobs.quality_report, gold_jobs.QUALITY_REPORT_SQL),
     (ingest_jobs.end_to_end_refresh, ingest_jobs.END_TO_END_REFRESH_SQL),
     (stream_jobs.bronze_follow, stream_jobs.BRONZE_FOLLOW_SQL),
 ]

@@ -91,7 +91,7 @@ def _exact_mean_sql(column: str, floating: bool) -> str:
 
 _SILVER_DOUBLES = ["origin_lat", "origin_lon", "dest_lat", "dest_lon", "fare", "rating"]
 _SILVER_INTS = ["year", "month", "day"]
-_SILVER_TYPES = [
+SILVER_COLUMN_TYPES = [
     ("ride_id", "string"), ("status", "string"), ("timestamp", "timestamp"), ("driver_id", "string"),
     ("passenger_id", "string"), ("origin_lat", "double"), ("origin_lon", "double"), ("dest_lat", "double"),
     ("dest_lon", "double"), ("fare", "double"), ("rating", "double"), ("year", "int"), ("month", "int"), ("day", "int"),
@@ -100,7 +100,7 @@ _SILVER_TYPES = [
 SILVER_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" IS NULL) AS null_count, "
     f"{_half_up_pct_sql(f'count(*) FILTER (WHERE \"{c}\" IS NULL)', 'count(*)')} AS null_pct FROM ride_silver"
-    for c, _ in _SILVER_TYPES
+    for c, _ in SILVER_COLUMN_TYPES
 )
 
 SILVER_NUMERIC_PROFILE_SQL = "\nUNION ALL\n".join(
@@ -112,7 +112,7 @@ SILVER_NUMERIC_PROFILE_SQL = "\nUNION ALL\n".join(
 DESCRIBE_SILVER_SQL = (
     "SELECT 'ride_silver' AS table_name, CAST(o AS INTEGER) AS ordinal, c AS column_name, t AS data_type, "
     "(SELECT count(*) FROM ride_silver) AS row_count FROM (VALUES "
-    + ", ".join(f"({i + 1}, '{c}', '{t}')" for i, (c, t) in enumerate(_SILVER_TYPES))
+    + ", ".join(f"({i + 1}, '{c}', '{t}')" for i, (c, t) in enumerate(SILVER_COLUMN_TYPES))
     + ") AS v(o, c, t)"
 )
 
@@ -125,7 +125,7 @@ FROM t JOIN n USING (column_name) LEFT JOIN m USING (column_name)
 
 # Gold tables with their declared column types, for the DuckDB statements of
 # the gold profile, inventory and data dictionary.
-_GOLD_COLUMNS = {
+GOLD_COLUMN_TYPES = {
     "completed_rides": [
         ("ride_id", "string"), ("driver_id", "string"), ("passenger_id", "string"), ("completed_at", "timestamp"),
         ("fare", "double"), ("rating", "double"), ("origin_lat", "double"), ("origin_lon", "double"),
@@ -153,7 +153,7 @@ _GOLD_COLUMNS = {
 }
 
 
-def _gold_bodies() -> dict[str, str]:
+def gold_statements() -> dict[str, str]:
     return {
         "completed_rides": marts.COMPLETED_RIDES_SQL,
         "cancelled_rides": marts.CANCELLED_RIDES_SQL,
@@ -182,9 +182,9 @@ def _profile_rows_sql(table: str, source: str, columns: list[tuple[str, str]]) -
 
 
 def _silver_and_gold_profile_sql() -> str:
-    ctes = ",\n".join(f"{name} AS ({body})" for name, body in _gold_bodies().items())
-    rows = [_profile_rows_sql("silver", "ride_silver", _SILVER_TYPES)]
-    rows += [_profile_rows_sql(name, name, cols) for name, cols in _GOLD_COLUMNS.items()]
+    ctes = ",\n".join(f"{name} AS ({body})" for name, body in gold_statements().items())
+    rows = [_profile_rows_sql("silver", "ride_silver", SILVER_COLUMN_TYPES)]
+    rows += [_profile_rows_sql(name, name, cols) for name, cols in GOLD_COLUMN_TYPES.items()]
     return f"WITH {ctes},\nprofiled AS (\n" + "\nUNION ALL\n".join(rows) + "\n)"
 
 
@@ -208,3 +208,13 @@ GOLD_INVENTORY_SQL = f"""{_PROFILED}
 SELECT table_name, CAST(ordinal AS INTEGER) AS ordinal, column_name, data_type, row_count
 FROM profiled WHERE table_name <> 'silver'
 """
+
+BRONZE_COLUMN_TYPES = [
+    ("topic", "string"), ("partition", "int"), ("offset", "bigint"), ("timestamp", "timestamp"),
+    ("timestampType", "int"), ("payload", "string"), ("year", "int"), ("month", "int"), ("day", "int"),
+]
+
+BRONZE_PROFILE_SQL = (
+    "SELECT column_name, data_type, row_count, null_pct, min_value, max_value, mean_value FROM ("
+    + _profile_rows_sql("ride_bronze", "ride_bronze", BRONZE_COLUMN_TYPES) + ")"
+)

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from tripline.operators import marts, quality
 from tripline.plans import tables
+from tripline.plans.catalog_jobs import GOLD_COLUMN_TYPES, SILVER_COLUMN_TYPES, gold_statements
 from tripline.schemas import GOLD_TABLES, SILVER
 from tripline.session import run_folder
 from tripline.sources.sinks import materialize, write_partitioned
@@ -129,3 +130,28 @@ def gold_row_counts_sql(silver_sql: str | None = None) -> str:
 
 
 GOLD_REFRESH_SQL = gold_row_counts_sql()
+
+
+def _quality_report_sql() -> str:
+    ctes = ",\n".join(f"{name} AS ({body})" for name, body in gold_statements().items())
+    tables_columns = {"silver": ("ride_silver", [c for c, _ in SILVER_COLUMN_TYPES])}
+    tables_columns.update({name: (name, [c for c, _ in cols]) for name, cols in GOLD_COLUMN_TYPES.items()})
+    known = []
+    for table, (source, columns) in tables_columns.items():
+        for column in columns:
+            q = f'"{column}"'
+            known.append(f"SELECT '{table}' AS t, '{column}' AS c, 'not_null' AS k, "
+                         f"(SELECT count(*) FROM {source} WHERE {q} IS NULL) AS failures")
+            known.append(f"SELECT '{table}', '{column}', 'unique', (SELECT count(*) FROM (SELECT {q} FROM {source} "
+                         f"WHERE {q} IS NOT NULL GROUP BY {q} HAVING count(*) > 1))")
+    body = "\nUNION ALL\n".join(known)
+    return (
+        f"WITH {ctes},\nknown AS (\n{body}\n)\n"
+        "SELECT s.table_name, s.column_name, s.check_name, CAST(k.failures AS BIGINT) AS failures, "
+        "coalesce(k.failures = 0, false) AS passed\n"
+        "FROM (SELECT DISTINCT table_name, column_name, check_name FROM check_specs) s\n"
+        "LEFT JOIN known k ON k.t = s.table_name AND k.c = s.column_name AND k.k = s.check_name"
+    )
+
+
+QUALITY_REPORT_SQL = _quality_report_sql()
