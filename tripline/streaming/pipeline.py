@@ -55,13 +55,16 @@ def start_silver(
     trigger: dict | None = None,
     watermark: str | None = None,
     fmt: str = "parquet",
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Follow bronze and append parsed, validated, deduplicated events to silver.
 
     Bronze is read with its declared schema; silver is partitioned by the
     UTC event date, so a late event lands in the partition of its own day.
+    ``max_files_per_trigger`` bounds each micro-batch (and so the state
+    growth and the watermark step per batch).
     """
-    bronze = read_table_stream(spark, bronze_path, BRONZE, fmt=fmt)
+    bronze = read_table_stream(spark, bronze_path, BRONZE, fmt=fmt, max_files_per_trigger=max_files_per_trigger)
     return append_stream(clean_events(bronze, watermark=watermark), silver_path, checkpoint, DATE_PARTS, fmt, trigger, None)
 
 
