@@ -208,3 +208,72 @@ SELECT ride_id, count(*) AS occurrences, min(completed_at) AS first_completed_at
        max(completed_at) AS last_completed_at, {_cents_sum_sql("fare")} AS total_fare
 FROM completed_rides GROUP BY ride_id HAVING count(*) > 1
 """
+
+
+def driver_daily_activity(silver: DataFrame) -> DataFrame:
+    """Per driver and UTC event date: events, completed and cancelled events, and completed revenue.
+
+    Revenue sums the fares of completion events (exact, 2 places); events
+    without a driver are left out.  Partial aggregation keeps a fleet account
+    holding a large share of events from landing in one task.
+    """
+    completed = F.col("status") == COMPLETED
+    return (
+        silver.where(F.col("driver_id").isNotNull())
+        .groupBy("driver_id", *_date_long())
+        .agg(
+            F.count(F.lit(1)).alias("event_count"),
+            F.count_if(completed).alias("completed_count"),
+            F.count_if(F.col("status") == CANCELLED).alias("cancelled_count"),
+            F.coalesce(exact_sum_2dp(F.when(completed, F.col("fare"))), F.lit(0.0)).alias("completed_revenue"),
+        )
+    )
+
+
+KNOWN_STATUSES = ("requested", "accepted", "arrived", "in_progress", "completed", "cancelled")
+
+
+def status_hygiene(silver: DataFrame) -> DataFrame:
+    """Per UTC event date: events by status quality.
+
+    ``exact_count`` holds one of the six lifecycle statuses as written;
+    ``variant_count`` matches one only after trimming and lower-casing (so
+    it is missed by every exact-status table); ``unknown_count`` is the rest.
+    """
+    known = F.array(*[F.lit(s) for s in KNOWN_STATUSES])
+    exact = F.array_contains(known, F.col("status"))
+    variant = ~exact & F.array_contains(known, F.lower(F.trim(F.col("status"))))
+    return (
+        silver.groupBy(*_date_long())
+        .agg(
+            F.count(F.lit(1)).alias("event_count"),
+            F.count_if(exact).alias("exact_count"),
+            F.count_if(variant).alias("variant_count"),
+            F.count_if(~exact & ~variant).alias("unknown_count"),
+        )
+        .orderBy("year", "month", "day")
+    )
+
+
+DRIVER_DAILY_ACTIVITY_SQL = f"""
+SELECT driver_id, CAST(year AS BIGINT) AS year, CAST(month AS BIGINT) AS month, CAST(day AS BIGINT) AS day,
+       count(*) AS event_count,
+       count(*) FILTER (WHERE status = 'completed') AS completed_count,
+       count(*) FILTER (WHERE status = 'cancelled') AS cancelled_count,
+       CASE WHEN bool_or(status = 'completed' AND isnan(fare)) THEN CAST('NaN' AS DOUBLE)
+            ELSE coalesce(CAST(sum(CASE WHEN status = 'completed' AND NOT isnan(fare)
+                                   THEN CAST(round(fare * 100) AS HUGEINT) END) AS DOUBLE) / 100.0, 0.0) END AS completed_revenue
+FROM ride_silver WHERE driver_id IS NOT NULL
+GROUP BY driver_id, year, month, day
+"""
+
+STATUS_HYGIENE_SQL = """
+SELECT CAST(year AS BIGINT) AS year, CAST(month AS BIGINT) AS month, CAST(day AS BIGINT) AS day,
+       count(*) AS event_count,
+       count(*) FILTER (WHERE status IN ('requested', 'accepted', 'arrived', 'in_progress', 'completed', 'cancelled')) AS exact_count,
+       count(*) FILTER (WHERE status NOT IN ('requested', 'accepted', 'arrived', 'in_progress', 'completed', 'cancelled')
+                        AND lower(trim(status)) IN ('requested', 'accepted', 'arrived', 'in_progress', 'completed', 'cancelled')) AS variant_count,
+       count(*) FILTER (WHERE status IS NULL OR (status NOT IN ('requested', 'accepted', 'arrived', 'in_progress', 'completed', 'cancelled')
+                        AND lower(trim(status)) NOT IN ('requested', 'accepted', 'arrived', 'in_progress', 'completed', 'cancelled'))) AS unknown_count
+FROM ride_silver GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
+"""

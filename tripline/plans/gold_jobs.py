@@ -155,3 +155,13 @@ def _quality_report_sql() -> str:
 
 
 QUALITY_REPORT_SQL = _quality_report_sql()
+
+
+def driver_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per driver and event date: events, completions, cancellations and completed revenue."""
+    return marts.driver_daily_activity(tables.silver(spark, data_dir))
+
+
+def status_hygiene(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event date: statuses written exactly, as case/space variants, or unknown."""
+    return marts.status_hygiene(tables.silver(spark, data_dir))
