@@ -116,3 +116,14 @@ def test_driver_means_are_exact(spark, sf001):
     want = {d: (sum(v) / 100, (2 * sum(v) + len(v)) // (2 * len(v)) / 100) for d, v in cents.items()}
     got = {r.driver_id: (r.total_revenue, r.avg_fare) for r in marts.driver_performance(completed).collect()}
     assert got == want
+
+
+def test_gold_tables_registered_in_a_database(spark, sf001):
+    silver = tables.silver(spark, sf001)
+    first = tables.refresh_gold(spark, silver, run_folder(spark, "refresh-db-1"), database="gold_catalog")
+    assert spark.table("gold_catalog.hourly_demand").count() == first["hourly_demand"].count()
+    second_root = run_folder(spark, "refresh-db-2")
+    tables.refresh_gold(spark, silver.where(F.col("status") != "cancelled"), second_root, database="gold_catalog")
+    assert spark.table("gold_catalog.cancelled_rides").count() == 0
+    location = spark.sql("DESCRIBE TABLE EXTENDED gold_catalog.cancelled_rides").where("col_name = 'Location'").collect()
+    assert second_root in location[0].data_type

@@ -50,7 +50,7 @@ def register(spark: SparkSession, name: str, path: str, database: str | None = N
         return
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     qualified = f"`{database}`.`{name}`"
-    if spark.catalog.tableExists(name, database):
+    if spark.catalog.tableExists(f"{database}.{name}"):
         spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
         spark.sql(f"REFRESH TABLE {qualified}")
     else:
