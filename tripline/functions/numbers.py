@@ -37,10 +37,17 @@ def _floor_div(a: Column, b: Column) -> Column:
     return (a - F.pmod(a, b)) / b
 
 
-def _half_away(total: Column, divisor: Column) -> Column:
-    """round(total / divisor) half away from zero, for integral columns (divisor > 0)."""
+def _half_away(total: Column, divisor: Column, bounded: bool = False) -> Column:
+    """round(total / divisor) half away from zero, for integral columns (divisor > 0).
+
+    With ``bounded`` the quotient is known to fit in 64 bits (the mean of
+    values below 9e9 in hundredths), so Spark's integral ``div`` does it in
+    one step; otherwise the exact decimal floor is used, as ``div`` wraps
+    silently past 64 bits.
+    """
     t, d = total.cast(_DEC), divisor.cast(_DEC)
-    q = _floor_div(F.abs(t) * F.lit(2) + d, d * F.lit(2))
+    num, den = F.abs(t) * F.lit(2) + d, d * F.lit(2)
+    q = F.call_function("div", num, den) if bounded else _floor_div(num, den)
     return F.when(t < 0, -q).otherwise(q)
 
 
@@ -73,12 +80,13 @@ class _Parts:
 
 def _to_hundredths(total: Column, unit: int, count: Column | None) -> Column:
     """total (in 1/unit) divided by count (or 1), as a double rounded to 2 places."""
+    bounded = count is not None and unit >= 100
     if unit >= 100:
         divisor = F.lit(unit // 100) if count is None else count.cast(_DEC) * F.lit(unit // 100)
-        return _half_away(total, divisor).cast("double") / F.lit(100.0)
+        return _half_away(total, divisor, bounded).cast("double") / F.lit(100.0)
     scaled = total.cast(_DEC) * F.lit(100 // unit)
     divisor = F.lit(1) if count is None else count
-    return _half_away(scaled, divisor).cast("double") / F.lit(100.0)
+    return _half_away(scaled, divisor, bounded).cast("double") / F.lit(100.0)
 
 
 def exact_sum_2dp(c: str | Column, floating: bool = True) -> Column:
