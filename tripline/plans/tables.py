@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,17 +67,19 @@ def refresh_gold(
     """Rebuild the six gold tables in full under ``gold_root`` and return them as stored.
 
     The completed fact is written first and both driver tables are computed
-    from the stored copy, so the fact is scanned from silver once.  Each
-    table is replaced by an overwrite, so repeating the refresh over the same
-    silver leaves identical tables.
+    from the stored copy, so the fact is scanned from silver once.  The
+    other five tables are independent, so their jobs are submitted together
+    and share the cluster.  Each table is replaced by an overwrite, so
+    repeating the refresh over the same silver leaves identical tables.
     """
     paths = {name: f"{gold_root}/{name}" for name in marts.build_gold(silver_df)}
     materialize(marts.completed_rides(silver_df), paths["completed_rides"])
     stored_completed = spark.read.parquet(paths["completed_rides"])
     built = marts.build_gold(silver_df, completed=stored_completed)
-    for name, df in built.items():
-        if name != "completed_rides":
-            materialize(df, paths[name])
+    rest = [(df, paths[name]) for name, df in built.items() if name != "completed_rides"]
+    with ThreadPoolExecutor(max_workers=len(rest)) as pool:
+        for done in [pool.submit(materialize, df, path) for df, path in rest]:
+            done.result()
     stored = {name: spark.read.parquet(path) for name, path in paths.items()}
     for name, path in paths.items():
         register(spark, name, path, database)

@@ -12,22 +12,21 @@ DATE_PARTS = ("year", "month", "day")
 
 
 def _spread(df: DataFrame, partition_by: Sequence[str], spread_key: Sequence[str] | None, files_per_partition: int | None) -> DataFrame:
-    """Arrange rows so each task writes few, large files per output partition.
-
-    By default there is no shuffle: each task sorts its own rows by the
-    partition columns and writes one file at a time per partition, split at
-    ``MAX_RECORDS_PER_FILE``; the number of writers grows with the input, so a
-    hot date is spread over every task that holds it.  With
-    ``files_per_partition`` rows are instead clustered by partition plus a
-    deterministic hash salt of ``spread_key`` (fewer files, one shuffle),
-    which suits small daily increments; a retried task rebuilds the same rows.
+    """Arrange rows so each output partition gets few files of a useful size.
+
+    By default this is a ``rebalance`` on the partition columns: one shuffle
+    after which adaptive execution splits partitions above the advisory size
+    (a hot date is written by several tasks) and merges small ones (no flood
+    of tiny files).  With ``files_per_partition`` rows are instead clustered
+    by partition plus a deterministic hash salt of ``spread_key``, for a fixed
+    file count per date.
     """
     if not partition_by:
         return df
     if spread_key and files_per_partition:
         salt = F.pmod(F.xxhash64(*[F.col(c) for c in spread_key]), F.lit(files_per_partition))
         return df.repartition(*[F.col(c) for c in partition_by], salt)
-    return df.sortWithinPartitions(*partition_by)
+    return df.hint("rebalance", *partition_by)
 
 
 MAX_RECORDS_PER_FILE = 5_000_000
