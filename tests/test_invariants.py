@@ -127,3 +127,20 @@ def test_gold_tables_registered_in_a_database(spark, sf001):
     assert spark.table("gold_catalog.cancelled_rides").count() == 0
     location = spark.sql("DESCRIBE TABLE EXTENDED gold_catalog.cancelled_rides").where("col_name = 'Location'").collect()
     assert second_root in location[0].data_type
+
+
+def test_a_third_of_rows_in_one_group_of_copies(spark, sf001):
+    bronze = tables.bronze(spark, sf001)
+    valid = ingest.require_fields(ingest.parse_events(bronze, keep=("payload",)))
+    hot_payload = valid.select("payload").limit(1).collect()[0][0]
+    n = bronze.count()
+    row = bronze.limit(1).collect()[0].asDict()
+    row["payload"] = hot_payload
+    copies = spark.range(n // 2).select(
+        *[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in bronze.schema.fields]
+    )
+    skewed = bronze.unionByName(copies)
+    assert skewed.count() >= n + n // 2
+    clean = ingest.clean_events(skewed)
+    assert clean.count() == ingest.clean_events(bronze).count()
+    assert clean.count() == clean.select("ride_id", "timestamp").distinct().count()
