@@ -53,14 +53,17 @@ def read_table_stream(
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
     ignore_changes: bool = True,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """Follow a table incrementally with a declared schema (no inference).
 
     New files are emitted once each.  With Delta, ``ignore_changes`` lets
     rewritten files be re-emitted instead of failing the query; downstream
-    deduplication absorbs the repeats.
+    deduplication absorbs the repeats.  ``options`` go to the source as they
+    are (for a file source e.g. ``maxFileAge`` or ``cleanSource``, which keep
+    its seen-file log from growing for ever).
     """
-    reader = spark.readStream.format(fmt).schema(schema)
+    reader = spark.readStream.format(fmt).schema(schema).options(**(options or {}))
     if fmt == "delta" and ignore_changes:
         reader = reader.option("ignoreChanges", "true")
     if max_files_per_trigger:
