@@ -153,17 +153,17 @@ WHERE status = 'cancelled' AND ride_id IS NOT NULL
 
 
 def _cents_mean_sql(col: str) -> str:
-    cents = f"CAST(round(CASE WHEN isnan({col}) OR isinf({col}) THEN NULL ELSE {col} END * 100) AS HUGEINT)"
+    cents = f"TRY_CAST(round({col} * 100) AS HUGEINT)"
     return (
-        f"CASE WHEN bool_or(isnan({col})) THEN CAST('NaN' AS DOUBLE) "
+        f"CASE WHEN count(*) FILTER (WHERE isnan({col})) > 0 THEN CAST('NaN' AS DOUBLE) "
         f"WHEN count({col}) = 0 THEN NULL "
         f"ELSE sign(sum({cents})) * ((2 * abs(sum({cents})) + count({col})) // (2 * count({col}))) / 100.0 END"
     )
 
 
 def _cents_sum_sql(col: str) -> str:
-    cents = f"CAST(round(CASE WHEN isnan({col}) OR isinf({col}) THEN NULL ELSE {col} END * 100) AS HUGEINT)"
-    return f"CASE WHEN bool_or(isnan({col})) THEN CAST('NaN' AS DOUBLE) ELSE CAST(sum({cents}) AS DOUBLE) / 100.0 END"
+    cents = f"TRY_CAST(round({col} * 100) AS HUGEINT)"
+    return f"CASE WHEN count(*) FILTER (WHERE isnan({col})) > 0 THEN CAST('NaN' AS DOUBLE) ELSE CAST(sum({cents}) AS DOUBLE) / 100.0 END"
 
 
 DRIVER_PERFORMANCE_SQL = f"""
@@ -260,9 +260,9 @@ SELECT driver_id, CAST(year AS BIGINT) AS year, CAST(month AS BIGINT) AS month,
        count(*) AS event_count,
        count(*) FILTER (WHERE status = 'completed') AS completed_count,
        count(*) FILTER (WHERE status = 'cancelled') AS cancelled_count,
-       CASE WHEN bool_or(status = 'completed' AND isnan(fare)) THEN CAST('NaN' AS DOUBLE)
-            ELSE coalesce(CAST(sum(CASE WHEN status = 'completed' AND NOT isnan(fare)
-                                   THEN CAST(round(fare * 100) AS HUGEINT) END) AS DOUBLE) / 100.0, 0.0) END AS completed_revenue
+       CASE WHEN count(*) FILTER (WHERE status = 'completed' AND isnan(fare)) > 0 THEN CAST('NaN' AS DOUBLE)
+            ELSE coalesce(CAST(sum(CASE WHEN status = 'completed'
+                                   THEN TRY_CAST(round(fare * 100) AS HUGEINT) END) AS DOUBLE) / 100.0, 0.0) END AS completed_revenue
 FROM ride_silver WHERE driver_id IS NOT NULL
 GROUP BY driver_id, year, month, day
 """

@@ -76,8 +76,7 @@ def _half_up_pct_sql(part: str, whole: str) -> str:
 
 def _exact_mean_sql(column: str, floating: bool) -> str:
     if floating:
-        finite = f"CASE WHEN isnan({column}) OR isinf({column}) THEN NULL ELSE {column} END"
-        total, unit = f"sum(CAST(round({finite} * 1000000) AS HUGEINT))", 10000
+        total, unit = f"sum(TRY_CAST(round({column} * 1000000) AS HUGEINT))", 10000
     else:
         total, unit = f"sum(CAST({column} AS HUGEINT))", 0
     n = f"count({column})"
@@ -85,7 +84,7 @@ def _exact_mean_sql(column: str, floating: bool) -> str:
         mean = f"sign({total}) * ((2 * abs({total}) + {n} * {unit}) // (2 * {n} * {unit})) / 100.0"
     else:
         mean = f"sign({total}) * ((200 * abs({total}) + {n}) // (2 * {n})) / 100.0"
-    nan = f"WHEN bool_or(isnan({column})) THEN CAST('NaN' AS DOUBLE) " if floating else ""
+    nan = f"WHEN count(*) FILTER (WHERE isnan({column})) > 0 THEN CAST('NaN' AS DOUBLE) " if floating else ""
     return f"CASE {nan}WHEN {n} = 0 THEN NULL ELSE {mean} END"
 
 
