@@ -81,3 +81,15 @@ def test_watermark_variant_drops_only_late_events(spark, delay):
     out = spark.read.parquet(f"{root}/silver")
     assert out.where(F.col("ride_id") == "r6").count() == 2
     assert out.select("ride_id", "timestamp").distinct().count() == out.count()
+
+
+def test_state_partitions_apply_to_the_query_only(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    root = run_folder(spark, "test-state-partitions")
+    envelope(spark).write.parquet(f"{root}/topic")
+    run_until_done(start_bronze(spark, f"{root}/topic", f"{root}/bronze", f"{root}/cp_b", DRAIN))
+    run_until_done(start_silver(spark, f"{root}/bronze", f"{root}/silver", f"{root}/cp_s", DRAIN, state_partitions=3))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    assert spark.read.parquet(f"{root}/silver").count() == 8
+    entries = spark.sparkContext._jvm.java.io.File(f"{root}/cp_s/state/0").list()
+    assert sorted(int(x) for x in entries if x.isdigit()) == [0, 1, 2]

@@ -18,7 +18,9 @@ from tripline.session import run_folder
 from tripline.sources.sinks import append_stream, DATE_PARTS
 from tripline.sources.tables import read_table, read_table_stream
 from tripline.sources.topic import read_topic
-from tripline.streaming.pipeline import DRAIN, run_until_done, start_bronze, start_replay, start_silver
+from tripline.streaming.pipeline import (
+    DRAIN, default_state_partitions, query_settings, run_until_done, start_bronze, start_replay, start_silver,
+)
 
 
 def _table_file(data_dir: str, name: str) -> str:
@@ -106,7 +108,9 @@ def silver_with_watermark(spark: SparkSession, data_dir: str, delay: str = "6 ho
     """
     root = run_folder(spark, "silver-watermark")
     bronze = read_table_stream(spark, _table_file(data_dir, BRONZE_TABLE), BRONZE, max_files_per_trigger=1)
-    query = append_stream(clean_events(bronze, watermark=delay), f"{root}/silver", f"{root}/_checkpoint", DATE_PARTS, "parquet", DRAIN)
+    with query_settings(spark, {"spark.sql.shuffle.partitions": str(default_state_partitions(spark))}):
+        query = append_stream(clean_events(bronze, watermark=delay), f"{root}/silver", f"{root}/_checkpoint",
+                              DATE_PARTS, "parquet", DRAIN)
     run_until_done(query)
     return stored(spark, f"{root}/silver", SILVER)
 

@@ -14,6 +14,9 @@ a fresh checkpoint when switching between the two.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,6 +30,27 @@ from tripline.sources.topic import read_topic
 DRAIN = {"availableNow": True}
 
 
+def default_state_partitions(spark: SparkSession) -> int:
+    """One state partition per core: every micro-batch of a stateful stream runs as one wave."""
+    return max(1, int(spark.sparkContext.defaultParallelism))
+
+
+@contextmanager
+def query_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings while a query starts; the query keeps them in its own session copy."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def start_bronze(
     spark: SparkSession,
     topic_location: str,
@@ -56,16 +80,22 @@ def start_silver(
     watermark: str | None = None,
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Follow bronze and append parsed, validated, deduplicated events to silver.
 
     Bronze is read with its declared schema; silver is partitioned by the
     UTC event date, so a late event lands in the partition of its own day.
     ``max_files_per_trigger`` bounds each micro-batch (and so the state
-    growth and the watermark step per batch).
+    growth and the watermark step per batch).  ``state_partitions`` fixes the
+    number of deduplication state partitions on the first run (a restart
+    keeps the count stored in its checkpoint); by default it is one per core.
     """
     bronze = read_table_stream(spark, bronze_path, BRONZE, fmt=fmt, max_files_per_trigger=max_files_per_trigger)
-    return append_stream(clean_events(bronze, watermark=watermark), silver_path, checkpoint, DATE_PARTS, fmt, trigger, None)
+    cleaned = clean_events(bronze, watermark=watermark)
+    partitions = state_partitions or default_state_partitions(spark)
+    with query_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+        return append_stream(cleaned, silver_path, checkpoint, DATE_PARTS, fmt, trigger, None)
 
 
 def start_replay(
