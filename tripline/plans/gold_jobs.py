@@ -82,11 +82,15 @@ def gold_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluate the checks listed in ``check_specs`` on silver and the gold tables built from it."""
+    """Evaluate the checks listed in ``check_specs`` on silver and the gold tables built from it.
+
+    Gold is stored first and the checks read the stored tables: several
+    checks on one fact then scan the fact, not silver once per check.
+    """
     silver = tables.silver(spark, data_dir)
-    named = {"silver": silver, **marts.build_gold(silver)}
     specs = quality.declared_checks(tables.check_specs(spark, data_dir))
-    return quality.run_checks(spark, named, specs)
+    gold = tables.refresh_gold(spark, silver, run_folder(spark, "gold-checks"))
+    return quality.run_checks(spark, {"silver": silver, **gold}, specs)
 
 
 def partitioned_scan(spark: SparkSession, data_dir: str) -> DataFrame:
