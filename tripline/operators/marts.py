@@ -277,3 +277,47 @@ SELECT CAST(year AS BIGINT) AS year, CAST(month AS BIGINT) AS month, CAST(day AS
                         AND lower(trim(status)) NOT IN ('requested', 'accepted', 'arrived', 'in_progress', 'completed', 'cancelled'))) AS unknown_count
 FROM ride_silver GROUP BY 1, 2, 3 ORDER BY 1, 2, 3
 """
+
+
+_LIFECYCLE = [("requested", "requested_at"), ("accepted", "accepted_at"), ("arrived", "arrived_at"),
+              ("in_progress", "started_at"), ("completed", "completed_at")]
+
+
+def ride_lifecycle_durations(silver: DataFrame) -> DataFrame:
+    """Per completed ride: the first time of each lifecycle status and the time between them.
+
+    ``wait_seconds`` runs from request to acceptance, ``pickup_seconds`` from
+    acceptance to arrival, ``trip_seconds`` from start to completion; a
+    duration is null when either end is missing.  One conditional-min
+    aggregate per ride, combined map-side, so no ride's events need to meet
+    in one task.
+    """
+    firsts = [F.min(F.when(F.col("status") == s, F.col("timestamp"))).alias(name) for s, name in _LIFECYCLE]
+    per_ride = silver.where(F.col("ride_id").isNotNull()).groupBy("ride_id").agg(*firsts)
+
+    def seconds(start: str, end: str):
+        return (F.unix_micros(F.col(end)) - F.unix_micros(F.col(start))) / F.lit(1e6)
+
+    return per_ride.where(F.col("completed_at").isNotNull()).select(
+        "ride_id", *[name for _, name in _LIFECYCLE],
+        seconds("requested_at", "accepted_at").alias("wait_seconds"),
+        seconds("accepted_at", "arrived_at").alias("pickup_seconds"),
+        seconds("started_at", "completed_at").alias("trip_seconds"),
+    )
+
+
+RIDE_LIFECYCLE_DURATIONS_SQL = """
+SELECT ride_id, requested_at, accepted_at, arrived_at, started_at, completed_at,
+       (epoch_us(accepted_at) - epoch_us(requested_at)) / 1e6 AS wait_seconds,
+       (epoch_us(arrived_at) - epoch_us(accepted_at)) / 1e6 AS pickup_seconds,
+       (epoch_us(completed_at) - epoch_us(started_at)) / 1e6 AS trip_seconds
+FROM (
+  SELECT ride_id,
+         min("timestamp") FILTER (WHERE status = 'requested') AS requested_at,
+         min("timestamp") FILTER (WHERE status = 'accepted') AS accepted_at,
+         min("timestamp") FILTER (WHERE status = 'arrived') AS arrived_at,
+         min("timestamp") FILTER (WHERE status = 'in_progress') AS started_at,
+         min("timestamp") FILTER (WHERE status = 'completed') AS completed_at
+  FROM ride_silver WHERE ride_id IS NOT NULL GROUP BY ride_id
+) WHERE completed_at IS NOT NULL
+"""

@@ -169,3 +169,8 @@ def driver_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_hygiene(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event date: statuses written exactly, as case/space variants, or unknown."""
     return marts.status_hygiene(tables.silver(spark, data_dir))
+
+
+def ride_lifecycle_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per completed ride: lifecycle times and wait, pickup and trip durations."""
+    return marts.ride_lifecycle_durations(tables.silver(spark, data_dir))
