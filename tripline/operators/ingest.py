@@ -112,8 +112,9 @@ def rejection_reason() -> Column:
 def dedup_events(events: DataFrame, keys: Sequence[str] = DEDUP_KEY) -> DataFrame:
     """One row per (ride_id, timestamp).
 
-    In a batch this is a hash aggregate with map-side combining, so a key
-    repeated many times never travels more than once per input partition.
+    In a batch this is an aggregate with map-side combining (sort-based, as
+    the kept columns are strings), so a key repeated many times never
+    travels more than once per input partition.
     On a stream it keeps the seen keys in the state store across batches and
     restarts (unbounded, as no event is too late); see ``dedup_with_watermark``.
     """
