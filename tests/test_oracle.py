@@ -19,6 +19,7 @@ CASES = [
     (gold_jobs.driver_daily_activity, marts.DRIVER_DAILY_ACTIVITY_SQL),
     (gold_jobs.status_hygiene, marts.STATUS_HYGIENE_SQL),
     (gold_jobs.ride_lifecycle_durations, marts.RIDE_LIFECYCLE_DURATIONS_SQL),
+    (gold_jobs.cancellation_stages, marts.CANCELLATION_STAGES_SQL),
     (gold_jobs.silver_driver_null_violations, quality.SILVER_DRIVER_NULL_VIOLATIONS_SQL),
     (gold_jobs.cancelled_ride_unique_violations, quality.CANCELLED_RIDE_UNIQUE_VIOLATIONS_SQL),
     (gold_jobs.gold_tests, quality.GOLD_TESTS_SQL),

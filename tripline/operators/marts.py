@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripline.functions.dates import utc_hour
+from tripline.functions.dates import utc_date_parts, utc_hour
 from tripline.functions.numbers import exact_mean_2dp, exact_sum_2dp, ratio_pct_2dp
 from tripline.schemas import CANCELLED, COMPLETED
 
@@ -321,3 +321,53 @@ FROM (
   FROM ride_silver WHERE ride_id IS NOT NULL GROUP BY ride_id
 ) WHERE completed_at IS NOT NULL
 """
+
+
+_STAGES = ["requested", "accepted", "arrived", "in_progress"]
+
+
+def cancellation_stages(silver: DataFrame) -> DataFrame:
+    """Cancelled rides per UTC date of their first cancellation and the stage they had reached.
+
+    The stage is the furthest of requested, accepted, arrived and in_progress
+    whose first event came before the ride's first cancellation, or 'none'.
+    One conditional-min aggregate per ride (combined map-side), then a small
+    grouping by date and stage.
+    """
+    firsts = [F.min(F.when(F.col("status") == s, F.col("timestamp"))).alias(s) for s in _STAGES]
+    per_ride = (
+        silver.where(F.col("ride_id").isNotNull())
+        .groupBy("ride_id")
+        .agg(F.min(F.when(F.col("status") == CANCELLED, F.col("timestamp"))).alias("cancelled_at"), *firsts)
+        .where(F.col("cancelled_at").isNotNull())
+    )
+    stage = F.lit("none")
+    for s in _STAGES:
+        stage = F.when(F.col(s) < F.col("cancelled_at"), F.lit(s)).otherwise(stage)
+    parts = utc_date_parts("cancelled_at")
+    return (
+        per_ride.groupBy(*[parts[c].cast("long").alias(c) for c in ("year", "month", "day")], stage.alias("stage"))
+        .agg(F.count(F.lit(1)).alias("cancelled_rides"))
+        .orderBy("year", "month", "day", "stage")
+    )
+
+
+CANCELLATION_STAGES_SQL = """
+SELECT CAST(year(timezone('UTC', cancelled_at)) AS BIGINT) AS year,
+       CAST(month(timezone('UTC', cancelled_at)) AS BIGINT) AS month,
+       CAST(day(timezone('UTC', cancelled_at)) AS BIGINT) AS day,
+       CASE WHEN in_progress < cancelled_at THEN 'in_progress' WHEN arrived < cancelled_at THEN 'arrived'
+            WHEN accepted < cancelled_at THEN 'accepted' WHEN requested < cancelled_at THEN 'requested'
+            ELSE 'none' END AS stage,
+       count(*) AS cancelled_rides
+FROM (
+  SELECT ride_id,
+         min("timestamp") FILTER (WHERE status = 'cancelled') AS cancelled_at,
+         min("timestamp") FILTER (WHERE status = 'requested') AS requested,
+         min("timestamp") FILTER (WHERE status = 'accepted') AS accepted,
+         min("timestamp") FILTER (WHERE status = 'arrived') AS arrived,
+         min("timestamp") FILTER (WHERE status = 'in_progress') AS in_progress
+  FROM ride_silver WHERE ride_id IS NOT NULL GROUP BY ride_id
+) WHERE cancelled_at IS NOT NULL
+GROUP BY 1, 2, 3, 4 ORDER BY 1, 2, 3, 4
+"""

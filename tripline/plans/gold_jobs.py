@@ -174,3 +174,8 @@ def status_hygiene(spark: SparkSession, data_dir: str) -> DataFrame:
 def ride_lifecycle_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per completed ride: lifecycle times and wait, pickup and trip durations."""
     return marts.ride_lifecycle_durations(tables.silver(spark, data_dir))
+
+
+def cancellation_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancelled rides per cancellation date and the furthest stage reached before cancelling."""
+    return marts.cancellation_stages(tables.silver(spark, data_dir))
