@@ -60,3 +60,19 @@ def test_rejections_have_reasons(spark):
     bronze = ingest.land_raw(envelope(spark))
     reasons = sorted(r.reason for r in ingest.rejected_messages(bronze).collect())
     assert reasons == ["missing_ride_id", "missing_status", "missing_timestamp"]
+
+
+def test_added_reports(silver):
+    activity = {(r.driver_id, r.day): (r.event_count, r.completed_count, r.cancelled_count, r.completed_revenue)
+                for r in marts.driver_daily_activity(silver).collect()}
+    assert activity[("d1", 26)] == (3, 2, 0, 50.5)
+    assert activity[("d2", 26)] == (2, 2, 0, 10.0)
+    assert activity[("d3", 27)] == (2, 0, 2, 0.0)
+    hygiene = [(r.day, r.event_count, r.exact_count, r.variant_count, r.unknown_count)
+               for r in marts.status_hygiene(silver).collect()]
+    assert hygiene == [(26, 6, 6, 0, 0), (27, 2, 2, 0, 0)]
+    stages = [(r.day, r.stage, r.cancelled_rides) for r in marts.cancellation_stages(silver).collect()]
+    assert stages == [(26, "none", 1), (27, "none", 1)]
+    life = {r.ride_id: r for r in marts.ride_lifecycle_durations(silver).collect()}
+    assert set(life) == {"r1", "r2", "r3", "r5"}
+    assert life["r1"].requested_at is not None and life["r1"].wait_seconds is None
