@@ -138,3 +138,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return marked.join(classed, "print", "left").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
         F.when(F.col("id").isNotNull(), F.col("component_id")).alias("component_id"))
+
+
+def first_of_each(docs: DataFrame, classes: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The documents whose id is the class itself, in all columns; of rows that repeat an id one stays.
+
+    classes: a stored result of `near_duplicates` on docs.  Rows without an id stay.
+    """
+    others = classes.where(F.col(id_col) != F.col("component_id")).select(id_col)
+    repeated = classes.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1").select(id_col)
+    kept = docs.join(others, id_col, "left_anti").select(docs.columns)
+    if repeated.isEmpty():
+        return kept
+    again = kept.join(repeated, id_col, "left_semi").select(docs.columns).dropDuplicates([id_col])
+    return kept.join(repeated, id_col, "left_anti").select(docs.columns).union(again)
