@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable
 from functools import cache
 
 import numpy as np
 
 #: Words whose ids a Python worker keeps; beyond that it starts anew.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 700_000
+#: A full stop or comma after a letter is a token of its own at the end of a word.
+_FINAL_MARK = re.compile(rb"([a-z])([.,])(?= |$)")
 
 
 @cache
@@ -18,22 +21,25 @@ def encoder(vocabulary: str | None = None) -> Callable[[str | None], bytes]:
 
     vocabulary: a word-wise BPE file of the tokenizers library that each
     machine can read; by default word_bpe_49k.json in $TOKENIZER_DIR.  Such a
-    vocabulary never joins text across a space or a line end, so ids are kept
-    word by word.  Null is taken as an empty text.
+    vocabulary lower-cases text and never joins it across a space or a line end,
+    so ids are kept word by word.  Null is taken as an empty text.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task for each core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    known: dict[str, bytes] = {}
+    known: dict[bytes, bytes] = {}
 
     def encode(text: str | None) -> bytes:
-        parts = (text or "").replace("\n", " ").split(" ")
+        data = (text or "").encode("utf-8", "replace").replace(b"\n", b" ")
+        if b"<|" not in data:  # case matters only in the names of special tokens
+            data = data.lower()
+        parts = _FINAL_MARK.sub(rb"\1 \2", data).split(b" ")
         new = [p for p in dict.fromkeys(parts) if p not in known]
         if len(known) + len(new) > KEPT_WORDS:
             known.clear()
             new = list(dict.fromkeys(parts))
-        for part, found in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
+        for part, found in zip(new, tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)):
             known[part] = np.array(found.ids, "<u4").tobytes()
         return b"".join(map(known.__getitem__, parts))
 
