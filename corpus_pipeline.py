@@ -18,7 +18,8 @@ from tripline.sources.tables import load
 
 def good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality rules don't reject."""
-    scored = jobs.quality_rules(docs, load(spark, data_dir, "labels")).score(docs, score_col="quality_score")
+    rules = jobs.quality_rules(jobs.text_statistics(docs), load(spark, data_dir, "labels"))
+    scored = rules.score(docs, score_col="quality_score")
     return scored.where(F.col("quality_score") >= jobs.GOOD).select(docs.columns)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tripline.llm import (benchmark_leaks, language_model, near_duplicates, nearest_vectors, packing, quality, repeated_text, site_lines,
                           token_matrices)
+from tripline.llm.storage import stored
 from tripline.sources.tables import load
 
 #: The least quality score of a good text.
@@ -57,16 +58,20 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return benchmark_leaks.benchmark_leaks(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
 
 
-def quality_rules(docs: DataFrame, labels: DataFrame) -> quality.RuleEnsemble:
+def text_statistics(docs: DataFrame) -> DataFrame:
+    """(doc_id, s): what quality is judged by, without the text itself."""
+    return quality.with_statistics(docs.select("doc_id", "text"), "text").select("row.doc_id", "s")
+
+
+def quality_rules(statistics: DataFrame, labels: DataFrame) -> quality.RuleEnsemble:
     """Rules learned from the labels of four fifths of the documents."""
-    labels = labels.where(fold() != 0).select("doc_id", "quality")
-    return quality.fit_rules(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return quality.fit_rules(statistics.join(labels.where(fold() != 0).select("doc_id", "quality"), "doc_id"))
 
 
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of each document; those that score below GOOD count as poor."""
-    docs = load(spark, data_dir, "documents").select("doc_id", "text")
-    scored = quality_rules(docs, load(spark, data_dir, "labels")).score(docs)
+    statistics = stored(text_statistics(load(spark, data_dir, "documents")), "statistics")
+    scored = statistics.select("doc_id", quality_rules(statistics, load(spark, data_dir, "labels")).value().alias("score"))
     return scored.select("doc_id", (fold() == 0).alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
 
 

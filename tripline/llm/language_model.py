@@ -30,6 +30,7 @@ END = b""
 FREQUENT_SHARE = 1e-6
 #: Distinct words or pairs that a task counts before it passes the counts on.
 COUNTED = 1_000_000
+PRIOR = 100
 
 
 def word_counts(docs: DataFrame, text_col: str) -> DataFrame:
@@ -124,10 +125,13 @@ def train(pairs: np.ndarray, width: int = 48, noise: int = 20, steps: int = 150,
     The score of w after u is (C r_u) r_w + b_w.  Noise-contrastive
     estimation tells the pairs of the corpus from pairs whose second symbol
     is noise, `noise` for each true one; both are summed over all pairs.
+    Each symbol is taken to precede PRIOR more tokens in their overall
+    shares, so that rare ones say little.
     """
     size, random = len(pairs), np.random.default_rng(seed)
-    total = max(pairs.sum(), 1)
     follows = (pairs.sum(0) + 0.5) / (pairs.sum() + 0.5 * size)
+    pairs = pairs + PRIOR * follows
+    total = pairs.sum()
     true = (pairs / total).astype(np.float32)
     false = (noise * pairs.sum(1, keepdims=True) / total * follows).astype(np.float32)
     weights = [random.normal(0, 0.1, (size, width)), np.eye(width), np.log(follows)]  # r, C, b

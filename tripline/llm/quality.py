@@ -65,24 +65,28 @@ class RuleEnsemble:
     rules: tuple[tuple[tuple[Comparison, ...], float], ...]
     intercept: float
 
-    def score(self, docs: DataFrame, text_col: str = "text", score_col: str = "score") -> DataFrame:
-        """All rows and columns of docs, with a score from 0 to 1 in place of any column named score_col."""
+    def value(self) -> Column:
+        """The score from the statistics in a column s."""
         total = F.lit(self.intercept)
         for rule, weight in self.rules:
             total = total + F.lit(weight) * _holds(rule)
-        scored = with_statistics(docs, text_col).select("row", (1 / (1 + F.exp(-total))).alias("value"))
+        return 1 / (1 + F.exp(-total))
+
+    def score(self, docs: DataFrame, text_col: str = "text", score_col: str = "score") -> DataFrame:
+        """All rows and columns of docs, with a score from 0 to 1 in place of any column named score_col."""
+        scored = with_statistics(docs, text_col).select("row", self.value().alias("value"))
         return scored.select(*[F.col(f"row.`{c}`") for c in docs.columns if c != score_col], F.col("value").alias(score_col))
 
 
-def fit_rules(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", trees: int = 10, depth: int = 3,
+def fit_rules(labelled: DataFrame, label_col: str = "quality", trees: int = 10, depth: int = 3,
               penalty: float = 0.001, seed: int = 7) -> RuleEnsemble:
     """Learn from all rows whose label is 0 or 1.
 
+    labelled: a label, and the statistics of `with_statistics` in a column s.
     With no such rows the score is 0.5 for every text, and with one label
     only it is close to that label.
     """
-    known = labelled.where(F.col(label_col).isin(0, 1))
-    rows = stored(with_statistics(known, text_col).select(F.col(f"row.`{label_col}`").cast("double").alias("label"), "s"), "statistics")
+    rows = stored(labelled.where(F.col(label_col).isin(0, 1)).select(F.col(label_col).cast("double").alias("label"), "s"), "labelled")
     seen = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(seen) < 2:
         return RuleEnsemble((), {0.0: -5.0, 1.0: 5.0}.get(next(iter(seen), None), 0.0))
