@@ -1,23 +1,16 @@
-import datetime as dt
-import math
 import os
 import time
 
 import duckdb
 import pytest
 
+from ride_rows import data_dir
 from tripline.session import local_session
 
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
 TABLES = ["ride_messages", "ride_bronze", "ride_silver", "check_specs", "events"]
-_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-
-
-def data_dir(scale: str) -> str:
-    return os.path.join(DATA_ROOT, scale)
 
 
 @pytest.fixture(scope="session")
@@ -48,28 +41,3 @@ def duck():
         return cons[scale]
 
     return connect
-
-
-def norm(v):
-    """A comparable form of one value: exact micros for instants, NaN as a marker, floats rounded."""
-    if isinstance(v, dt.datetime):
-        aware = v if v.tzinfo else v.replace(tzinfo=dt.timezone.utc)
-        delta = aware - _EPOCH
-        return ("ts", delta.days * 86_400_000_000 + delta.seconds * 1_000_000 + delta.microseconds)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return ("nan",)
-        return round(v, 9)
-    if isinstance(v, (bytes, bytearray, memoryview)):
-        return bytes(v)
-    if hasattr(v, "as_integer_ratio") and not isinstance(v, int):
-        return round(float(v), 9)
-    return v
-
-
-def rows_of(df):
-    return sorted((tuple(norm(x) for x in r) for r in df.collect()), key=repr)
-
-
-def sql_rows(con, sql):
-    return sorted((tuple(norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)

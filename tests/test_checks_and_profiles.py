@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from ride_rows import data_dir
+from tripline.functions.numbers import exact_mean_2dp
 from tripline.operators import marts, profile, quality
 from tripline.plans import gold_jobs, tables
 
@@ -47,3 +48,8 @@ def test_means_round_half_away_from_zero(spark):
     df = spark.createDataFrame([(1.0, -1.0, 4.0), (1.01, -1.01, 4.03)], "a double, b double, c double")
     r = {x.column_name: x.mean_value for x in profile.column_profile(df).collect()}
     assert r == {"a": 1.01, "b": -1.01, "c": 4.02}
+
+
+def test_mean_of_decimals_keeps_their_places(spark):
+    df = spark.sql("SELECT CAST(x AS DECIMAL(10,2)) AS amount FROM VALUES (1.25), (1.40), (NULL) AS t(x)")
+    assert df.agg(exact_mean_2dp("amount", floating=False, places=2)).first()[0] == 1.33

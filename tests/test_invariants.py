@@ -8,7 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, rows_of
+from ride_rows import data_dir, rows_of
 from parse_rules import parse
 from tripline.operators import audit, encode, ingest, marts
 from tripline.plans import gold_jobs, ingest_jobs, tables

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir, rows_of, sql_rows
+from ride_rows import data_dir, rows_of, sql_rows
 from tripline.operators import audit, marts, quality
 from tripline.plans import catalog_jobs, gold_jobs, ingest_jobs
 from tripline.streaming import jobs as stream_jobs

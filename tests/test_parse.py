@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, norm
+from ride_rows import data_dir, norm
 from parse_rules import FIELDS, parse
 from tripline.operators import ingest
 from tripline.plans import tables
@@ -51,6 +51,7 @@ EDGES = [
     '{"Ride_id": "a", "timestamp": ""}',
     '{"ride_id": "", "status": "", "dest_lat": 1.5, "destination_lat": 2.5, "destination_lon": 3.5}',
     '{"ride_id": "abc", "status": "req',
+    "{'ride_id': 'a'}", '{"ride_id": "a"} trailing', '{"ride_id": "a"}, {"ride_id": "b"}', '{"ride_id": "a"} {}',
     '[{"ride_id": "x"}]', "null", "{}", "", None,
 ]
 

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from conftest import rows_of
+from ride_rows import rows_of
 from tripline.plans import tables
 from tripline.schemas import ENVELOPE, SILVER
 from tripline.session import run_folder

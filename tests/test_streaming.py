@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
+from ride_rows import rows_of
 from hand_messages import envelope
 from tripline.operators import ingest
 from tripline.plans import ingest_jobs, tables

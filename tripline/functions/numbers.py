@@ -54,7 +54,7 @@ def _half_away(total: Column, divisor: Column, bounded: bool = False) -> Column:
 class _Parts:
     """Aggregates shared by the exact sum and mean of one column."""
 
-    def __init__(self, c: str | Column, floating: bool):
+    def __init__(self, c: str | Column, floating: bool, places: int = 0):
         x = _col(c)
         self.floating = floating
         self.n = F.count(x)
@@ -68,8 +68,8 @@ class _Parts:
             )
             self.unit = _MICRO
         else:
-            self.total = F.sum(x.cast(_DEC))
-            self.unit = 1
+            self.unit = 10**places
+            self.total = F.sum((x * F.lit(self.unit)).cast(_DEC) if places else x.cast(_DEC))
         self.x = x
 
     def finish(self, exact: Column, fallback) -> Column:
@@ -80,7 +80,7 @@ class _Parts:
 
 def _to_hundredths(total: Column, unit: int, count: Column | None) -> Column:
     """total (in 1/unit) divided by count (or 1), as a double rounded to 2 places."""
-    bounded = count is not None and unit >= 100
+    bounded = count is not None and unit == _MICRO
     if unit >= 100:
         divisor = F.lit(unit // 100) if count is None else count.cast(_DEC) * F.lit(unit // 100)
         return _half_away(total, divisor, bounded).cast("double") / F.lit(100.0)
@@ -96,9 +96,12 @@ def exact_sum_2dp(c: str | Column, floating: bool = True) -> Column:
     return p.finish(exact, F.sum)
 
 
-def exact_mean_2dp(c: str | Column, floating: bool = True) -> Column:
-    """Aggregate: the exact mean of non-null values rounded to 2 places, as double."""
-    p = _Parts(c, floating)
+def exact_mean_2dp(c: str | Column, floating: bool = True, places: int = 0) -> Column:
+    """Aggregate: the exact mean of non-null values rounded to 2 places, as double.
+
+    ``places`` is the scale of a decimal column.
+    """
+    p = _Parts(c, floating, places)
     exact = F.when(p.n == 0, F.lit(None).cast("double")).otherwise(_to_hundredths(p.total, p.unit, p.n))
     return p.finish(exact, F.avg)
 
@@ -114,21 +117,8 @@ def half_up_pct(part: Column, whole: Column) -> Column:
     return F.when(den == 0, F.lit(None).cast("double")).otherwise(hundredths.cast("double") / F.lit(100.0))
 
 
-def _half_up_pct_long(part: str, whole: str) -> Column:
-    """``half_up_pct`` over two named long columns, in 64-bit integer arithmetic.
-
-    Exact while ``part`` stays below 4.6e14 (an overflow raises under ANSI
-    mode rather than giving a wrong value); far cheaper to compile than the
-    decimal form.
-    """
-    p, w = f"`{part}`", f"`{whole}`"
-    return F.expr(f"CASE WHEN {w} = 0 THEN CAST(NULL AS DOUBLE) ELSE CAST(({p} * 20000 + {w}) div ({w} * 2) AS DOUBLE) / 100 END")
-
-
 def ratio_pct_2dp(numerator: str | Column, denominator: str | Column) -> Column:
     """Percentage of two counts, rounded half up to 2 places; null when the denominator is 0."""
-    if isinstance(numerator, str) and isinstance(denominator, str):
-        return _half_up_pct_long(numerator, denominator)
     return half_up_pct(_col(numerator), _col(denominator))
 
 

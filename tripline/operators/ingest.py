@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripline.functions.dates import utc_date_parts
 from tripline.schemas import EVENT_COLUMNS, LINEAGE, PAYLOAD, PAYLOAD_JSON_OPTIONS
@@ -58,13 +59,16 @@ def parse_payload(bronze: DataFrame, keep: Sequence[str] = LINEAGE) -> DataFrame
     is null on its own; a payload that is not a JSON object gives all nulls.
     Both spellings of the drop-off point are kept as separate fields.
 
+    The payload is read as the only element of an array, so that text after
+    the object makes it invalid instead of being passed over.
+
     The struct is expanded through ``inline`` rather than ``event.*``: a
     later filter on the required fields can then not be pushed below the
     parse, which would re-run ``from_json`` once per filtered field (about a
     third slower on the cleaning step).
     """
-    event = F.from_json(F.col("payload"), PAYLOAD, PAYLOAD_JSON_OPTIONS)
-    return bronze.select(*keep, F.inline(F.array(event)))
+    parsed = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), T.ArrayType(PAYLOAD), PAYLOAD_JSON_OPTIONS)
+    return bronze.select(*keep, F.inline_outer(F.flatten(F.filter(F.array(parsed), lambda events: F.size(events) == 1))))
 
 
 def flatten_events(parsed: DataFrame, keep: Sequence[str] = LINEAGE) -> DataFrame:

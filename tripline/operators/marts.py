@@ -241,8 +241,8 @@ def status_hygiene(silver: DataFrame) -> DataFrame:
     it is missed by every exact-status table); ``unknown_count`` is the rest.
     """
     known = F.array(*[F.lit(s) for s in KNOWN_STATUSES])
-    exact = F.array_contains(known, F.col("status"))
-    variant = ~exact & F.array_contains(known, F.lower(F.trim(F.col("status"))))
+    exact = F.coalesce(F.array_contains(known, F.col("status")), F.lit(False))
+    variant = ~exact & F.coalesce(F.array_contains(known, F.lower(F.trim(F.col("status")))), F.lit(False))
     return (
         silver.groupBy(*_date_long())
         .agg(
@@ -293,7 +293,7 @@ def ride_lifecycle_durations(silver: DataFrame) -> DataFrame:
     in one task.
     """
     firsts = [F.min(F.when(F.col("status") == s, F.col("timestamp"))).alias(name) for s, name in _LIFECYCLE]
-    per_ride = silver.where(F.col("ride_id").isNotNull()).groupBy("ride_id").agg(*firsts)
+    per_ride = silver.where(F.col("ride_id") != "").groupBy("ride_id").agg(*firsts)
 
     def seconds(start: str, end: str):
         return (F.unix_micros(F.col(end)) - F.unix_micros(F.col(start))) / F.lit(1e6)
@@ -318,7 +318,7 @@ FROM (
          min("timestamp") FILTER (WHERE status = 'arrived') AS arrived_at,
          min("timestamp") FILTER (WHERE status = 'in_progress') AS started_at,
          min("timestamp") FILTER (WHERE status = 'completed') AS completed_at
-  FROM ride_silver WHERE ride_id IS NOT NULL GROUP BY ride_id
+  FROM ride_silver WHERE ride_id <> '' GROUP BY ride_id
 ) WHERE completed_at IS NOT NULL
 """
 
@@ -336,7 +336,7 @@ def cancellation_stages(silver: DataFrame) -> DataFrame:
     """
     firsts = [F.min(F.when(F.col("status") == s, F.col("timestamp"))).alias(s) for s in _STAGES]
     per_ride = (
-        silver.where(F.col("ride_id").isNotNull())
+        silver.where(F.col("ride_id") != "")
         .groupBy("ride_id")
         .agg(F.min(F.when(F.col("status") == CANCELLED, F.col("timestamp"))).alias("cancelled_at"), *firsts)
         .where(F.col("cancelled_at").isNotNull())
@@ -367,7 +367,7 @@ FROM (
          min("timestamp") FILTER (WHERE status = 'accepted') AS accepted,
          min("timestamp") FILTER (WHERE status = 'arrived') AS arrived,
          min("timestamp") FILTER (WHERE status = 'in_progress') AS in_progress
-  FROM ride_silver WHERE ride_id IS NOT NULL GROUP BY ride_id
+  FROM ride_silver WHERE ride_id <> '' GROUP BY ride_id
 ) WHERE cancelled_at IS NOT NULL
 GROUP BY 1, 2, 3, 4 ORDER BY 1, 2, 3, 4
 """

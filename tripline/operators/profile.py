@@ -59,7 +59,7 @@ def column_profile(df: DataFrame, name: str | None = None) -> DataFrame:
         if _is_numeric(f.dataType):
             aggs.append(F.min(c).cast("double").alias(f"_min{i}"))
             aggs.append(F.max(c).cast("double").alias(f"_max{i}"))
-            aggs.append(exact_mean_2dp(c, floating=_is_floating(f.dataType)).alias(f"_mean{i}"))
+            aggs.append(exact_mean_2dp(c, floating=_is_floating(f.dataType), places=getattr(f.dataType, "scale", 0)).alias(f"_mean{i}"))
     summary = df.agg(*aggs)
     none = F.lit(None).cast("double")
     structs = []

@@ -111,19 +111,19 @@ def run_checks(
     return out
 
 
-def declared_checks(specs: DataFrame, limit: int = 100_000) -> list[tuple[str, str, str]]:
-    """The distinct (table, column, check) rows of a check-spec table.
+def declared_checks(specs: DataFrame, tables: Mapping[str, DataFrame]) -> tuple[list[tuple[str, str, str]], DataFrame]:
+    """The checks of a spec table that name a known table, column and check, and results for all others.
 
-    The spec table is configuration (a catalog of constraints, not data),
-    so it is read to the driver to plan the checks; ``limit`` guards that.
+    Only the first are read to the driver, so there are no more of them than
+    the tables have columns, times two.
     """
-    rows = (
-        specs.select("table_name", "column_name", "check_name").distinct()
-        .orderBy("table_name", "column_name", "check_name").limit(limit + 1).collect()
-    )
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} declared checks")
-    return [(r.table_name, r.column_name, r.check_name) for r in rows]
+    keys = ["table_name", "column_name", "check_name"]
+    known = specs.sparkSession.createDataFrame(
+        [(t, c, k) for t, df in tables.items() for c in df.columns for k in (NOT_NULL, UNIQUE)], ", ".join(f"{k} string" for k in keys))
+    distinct = specs.select(*keys).distinct()
+    rows = distinct.join(known, keys, "left_semi").orderBy(*keys).collect()
+    unknown = distinct.join(known, keys, "left_anti").select(*keys, F.lit(None).cast("long").alias("failures"), F.lit(False).alias("passed"))
+    return [tuple(r) for r in rows], unknown
 
 
 # DuckDB statements of the same results over a view ``ride_silver``.

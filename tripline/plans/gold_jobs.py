@@ -88,9 +88,9 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     checks on one fact then scan the fact, not silver once per check.
     """
     silver = tables.silver(spark, data_dir)
-    specs = quality.declared_checks(tables.check_specs(spark, data_dir))
-    gold = tables.refresh_gold(spark, silver, run_folder(spark, "gold-checks"))
-    return quality.run_checks(spark, {"silver": silver, **gold}, specs)
+    checked = {"silver": silver, **tables.refresh_gold(spark, silver, run_folder(spark, "gold-checks"))}
+    specs, unknown = quality.declared_checks(tables.check_specs(spark, data_dir), checked)
+    return quality.run_checks(spark, checked, specs).unionByName(unknown)
 
 
 def partitioned_scan(spark: SparkSession, data_dir: str) -> DataFrame:

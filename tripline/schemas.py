@@ -46,12 +46,6 @@ SILVER = _struct(
 # Lineage columns a parsed row keeps before it becomes an event.
 LINEAGE = ["topic", "partition", "offset"]
 
-# Keys of an encoded ride message, in the order they are written.
-MESSAGE_KEYS = [
-    "ride_id", "status", "driver_id", "passenger_id", "origin_lat", "origin_lon",
-    "destination_lat", "destination_lon", "timestamp", "fare", "rating",
-]
-
 # Statuses a ride passes through; only two of them feed the facts.
 COMPLETED = "completed"
 CANCELLED = "cancelled"
@@ -62,6 +56,7 @@ PAYLOAD_JSON_OPTIONS = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]",
     "allowNonNumericNumbers": "true",
+    "allowSingleQuotes": "false",
     "mode": "PERMISSIVE",
 }
 

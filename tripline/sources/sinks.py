@@ -96,7 +96,7 @@ def partition_row_counts(spark: SparkSession, path: str, partition_by: Sequence[
     Only the partition values are scanned; Parquet answers the counts from
     file footers.
     """
-    df = spark.read.parquet(path)
+    df = spark.read.schema(", ".join(f"{c} int" for c in partition_by)).parquet(path)
     return (
         df.groupBy(*partition_by).agg(F.count(F.lit(1)).alias("row_count"))
         .select(*[F.col(c).cast("int").alias(c) for c in partition_by], "row_count")

@@ -29,7 +29,7 @@ def _table_file(data_dir: str, name: str) -> str:
 
 def stored(spark: SparkSession, path: str, schema) -> DataFrame:
     """A stream's output table read back through its commit log, columns in schema order."""
-    df = read_table(spark, path)
+    df = read_table(spark, path, schema=schema)
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

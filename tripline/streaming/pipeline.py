@@ -29,6 +29,9 @@ from tripline.sources.topic import read_topic
 
 DRAIN = {"availableNow": True}
 
+# Deduplication state outgrows memory, so it is kept on disk.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def default_state_partitions(spark: SparkSession) -> int:
     """One state partition per core: every micro-batch of a stateful stream runs as one wave."""
@@ -94,7 +97,7 @@ def start_silver(
     bronze = read_table_stream(spark, bronze_path, BRONZE, fmt=fmt, max_files_per_trigger=max_files_per_trigger)
     cleaned = clean_events(bronze, watermark=watermark)
     partitions = state_partitions or default_state_partitions(spark)
-    with query_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+    with query_settings(spark, {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.streaming.stateStore.providerClass": STATE_STORE}):
         return append_stream(cleaned, silver_path, checkpoint, DATE_PARTS, fmt, trigger, None)
 
 
