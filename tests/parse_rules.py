@@ -58,6 +58,6 @@ def parse(payload):
     ts = obj.get("timestamp")
     if isinstance(ts, str):
         out["timestamp"] = _micros(ts)
-    elif isinstance(ts, int) and not isinstance(ts, bool):
+    elif isinstance(ts, int) and not isinstance(ts, bool) and abs(ts) * 1_000_000 < 2**63:
         out["timestamp"] = ts * 1_000_000
     return out

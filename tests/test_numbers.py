@@ -61,3 +61,17 @@ def test_percentages_are_exact(spark):
         want = None if w == 0 else math.floor(Fraction(20000 * p + w, 2 * w)) / 100
         assert r.a == want and r.c == want
         assert r.b == (0.0 if w == 0 else want)
+
+
+def test_odd_values_leave_the_rest_of_their_group_exact(spark):
+    # Values made up for the test: large ones, more than six decimals, and beyond what decimals hold.
+    groups = {
+        0: [9.1e9, 0.01, 0.02, 0.02, 23.45], 1: [1.2345678, 1.2354322, 0.015], 2: [1e15, -1e15, 0.005, 0.005],
+        3: [-9.5e12, 0.1, 0.2], 4: [-0.0000001, -0.0049999],
+    }
+    df = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values] + [(5, 1e300), (5, 1.0)], "g int, x double")
+    got = {r.g: (r.s, r.m) for r in df.groupBy("g").agg(exact_sum_2dp("x").alias("s"), exact_mean_2dp("x").alias("m")).collect()}
+    for g, values in groups.items():
+        total = sum(Fraction(repr(v)) for v in values)
+        assert got[g] == (_half_away(total), _half_away(total / len(values))), g
+    assert got[5] == (1e300, 5e299)

@@ -9,9 +9,12 @@ exactly once per group.  The mean is then rounded to two places half away
 from zero with integer division.  Everything per row is long arithmetic
 inside whole-stage codegen.
 
-A NaN or infinite input, or a magnitude beyond 9e9, falls back to the
-rounded IEEE double result, so NaN propagates as in plain ``avg``.  Values with more than six decimals are taken to the
-nearest millionth.
+A value that is no whole number of millionths is summed as a decimal with
+twelve places instead, and both totals are added.  Values that a decimal
+can't hold (NaN, infinities, and 1e16 or more, where doubles are whole
+numbers) are summed as doubles and added last, so NaN propagates as in plain
+``avg``.  The way is chosen value by value: an odd value never changes how
+the rest of its group is summed.
 """
 
 from __future__ import annotations
@@ -19,12 +22,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INF = float("inf")
 _MICRO = 1_000_000
 _LIMIT = 9.0e9
 _LOW_BITS = 20
 _LOW_MASK = (1 << _LOW_BITS) - 1
 _DEC = "decimal(38,0)"
+_PLACES = 12
+_FINE = f"decimal(28,{_PLACES})"
 
 
 def _col(c: str | Column) -> Column:
@@ -37,63 +41,63 @@ def _floor_div(a: Column, b: Column) -> Column:
     return (a - F.pmod(a, b)) / b
 
 
-def _half_away(total: Column, divisor: Column, bounded: bool = False) -> Column:
-    """round(total / divisor) half away from zero, for integral columns (divisor > 0).
-
-    With ``bounded`` the quotient is known to fit in 64 bits (the mean of
-    values below 9e9 in hundredths), so Spark's integral ``div`` does it in
-    one step; otherwise the exact decimal floor is used, as ``div`` wraps
-    silently past 64 bits.
-    """
+def _half_away(total: Column, divisor: Column) -> Column:
+    """round(total / divisor) half away from zero, for integral columns (divisor > 0)."""
     t, d = total.cast(_DEC), divisor.cast(_DEC)
-    num, den = F.abs(t) * F.lit(2) + d, d * F.lit(2)
-    q = F.call_function("div", num, den) if bounded else _floor_div(num, den)
+    q = _floor_div(F.abs(t) * F.lit(2) + d, d * F.lit(2))
     return F.when(t < 0, -q).otherwise(q)
 
 
 class _Parts:
-    """Aggregates shared by the exact sum and mean of one column."""
+    """Aggregates shared by the exact sum and mean of one column: ``total`` in 1/``unit``, and the ``rest`` in doubles."""
 
     def __init__(self, c: str | Column, floating: bool, places: int = 0):
         x = _col(c)
-        self.floating = floating
         self.n = F.count(x)
-        if floating:
-            usable = ~F.isnan(x) & (F.abs(x) < F.lit(_LIMIT))
-            micros = F.when(usable, F.floor(x * F.lit(float(_MICRO)) + F.lit(0.5)))
-            self.special = F.count_if(x.isNotNull() & ~usable)
-            self.total = (
-                F.sum(F.shiftright(micros, _LOW_BITS)).cast(_DEC) * F.lit(1 << _LOW_BITS)
-                + F.sum(micros.bitwiseAND(F.lit(_LOW_MASK))).cast(_DEC)
-            )
-            self.unit = _MICRO
-        else:
+        if not floating:
             self.unit = 10**places
             self.total = F.sum((x * F.lit(self.unit)).cast(_DEC) if places else x.cast(_DEC))
-        self.x = x
-
-    def finish(self, exact: Column, fallback) -> Column:
-        if not self.floating:
-            return exact
-        return F.when(self.special > 0, F.round(fallback(self.x.cast("double")), 2)).otherwise(exact)
+            self.rest = None
+            return
+        x = x.cast("double")
+        micros = F.when(F.abs(x) < F.lit(_LIMIT), F.floor(x * F.lit(float(_MICRO)) + F.lit(0.5)))
+        whole = F.coalesce(micros / F.lit(float(_MICRO)) == x, F.lit(False))
+        fine = F.when(~whole, x.try_cast(_FINE))
+        fine_total = F.coalesce(F.sum(fine), F.lit(0)).cast(f"decimal(38,{_PLACES})")
+        fine_whole = F.floor(fine_total)
+        self.unit = 10**_PLACES
+        self.total = (
+            _zero(F.sum(F.when(whole, F.shiftright(micros, _LOW_BITS)))) * F.lit((1 << _LOW_BITS) * 10**(_PLACES - 6))
+            + _zero(F.sum(F.when(whole, micros.bitwiseAND(F.lit(_LOW_MASK))))) * F.lit(10**(_PLACES - 6))
+            + fine_whole.cast(_DEC) * F.lit(self.unit)
+            + ((fine_total - fine_whole).cast(f"decimal({_PLACES + 1},{_PLACES})") * F.lit(self.unit)).cast(_DEC)
+        )
+        self.rest = F.sum(F.when(~whole & fine.isNull(), x))
+
+    def rounded(self, count: Column | None) -> Column:
+        """The total over ``count`` (or 1) as a double rounded to 2 places; null without values."""
+        found = _to_hundredths(self.total, self.unit, count)
+        if self.rest is not None:
+            rest = self.rest if count is None else self.rest / count
+            found = F.when(self.rest.isNull(), found).otherwise(found + F.round(rest, 2))
+        return F.when(self.n > 0, found)
+
+
+def _zero(total: Column) -> Column:
+    return F.coalesce(total, F.lit(0)).cast(_DEC)
 
 
 def _to_hundredths(total: Column, unit: int, count: Column | None) -> Column:
     """total (in 1/unit) divided by count (or 1), as a double rounded to 2 places."""
-    bounded = count is not None and unit == _MICRO
+    count = F.lit(1) if count is None else count
     if unit >= 100:
-        divisor = F.lit(unit // 100) if count is None else count.cast(_DEC) * F.lit(unit // 100)
-        return _half_away(total, divisor, bounded).cast("double") / F.lit(100.0)
-    scaled = total.cast(_DEC) * F.lit(100 // unit)
-    divisor = F.lit(1) if count is None else count
-    return _half_away(scaled, divisor, bounded).cast("double") / F.lit(100.0)
+        return _half_away(total, count.cast(_DEC) * F.lit(unit // 100)).cast("double") / F.lit(100.0)
+    return _half_away(total.cast(_DEC) * F.lit(100 // unit), count).cast("double") / F.lit(100.0)
 
 
 def exact_sum_2dp(c: str | Column, floating: bool = True) -> Column:
     """Aggregate: the exact sum rounded to 2 places, as double (null if no values)."""
-    p = _Parts(c, floating)
-    exact = F.when(p.n == 0, F.lit(None).cast("double")).otherwise(_to_hundredths(p.total, p.unit, None))
-    return p.finish(exact, F.sum)
+    return _Parts(c, floating).rounded(None)
 
 
 def exact_mean_2dp(c: str | Column, floating: bool = True, places: int = 0) -> Column:
@@ -101,9 +105,8 @@ def exact_mean_2dp(c: str | Column, floating: bool = True, places: int = 0) -> C
 
     ``places`` is the scale of a decimal column.
     """
-    p = _Parts(c, floating, places)
-    exact = F.when(p.n == 0, F.lit(None).cast("double")).otherwise(_to_hundredths(p.total, p.unit, p.n))
-    return p.finish(exact, F.avg)
+    parts = _Parts(c, floating, places)
+    return parts.rounded(parts.n)
 
 
 def half_up_pct(part: Column, whole: Column) -> Column:

@@ -19,9 +19,11 @@ from pyspark.sql import types as T
 from tripline.functions.dates import utc_date_parts
 from tripline.schemas import EVENT_COLUMNS, LINEAGE, PAYLOAD, PAYLOAD_JSON_OPTIONS
 
+#: Timestamps count microseconds in 64 bits.
+MAX_EPOCH_SECONDS = (2**63 - 1) // 1_000_000
+
 DEDUP_KEY = ("ride_id", "timestamp")
 REQUIRED = ("ride_id", "status", "timestamp")
-BRONZE_COLUMNS = ["topic", "partition", "offset", "timestamp", "timestampType", "payload", "year", "month", "day"]
 FLAT_COLUMNS = LINEAGE + EVENT_COLUMNS
 SILVER_COLUMNS = EVENT_COLUMNS + ["year", "month", "day"]
 
@@ -52,23 +54,62 @@ def land_raw(envelope: DataFrame) -> DataFrame:
     return with_date_parts(landed, "timestamp")
 
 
-def parse_payload(bronze: DataFrame, keep: Sequence[str] = LINEAGE) -> DataFrame:
+def _strict(payload: str) -> Column:
+    """Payload text without the values that the JSON reader would misread.
+
+    It takes +INF and its like for numbers: quoted, such a value of a number
+    field becomes null; bare, it makes the payload invalid.  Epoch seconds
+    beyond the range of timestamps, which would wrap to another date, become
+    null.  Hardly any payload holds these, so each is looked for cheaply first.
+    """
+    text = F.col(payload)
+    numbers = "|".join(f.name for f in PAYLOAD.fields if isinstance(f.dataType, T.DoubleType))
+    words = r"(?:[+-]?INF|\+Infinity)"
+    plain = F.regexp_replace(text, rf'("(?:{numbers})"\s*:\s*)"{words}"', "$1null")
+    plain = F.regexp_replace(plain, rf'("(?:{"|".join(PAYLOAD.names)})"\s*:\s*){words}(?=\s*[,}}])', "$1?")
+    text = F.when(text.contains("INF") | text.contains("+Infinity"), plain).otherwise(text)
+    seconds = r'("timestamp"\s*:\s*)(-?\d{13,})(?=\s*[,}])'
+    too_far = F.coalesce(F.abs(F.regexp_extract(text, seconds, 2).try_cast("decimal(38,0)")) > F.lit(MAX_EPOCH_SECONDS), F.lit(True))
+    return F.when(F.col(payload).rlike(seconds) & too_far, F.regexp_replace(text, seconds, "$1null")).otherwise(text)
+
+
+def _read_json(payload: str, item: T.DataType) -> Column:
+    """Array holding the one JSON object of a payload, or nothing."""
+    parsed = F.from_json(F.concat(F.lit("["), _strict(payload), F.lit("]")), T.ArrayType(item), PAYLOAD_JSON_OPTIONS)
+    return F.flatten(F.filter(F.array(parsed), lambda objects: F.size(objects) == 1))
+
+
+def parse_payload(bronze: DataFrame, keep: Sequence[str] = LINEAGE, more_fields: Sequence[str] = ()) -> DataFrame:
     """Parse each JSON payload into the typed ride-event fields, permissively.
 
     Keys match exactly; unknown keys are ignored; a field of the wrong type
     is null on its own; a payload that is not a JSON object gives all nulls.
     Both spellings of the drop-off point are kept as separate fields.
+    ``more_fields`` names further keys to read as text.
 
     The payload is read as the only element of an array, so that text after
-    the object makes it invalid instead of being passed over.
+    the object makes it invalid instead of being passed over.  What the JSON
+    reader would take beyond these rules is corrected in the text first.
 
     The struct is expanded through ``inline`` rather than ``event.*``: a
     later filter on the required fields can then not be pushed below the
     parse, which would re-run ``from_json`` once per filtered field (about a
     third slower on the cleaning step).
     """
-    parsed = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), T.ArrayType(PAYLOAD), PAYLOAD_JSON_OPTIONS)
-    return bronze.select(*keep, F.inline_outer(F.flatten(F.filter(F.array(parsed), lambda events: F.size(events) == 1))))
+    fields = T.StructType(PAYLOAD.fields + [T.StructField(name, T.StringType()) for name in more_fields])
+    return bronze.select(*keep, F.inline_outer(_read_json("payload", fields)))
+
+
+def payload_types(payload: str) -> Column:
+    """Map from each top-level key of a payload to the JSON type of its value; null unless it is one JSON object."""
+    values = F.get(_read_json(payload, T.MapType(T.StringType(), T.VariantType())), F.lit(0))
+
+    def json_type(_key: Column, value: Column) -> Column:
+        name = F.lower(F.regexp_extract(F.schema_of_variant(value), r"^\w+", 0))
+        return (F.when(value.isNull() | (name == "void"), F.lit("null"))
+                .when(name.isin("string", "boolean", "object", "array"), name).otherwise(F.lit("number")))
+
+    return F.transform_values(values, json_type)
 
 
 def flatten_events(parsed: DataFrame, keep: Sequence[str] = LINEAGE) -> DataFrame:

@@ -83,7 +83,13 @@ def column_profile(df: DataFrame, name: str | None = None) -> DataFrame:
 
 def null_profile(df: DataFrame) -> DataFrame:
     """Per column: null count and null percentage (NaN and empty strings are values)."""
-    return column_profile(df).select("column_name", "null_count", "null_pct")
+    names = df.columns
+    counts = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"_null{i}") for i, c in enumerate(names)])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"_null{i}").alias("null_count"),
+                 percent_of_rows_2dp(f"_null{i}", "_rows").alias("null_pct"))
+        for i, c in enumerate(names)
+    ])))
 
 
 def numeric_profile(df: DataFrame) -> DataFrame:
@@ -124,7 +130,5 @@ def data_dictionary(tables: Mapping[str, DataFrame], high_null_pct: float = HIGH
 
 def high_null_columns(tables: Mapping[str, DataFrame], high_null_pct: float = HIGH_NULL_PCT) -> DataFrame:
     """Columns whose null percentage is more than ``high_null_pct``."""
-    return (
-        profile_tables(tables).where(F.col("null_pct") > F.lit(high_null_pct))
-        .select("table_name", "column_name", "null_pct")
-    )
+    shares = _union([null_profile(df).select(F.lit(name).alias("table_name"), "column_name", "null_pct") for name, df in tables.items()])
+    return shares.where(F.col("null_pct") > F.lit(high_null_pct))

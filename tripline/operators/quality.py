@@ -45,16 +45,21 @@ RESULT_SCHEMA = T.StructType([
 ])
 
 
+def _named(column: str):
+    """A column by its exact name, which may hold dots."""
+    return F.col("`" + column.replace("`", "``") + "`")
+
+
 def null_violations(df: DataFrame, column: str) -> DataFrame:
     """The rows where ``column`` is null; the check passes when there are none."""
-    return df.where(F.col(column).isNull())
+    return df.where(_named(column).isNull())
 
 
 def unique_violations(df: DataFrame, column: str) -> DataFrame:
     """Each non-null value of ``column`` found in more than one row, with its row count."""
     return (
-        df.where(F.col(column).isNotNull())
-        .groupBy(F.col(column).alias("value"))
+        df.where(_named(column).isNotNull())
+        .groupBy(_named(column).alias("value"))
         .agg(F.count(F.lit(1)).alias("occurrences"))
         .where(F.col("occurrences") > 1)
     )
@@ -92,7 +97,7 @@ def run_checks(
             failures = unique_violations(df, column).agg(F.count(F.lit(1)).alias("failures"))
             parts.append(_result(table, column, check, failures))
     for table, columns in not_null_by_table.items():
-        counts = tables[table].agg(*[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(columns)])
+        counts = tables[table].agg(*[F.count_if(_named(c).isNull()).alias(f"n{i}") for i, c in enumerate(columns)])
         rows = F.inline(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("failures")) for i, c in enumerate(columns)
         ]))

@@ -39,19 +39,18 @@ def bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column of the six gold tables with type, position and row count."""
-    return profile.catalog_inventory(tables.gold_from_silver(spark, data_dir))
+    return profile.catalog_inventory(tables.gold_from_silver(spark, data_dir, "gold-inventory"))
 
 
 def gold_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column profiles of the six gold tables with real statistics."""
-    return profile.profile_tables(tables.gold_from_silver(spark, data_dir)).select(
+    return profile.profile_tables(tables.gold_from_silver(spark, data_dir, "gold-profile")).select(
         "table_name", "column_name", "null_pct", "min_value", "max_value", "mean_value"
     )
 
 
 def _silver_and_gold(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    silver = tables.silver(spark, data_dir)
-    return {"silver": silver, **marts.build_gold(silver)}
+    return {"silver": tables.silver(spark, data_dir), **tables.gold_from_silver(spark, data_dir, "gold-dictionary")}
 
 
 def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,9 +60,13 @@ def cancelled_ride_unique_violations(spark: SparkSession, data_dir: str) -> Data
     return quality.unique_violations(cancelled_rides(spark, data_dir), "ride_id")
 
 
-def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild and store the six gold tables, then report each stored table's row count."""
-    stored = tables.refresh_gold(spark, tables.silver(spark, data_dir), run_folder(spark, "gold"))
+def gold_refresh(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Rebuild and store the six gold tables, then report each stored table's row count.
+
+    With ``database`` later sessions find them by name in that catalog
+    database; without it the names are views of this session.
+    """
+    stored = tables.refresh_gold(spark, tables.silver(spark, data_dir), run_folder(spark, "gold"), database)
     return tables.row_counts({name: stored[name] for name in GOLD_TABLES})
 
 
@@ -77,7 +81,7 @@ def gold_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the six gold tables, then evaluate the fifteen declared constraints on the stored copies."""
-    stored = tables.refresh_gold(spark, tables.silver(spark, data_dir), run_folder(spark, "gold-test"))
+    stored = tables.gold_from_silver(spark, data_dir, "gold-test")
     return quality.run_checks(spark, stored, quality.GOLD_CHECKS)
 
 
@@ -87,8 +91,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Gold is stored first and the checks read the stored tables: several
     checks on one fact then scan the fact, not silver once per check.
     """
-    silver = tables.silver(spark, data_dir)
-    checked = {"silver": silver, **tables.refresh_gold(spark, silver, run_folder(spark, "gold-checks"))}
+    checked = {"silver": tables.silver(spark, data_dir), **tables.gold_from_silver(spark, data_dir, "gold-checks")}
     specs, unknown = quality.declared_checks(tables.check_specs(spark, data_dir), checked)
     return quality.run_checks(spark, checked, specs).unionByName(unknown)
 
@@ -99,7 +102,7 @@ def partitioned_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     The date parts are recovered from the directory names, typed bigint.
     """
     path = f"{run_folder(spark, 'silver-partitioned')}/silver"
-    write_partitioned(tables.silver(spark, data_dir), path, spread_key=("ride_id", "timestamp"))
+    write_partitioned(tables.silver(spark, data_dir), path)
     schema = T.StructType(
         [f for f in SILVER.fields if f.name not in ("year", "month", "day")]
         + [T.StructField(c, T.LongType()) for c in ("year", "month", "day")]

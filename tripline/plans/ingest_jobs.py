@@ -145,7 +145,7 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = spark.read.schema(BRONZE).parquet(bronze_path).select(*_BRONZE_COLUMNS)
     write_partitioned(ingest.clean_events(bronze), silver_path, spread_key=("ride_id", "timestamp"))
     silver = spark.read.schema(SILVER).parquet(silver_path).select(*_SILVER_COLUMNS)
-    gold = tables.refresh_gold(spark, silver, f"{root}/gold")
+    gold = tables.store_gold(silver, f"{root}/gold")
     return tables.row_counts({"bronze": bronze, "silver": silver, **{n: gold[n] for n in GOLD_TABLES}})
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tripline.operators import marts
 from tripline.schemas import BRONZE, ENVELOPE, SILVER
+from tripline.session import run_folder
 from tripline.sources.sinks import materialize
 from tripline.sources.tables import load
 
@@ -35,9 +36,9 @@ def check_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, CHECK_SPECS)
 
 
-def gold_from_silver(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The six gold tables of the stored silver table, as lazy DataFrames."""
-    return marts.build_gold(silver(spark, data_dir))
+def gold_from_silver(spark: SparkSession, data_dir: str, label: str) -> dict[str, DataFrame]:
+    """The six gold tables of the stored silver table, stored for one job and read back."""
+    return store_gold(silver(spark, data_dir), run_folder(spark, label))
 
 
 def register(spark: SparkSession, name: str, path: str, database: str | None = None) -> None:
@@ -58,12 +59,7 @@ def register(spark: SparkSession, name: str, path: str, database: str | None = N
         spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
 
 
-def refresh_gold(
-    spark: SparkSession,
-    silver_df: DataFrame,
-    gold_root: str,
-    database: str | None = None,
-) -> dict[str, DataFrame]:
+def store_gold(silver_df: DataFrame, gold_root: str) -> dict[str, DataFrame]:
     """Rebuild the six gold tables in full under ``gold_root`` and return them as stored.
 
     The completed fact is written first and both driver tables are computed
@@ -72,6 +68,7 @@ def refresh_gold(
     and share the cluster.  Each table is replaced by an overwrite, so
     repeating the refresh over the same silver leaves identical tables.
     """
+    spark = silver_df.sparkSession
     paths = {name: f"{gold_root}/{name}" for name in marts.build_gold(silver_df)}
     materialize(marts.completed_rides(silver_df), paths["completed_rides"])
     stored_completed = spark.read.parquet(paths["completed_rides"])
@@ -80,9 +77,23 @@ def refresh_gold(
     with ThreadPoolExecutor(max_workers=len(rest)) as pool:
         for done in [pool.submit(materialize, df, path) for df, path in rest]:
             done.result()
-    stored = {name: spark.read.parquet(path) for name, path in paths.items()}
-    for name, path in paths.items():
-        register(spark, name, path, database)
+    return {name: spark.read.parquet(path) for name, path in paths.items()}
+
+
+def refresh_gold(
+    spark: SparkSession,
+    silver_df: DataFrame,
+    gold_root: str,
+    database: str | None = None,
+) -> dict[str, DataFrame]:
+    """Store the six gold tables (see ``store_gold``) and make them readable by name.
+
+    With ``database`` the names last in that catalog database; without it
+    they are views of this session.
+    """
+    stored = store_gold(silver_df, gold_root)
+    for name in stored:
+        register(spark, name, f"{gold_root}/{name}", database)
     return stored
 
 

@@ -34,8 +34,9 @@ def local_session(app_name: str = "tripline", cores: int | str = "*", shuffle_pa
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for job output, read from ``spark.checkpoint.dir``.
 
-    When the setting is absent (a bare local session, as in tests) a fresh
-    local folder is created and registered as the checkpoint folder.
+    When the setting is absent, a local session (as in tests) gets a fresh
+    local folder, registered as the checkpoint folder.  On a cluster that is an
+    error, as its machines don't share local folders.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -44,6 +45,8 @@ def shared_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        if not spark.conf.get("spark.master", "local").startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="tripline-")
         spark.conf.set("spark.checkpoint.dir", root)
         try:

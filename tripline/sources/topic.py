@@ -7,6 +7,7 @@ offset, timestamp, timestampType), so everything downstream is the same.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripline.schemas import ENVELOPE
 from tripline.sources.tables import read_table_stream
@@ -29,6 +30,7 @@ def read_topic(
     are skipped unless ``fail_on_data_loss``.  Without it, ``location`` is a
     folder (or one file) of Parquet messages in the envelope schema, every
     existing file being read first, the way a replay starts at ``earliest``.
+    Files that vanish before they are read are skipped likewise.
     """
     if servers:
         reader = (
@@ -41,10 +43,22 @@ def read_topic(
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
         return reader.load().select(*_ENVELOPE_COLUMNS)
-    df = read_table_stream(spark, location, ENVELOPE, max_files_per_trigger=max_per_trigger)
+    df = read_table_stream(spark, location, ENVELOPE, max_files_per_trigger=max_per_trigger,
+                           options={"ignoreMissingFiles": str(not fail_on_data_loss).lower()})
     return df.select(*_ENVELOPE_COLUMNS)
 
 
+def lost_offsets(landed: DataFrame, available: DataFrame) -> DataFrame:
+    """Topic partitions whose oldest available message is not the next one after the newest landed, or older.
+
+    What lay between was deleted before it was read.  Columns: topic,
+    partition, landed (offset), oldest (offset).
+    """
+    newest = landed.groupBy("topic", "partition").agg(F.max("offset").alias("landed"))
+    oldest = available.groupBy("topic", "partition").agg(F.min("offset").alias("oldest"))
+    return newest.join(oldest, ["topic", "partition"]).where(F.col("oldest") > F.col("landed") + 1)
+
+
 def read_topic_batch(
     spark: SparkSession,
     location: str,

@@ -11,16 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.operators.ingest import clean_events
 from tripline.plans.tables import BRONZE_TABLE, MESSAGES, SILVER_TABLE
 from tripline.schemas import BRONZE, ENVELOPE, SILVER
 from tripline.session import run_folder
-from tripline.sources.sinks import append_stream, DATE_PARTS
+from tripline.sources.sinks import append_stream
 from tripline.sources.tables import read_table, read_table_stream
 from tripline.sources.topic import read_topic
-from tripline.streaming.pipeline import (
-    DRAIN, default_state_partitions, query_settings, run_until_done, start_bronze, start_replay, start_silver,
-)
+from tripline.streaming import live_tables
+from tripline.streaming.pipeline import DRAIN, run_until_done, start_bronze, start_replay, start_silver
 
 
 def _table_file(data_dir: str, name: str) -> str:
@@ -75,7 +73,7 @@ def silver_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch-read the table the silver stream writes; only committed batches are visible."""
     root = run_folder(spark, "silver-snapshot")
     run_until_done(start_silver(spark, _table_file(data_dir, BRONZE_TABLE), f"{root}/silver", f"{root}/_checkpoints/silver", DRAIN))
-    return read_table(spark, f"{root}/silver").select(*[F.col(f.name).cast(f.dataType) for f in SILVER.fields])
+    return stored(spark, f"{root}/silver", SILVER)
 
 
 def rebuild_silver(spark: SparkSession, bronze_path: str, root: str) -> DataFrame:
@@ -100,19 +98,20 @@ def replay_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, f"{root}/messages").select("key", "value")
 
 
-def silver_with_watermark(spark: SparkSession, data_dir: str, delay: str = "6 hours") -> DataFrame:
-    """Opt-in silver stream whose dedup state is bounded by an event-time watermark.
+def ride_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live table of each ride's latest state, kept from the stream of silver events."""
+    root = run_folder(spark, "ride-state")
+    events = read_table_stream(spark, _table_file(data_dir, SILVER_TABLE), SILVER)
+    run_until_done(live_tables.start_live_table(live_tables.ride_states(events), f"{root}/rides", f"{root}/_checkpoint", DRAIN))
+    return live_tables.read_live_table(spark, f"{root}/rides", ["ride_id"])
 
-    Events arriving more than ``delay`` behind the latest event time seen
-    are dropped; the rest are deduplicated as in the default stream.
-    """
-    root = run_folder(spark, "silver-watermark")
-    bronze = read_table_stream(spark, _table_file(data_dir, BRONZE_TABLE), BRONZE, max_files_per_trigger=1)
-    with query_settings(spark, {"spark.sql.shuffle.partitions": str(default_state_partitions(spark))}):
-        query = append_stream(clean_events(bronze, watermark=delay), f"{root}/silver", f"{root}/_checkpoint",
-                              DATE_PARTS, "parquet", DRAIN)
-    run_until_done(query)
-    return stored(spark, f"{root}/silver", SILVER)
+
+def live_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demand, outcomes and active drivers per quarter hour, kept from the stream of silver events."""
+    root = run_folder(spark, "live-demand")
+    events = read_table_stream(spark, _table_file(data_dir, SILVER_TABLE), SILVER)
+    run_until_done(live_tables.start_live_table(live_tables.driver_windows(events), f"{root}/windows", f"{root}/_checkpoint", DRAIN))
+    return live_tables.demand_windows(live_tables.read_live_table(spark, f"{root}/windows", ["window_start", "driver_id"]))
 
 
 # DuckDB statements of the streamed results over the input views.

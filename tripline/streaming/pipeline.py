@@ -24,8 +24,8 @@ from tripline.operators.encode import encode_events
 from tripline.operators.ingest import clean_events, land_raw
 from tripline.schemas import BRONZE, SILVER
 from tripline.sources.sinks import DATE_PARTS, append_stream
-from tripline.sources.tables import read_table_stream
-from tripline.sources.topic import read_topic
+from tripline.sources.tables import path_exists, read_table, read_table_stream
+from tripline.sources.topic import lost_offsets, read_topic, read_topic_batch
 
 DRAIN = {"availableNow": True}
 
@@ -69,7 +69,13 @@ def start_bronze(
 
     Stateless: each micro-batch decodes and appends; the checkpoint's offsets
     make a restart resume exactly where the last committed batch ended.
+    Messages deleted before they were read are skipped, unless
+    ``fail_on_data_loss``: then the start fails and nothing is landed.
     """
+    if fail_on_data_loss and not servers and path_exists(spark, bronze_path):
+        lost = lost_offsets(read_table(spark, bronze_path, fmt, BRONZE), read_topic_batch(spark, topic_location)).head()
+        if lost:
+            raise RuntimeError(f"partition {lost.partition} of {lost.topic} lost messages after offset {lost.landed}: the oldest is {lost.oldest}")
     source = read_topic(spark, topic_location, topic=topic, servers=servers, fail_on_data_loss=fail_on_data_loss)
     return append_stream(land_raw(source), bronze_path, checkpoint, DATE_PARTS, fmt, trigger, None)
 
@@ -156,9 +162,10 @@ def run_silver(
     checkpoint: str,
     trigger: dict | None = None,
     watermark: str | None = None,
+    **silver_options,
 ) -> StreamingQuery:
     """Start the silver stream; with a draining trigger, wait until it has cleaned everything."""
-    query = start_silver(spark, bronze_path, silver_path, checkpoint, trigger, watermark)
+    query = start_silver(spark, bronze_path, silver_path, checkpoint, trigger, watermark, **silver_options)
     if trigger and (trigger.get("availableNow") or trigger.get("once")):
         run_until_done(query)
     return query
