@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Callable
 from functools import cache
 
@@ -11,8 +10,6 @@ import numpy as np
 
 #: Words whose ids a Python worker keeps; beyond that it starts anew.
 KEPT_WORDS = 700_000
-#: A full stop or comma after a letter is a token of its own at the end of a word.
-_FINAL_MARK = re.compile(rb"([a-z])([.,])(?= |$)")
 
 
 @cache
@@ -28,19 +25,25 @@ def encoder(vocabulary: str | None = None) -> Callable[[str | None], bytes]:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    known: dict[bytes, bytes] = {}
+
+    class Known(dict):
+        """Ids by lower-case word; those of a word that is new are found when it is looked up."""
+
+        def __missing__(self, word: bytes) -> bytes:
+            if word[-1:] in (b".", b",") and word[-2:-1].isalpha():  # the mark after a letter is a token of its own
+                return self[word[:-1]] + self[word[-1:]]
+            found = tokenizer.encode_batch_fast([word.decode()], add_special_tokens=False)[0]
+            ids = self[word] = np.array(found.ids, "<u4").tobytes()
+            return ids
+
+    known = Known()
 
     def encode(text: str | None) -> bytes:
         data = (text or "").encode("utf-8", "replace").replace(b"\n", b" ")
         if b"<|" not in data:  # case matters only in the names of special tokens
             data = data.lower()
-        parts = _FINAL_MARK.sub(rb"\1 \2", data).split(b" ")
-        new = [p for p in dict.fromkeys(parts) if p not in known]
-        if len(known) + len(new) > KEPT_WORDS:
+        if len(known) > KEPT_WORDS:
             known.clear()
-            new = list(dict.fromkeys(parts))
-        for part, found in zip(new, tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)):
-            known[part] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(known.__getitem__, parts))
+        return b"".join(map(known.__getitem__, data.split(b" ")))
 
     return encode
