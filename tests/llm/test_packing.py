@@ -2,6 +2,7 @@ import os
 import random
 import zlib
 from collections import Counter
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -14,9 +15,13 @@ from tripline.llm.tokens import encoder
 ROWS = [(1, "One two, three."), (2, None), (3, ""), (4, "many words " * 900), (4, "many words " * 900), (None, "A b c d"), (7, "It's\tß é <|endoftext|>")]
 
 
+@cache
+def tokenizer():
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
 def direct_ids(text, end):
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return [*tokenizer.encode(text or "", add_special_tokens=False).ids, end]
+    return [*tokenizer().encode(text or "", add_special_tokens=False).ids, end]
 
 
 def test_ids_equal_those_of_the_whole_text():
