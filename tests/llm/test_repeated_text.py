@@ -1,9 +1,10 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from tripline.llm.repeated_text import drop_repeated_text
+from tripline.llm.repeated_text import drop_repeated_text, repeated_starts, suffix_ranks
 
 
 def slow(texts, length):
@@ -36,3 +37,17 @@ def test_repeated_rows_and_null_ids(spark):
     got = drop_repeated_text(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id or 0, r.n_removed) for r in got) == [(0, 0), (1, 541), (1, 541)]
     assert drop_repeated_text(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_suffixes_are_ranked_as_by_sorting_them():
+    rng = random.Random(3)
+    for size in [*range(12), 50, 51, 52, 400]:
+        for symbols in (1, 2, 5, 256):
+            data = bytes(rng.randrange(symbols) for _ in range(size))
+            order = sorted(range(size), key=lambda k: data[k:])
+            assert np.argsort(suffix_ranks(np.frombuffer(data, np.uint8))).tolist() == order
+
+
+def test_strings_across_two_texts_do_not_count():
+    texts = [b"abcdefgh", b"ijklmnop", b"efghijkl", b"xabcdefghi", b"short"]
+    assert [again.tolist() for again in repeated_starts(texts, 8)] == [[True], [False], [False], [False, True, False], []]

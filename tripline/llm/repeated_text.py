@@ -1,14 +1,13 @@
 """Removal of long byte strings that occur more than once in a corpus.
 
-A difference cover samples positions so that two equal strings always have a
-sampled position at the same place.  Here the sample is chosen by content: in
-each run of SPREAD positions the one with the least hash is taken, so equal
-strings are sampled alike wherever they stand, and one position in about 130
-is enough.  The sampled suffixes are named by the bytes that follow, each
-other suffix is told by its distance to the next sampled one, and suffixes
-with equal names are sorted and compared with their neighbours.  Most names
-are unique or lead to texts that are equal throughout; only where a repeated
-part begins or ends do single positions have to be compared.
+Texts are first cut at positions chosen by content: in each run of SPREAD
+positions the one with the least hash.  Equal strings are cut alike wherever
+they stand, so parts whose bytes around a cut occur once are done with, and
+parts that are equal throughout count as one.  The rest, where repeated
+text begins or ends, is grouped by the bytes in common.  Each group gets a
+suffix array by a difference cover: sampled suffixes are sorted by triples,
+their names are sorted in the same way, the other suffixes are merged in, and
+neighbours are compared byte for byte.
 """
 
 from __future__ import annotations
@@ -27,7 +26,7 @@ from tripline.llm.storage import stored
 #: Positions of which one is sampled at least; well below the length of the strings.
 SPREAD = 256
 #: Texts with a common part that a task compares at once; larger groups are split by longer common parts.
-GROUP_ROWS = 10_000
+GROUP_ROWS = 3_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -35,13 +34,20 @@ def _hash(data: bytes) -> int:
     return xxhash.xxh64_intdigest(data) - (1 << 63)
 
 
+def eight_bytes(data: bytes) -> np.ndarray:
+    """The eight bytes from each position on as one number, with zeros after the end."""
+    size = -(-len(data) // 8) * 8
+    padded = data.ljust(size + 8, b"\0")
+    words = np.empty(size, np.uint64)
+    for k in range(8):
+        words[k::8] = np.frombuffer(padded, "<u8", size // 8, k)
+    return words
+
+
 def next_samples(data: bytes, starts: int) -> np.ndarray:
     """For each of the first `starts` positions, the sampled position among the SPREAD positions from there on."""
     size = -(-(starts + SPREAD) // SPREAD) * SPREAD
-    padded = data[:size + 8].ljust(size + 8, b"\0")
-    grams = np.empty(size, np.uint64)
-    for k in range(8):
-        grams[k::8] = np.frombuffer(padded, "<u8", size // 8, k)
+    grams = eight_bytes(data[:size + 8].ljust(size + 8, b"\0"))[:size]
     grams *= _MIX
     grams ^= grams >> np.uint64(29)
     grams *= _MIX
@@ -68,30 +74,64 @@ def blocks(data: bytes, length: int) -> Iterator[tuple[int, int, int, int, int]]
         yield first, end - 1, at, _hash(data[at:at + length - SPREAD + 1]), _hash(data[first:end - 1 + length])
 
 
-def window_hashes(data: bytes, length: int) -> np.ndarray:
-    """A hash of each string of `length` bytes."""
-    values = np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1)
-    powers = np.cumprod(np.full(len(data), _MIX))
-    back = np.cumprod(np.full(len(data), np.uint64(pow(int(_MIX), -1, 1 << 64))))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * values * values * powers)])
-    return (sums[length:] - sums[:-length]) * back[:len(data) - length + 1]
+def suffix_ranks(symbols: np.ndarray) -> np.ndarray:
+    """The place of each suffix of a sequence of numbers from 0 up among all its suffixes in order, counted from 1.
+
+    Suffixes at two of every three positions are sorted by their first three
+    symbols; where some of these are equal, the sequence of their names is
+    sorted in the same way.  The others then follow from one symbol and the
+    place of the suffix after it.
+    """
+    size = len(symbols)
+    text = np.concatenate([symbols.astype(np.int64) + 1, np.zeros(3, np.int64)])
+    rest, one, two = (np.arange(k, size, 3) for k in range(3))
+    sampled, width = np.concatenate([one, two]), int(text.max()) + 1
+    pairs, thirds = text[sampled] * width + text[sampled + 1], text[sampled + 2]
+    order = np.argsort(pairs * width + thirds) if width < 1 << 21 else np.lexsort((thirds, pairs))
+    names = np.zeros(len(order), np.int64)
+    names[order[1:]] = np.cumsum((np.diff(pairs[order]) != 0) | (np.diff(thirds[order]) != 0))
+    if len(order) and names.max() < len(order) - 1:
+        names = np.delete(suffix_ranks(np.concatenate([names[:len(one)] + 1, [0], names[len(one):] + 1])), len(one))
+    places = np.zeros(size + 1, np.int64)
+    places[sampled] = names + 1
+
+    def keys(at: np.ndarray, following: np.ndarray) -> np.ndarray:
+        return text[at] * (size + 3) + following[at + 1]
+
+    both = np.concatenate([rest, one])
+    merged = np.zeros(size + 1, np.int64)
+    merged[both[np.argsort(keys(both, places))]] = np.arange(1, len(both) + 1)
+    ranks = merged[:size].copy()
+    ranks[rest] += np.searchsorted(np.sort(keys(two, merged)), keys(rest, merged))
+    ranks[one] += np.searchsorted(np.sort(places[two]), places[one])
+    free = np.ones(size + 1, bool)
+    free[0] = free[ranks[both]] = False
+    ranks[two[np.argsort(places[two])]] = np.flatnonzero(free)
+    return ranks
+
+
+def repeated_starts(texts: list[bytes], length: int) -> list[np.ndarray]:
+    """For each text, whether the string of `length` bytes from each position also starts elsewhere in these texts."""
+    data = b"".join(texts)
+    ends = np.cumsum([len(text) for text in texts])
+    starts = np.concatenate([np.arange(end - len(text), end - length + 1) for text, end in zip(texts, ends)])
+    order = starts[np.argsort(suffix_ranks(np.frombuffer(data, np.uint8))[starts])]
+    words = eight_bytes(data)
+    left, right = order[:-1], order[1:]
+    for at in (*range(0, length - 8, 8), length - 8):
+        equal = words[left + at] == words[right + at]
+        left, right = left[equal], right[equal]
+    again = np.zeros(len(data), bool)
+    again[left] = again[right] = True
+    return [again[end - len(text):max(end - length + 1, end - len(text))] for text, end in zip(texts, ends)]
 
 
 def _repeated(group: pd.DataFrame, length: int) -> pd.DataFrame:
-    """Runs of positions in each text whose strings another text of the same name has at the same distance to the sample."""
-    hashed = [window_hashes(data, length) for data in group["data"]]
-    distance = np.concatenate([at - first - np.arange(len(h)) for h, at, first in zip(hashed, group["sample"], group["first"])])
-    names = np.repeat(group["name"].to_numpy(np.int64), [len(h) for h in hashed]).view(np.uint64)
-    names = (np.concatenate(hashed) * _MIX ^ names) * _MIX + distance.astype(np.uint64)
-    order = np.argsort(names, kind="stable")
-    equal = names[order][1:] == names[order][:-1]
-    again = np.zeros(len(names), bool)
-    again[order[1:][equal]] = again[order[:-1][equal]] = True
-    rows, at = [], 0
-    for key, first, found in zip(group["text_key"], group["first"], hashed):
-        edges = np.flatnonzero(np.diff(np.concatenate([[0], again[at:at + len(found)].view(np.int8), [0]])))
+    """Runs of positions in each text whose strings also start elsewhere in the group."""
+    rows = []
+    for key, first, again in zip(group["text_key"], group["first"], repeated_starts(group["data"].tolist(), length)):
+        edges = np.flatnonzero(np.diff(np.concatenate([[0], again.view(np.int8), [0]])))
         rows += [(key, first + a, first + b - 1) for a, b in edges.reshape(-1, 2).tolist()]
-        at += len(found)
     return pd.DataFrame(rows, columns=["text_key", "first", "last"])
 
 
