@@ -27,6 +27,8 @@ from tripline.llm.storage import stored
 SPREAD = 256
 #: Texts with a common part that a task compares at once; larger groups are split by longer common parts.
 GROUP_ROWS = 3_000
+#: Texts from which on a suffix array takes no further name; small arrays stay in the processor's cache.
+SORTED_ROWS = 100
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -127,11 +129,13 @@ def repeated_starts(texts: list[bytes], length: int) -> list[np.ndarray]:
 
 
 def _repeated(group: pd.DataFrame, length: int) -> pd.DataFrame:
-    """Runs of positions in each text whose strings also start elsewhere in the group."""
-    rows = []
-    for key, first, again in zip(group["text_key"], group["first"], repeated_starts(group["data"].tolist(), length)):
-        edges = np.flatnonzero(np.diff(np.concatenate([[0], again.view(np.int8), [0]])))
-        rows += [(key, first + a, first + b - 1) for a, b in edges.reshape(-1, 2).tolist()]
+    """Runs of positions in each text whose strings another text of the same name has too."""
+    group, rows = group.sort_values("name"), []
+    names = group["name"].to_numpy()
+    for _, part in group.groupby(np.searchsorted(names, names) // SORTED_ROWS):  # whole names
+        for key, first, again in zip(part["text_key"], part["first"], repeated_starts(part["data"].tolist(), length)):
+            edges = np.flatnonzero(np.diff(np.concatenate([[0], again.view(np.int8), [0]])))
+            rows += [(key, first + a, first + b - 1) for a, b in edges.reshape(-1, 2).tolist()]
     return pd.DataFrame(rows, columns=["text_key", "first", "last"])
 
 
