@@ -40,6 +40,13 @@ def test_benchmark_leaks(spark):
     assert {k for k, i in found if i == 1} == {0, 1, None} and found[4, 4] == (1.0, 0)
 
 
+def test_benchmark_item_without_its_last_word(spark):
+    item = [f"w{k}" for k in range(15)]
+    docs = spark.createDataFrame([(1, " ".join(item[:-1])), (2, " ".join(item[:12]))], "doc_id long, text string")
+    got = benchmark_leaks(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.similarity, r.first_word) for r in got] == [(1, 1, 10 / 11, 0)]
+
+
 def test_language_model_counts_and_normalisation(spark):
     texts = ["The cat sat", "the dog sat down", "", None, "the cat ran"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

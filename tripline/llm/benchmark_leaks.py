@@ -1,12 +1,10 @@
-"""Benchmark items that documents repeat, found by SimHash over windows of an item's size.
-
-Each benchmark item has a fingerprint of its word shingles.  In a document,
-the windows with as many words as an item has are fingerprinted alike, and a
-multi-index over blocks of the fingerprints gives every item of that size
-within the bit distance.  The similarity of the word shingles, with repeats
-weighted, then decides.  A window without any shingle of the benchmark has
-similarity 0 with all of it, so only the text around common shingles is cut
-into windows.
+"""Benchmark items that documents repeat, found by the word shingles they have in common.
+
+Each shingle of the benchmark leads to the items that have it.  In a
+document, only windows around such shingles can be like an item, so a window
+with as many shingles as the item has moves along them.  The similarity of
+the word shingles, with repeats weighted, decides.  It is exact: no window is
+left out by an estimate.
 """
 
 from __future__ import annotations
@@ -20,54 +18,41 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripline.llm.text import bit_rows, from_bits, hashes, shingles, words
+from tripline.llm.text import shingles, words
 
 #: Benchmark items that a task holds at once; more items take further passes over the documents.
 ITEMS_PER_PASS = 20_000
-BLOCKS = 8
-
-
-def similarity(a: Counter, b: Counter) -> float:
-    """Weighted Jaccard similarity: common counts over largest counts."""
-    common = (a & b).total()
-    return common / (a.total() + b.total() - common)
-
-
-class Items:
-    """Benchmark items of one size: fingerprints, and which of them are near each value of each block."""
 
-    def __init__(self, items: list[tuple[int, list[bytes]]], max_bits: int):
-        self.ids = [key for key, _ in items]
-        self.counts = [Counter(parts) for _, parts in items]
-        self.bits = max_bits
-        self.prints = window_prints(np.concatenate([hashes(parts) for _, parts in items]), len(items[0][1]))[::len(items[0][1])]
-        blocks = self.prints.astype(">u8").view(np.uint8).reshape(-1, BLOCKS)
-        values = np.arange(256, dtype=np.uint8)
-        # of max_bits differing bits, some block has at most its share
-        self.near = np.bitwise_count(values[None, :, None] ^ blocks.T[:, None, :]) <= max_bits // BLOCKS
 
-    def candidates(self, prints: np.ndarray) -> np.ndarray:
-        """Rows (window, item) of all pairs within the bit distance."""
-        blocks = prints.astype(">u8").view(np.uint8).reshape(-1, BLOCKS)
-        found = np.argwhere(reduce(np.logical_or, (self.near[k][blocks[:, k]] for k in range(BLOCKS))))
-        return found[np.bitwise_count(prints[found[:, 0]] ^ self.prints[found[:, 1]]) <= self.bits]
+def best_window(item: Counter, found: list[tuple[int, bytes]], width: int) -> tuple[int, int]:
+    """(common, first): the most shingles that a window of `width` has in common with the item, and the first such window.
 
-
-def window_prints(values: np.ndarray, size: int) -> np.ndarray:
-    """SimHash of each run of `size` hashes."""
-    ones = np.zeros((len(values) + 1, 64), np.int32)
-    np.cumsum(bit_rows(values), axis=0, out=ones[1:])
-    return from_bits(2 * (ones[size:] - ones[:-size]) > size)
-
-
-def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, min_similarity: float = 0.8, max_bits: int = 20,
+    found: place and text of each shingle of the document that the item has
+    too, in order.  The common count grows only where one of them enters.
+    """
+    inside: Counter = Counter()
+    common, left, best = 0, 0, (0, 0)
+    for place, part in found:
+        first = max(0, place - width + 1)
+        while found[left][0] < first:
+            gone = found[left][1]
+            common -= inside[gone] <= item[gone]
+            inside[gone] -= 1
+            left += 1
+        inside[part] += 1
+        common += inside[part] <= item[part]
+        if common > best[0]:
+            best = common, first
+    return best
+
+
+def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, min_similarity: float = 0.8,
                     id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """(id_col, item_col, similarity, first_word) for each document and each benchmark item it repeats.
 
-    The best window counts, the first one on ties.  max_bits: the largest bit
-    distance; texts of the default similarity differ in about 10 of 64 bits
-    and hardly ever in more than 20.  Items shorter than a shingle are one
-    shingle of their own length.  Null and empty texts match nothing;
+    The best window counts, the first one on ties.  A document with fewer
+    shingles than the item is one window.  Items shorter than a shingle are
+    one shingle of their own length.  Null and empty texts match nothing;
     repeated rows are compared each.  The benchmark goes to the tasks in
     blocks of ITEMS_PER_PASS items, each with its own pass over the documents.
     """
@@ -79,44 +64,48 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int =
     found = []
     for k in range(passes):
         part = texts.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == k)
-        found.append(_leaks(docs, [(r["item"], words(r["text"])) for r in part.collect()], shingle_words, min_similarity, max_bits, id_col, text_col))
+        found.append(_leaks(docs, [(r["item"], words(r["text"])) for r in part.collect()], shingle_words, min_similarity, id_col, text_col))
     return reduce(DataFrame.union, found).toDF(id_col, item_col, "similarity", "first_word")
 
 
-def _leaks(docs: DataFrame, items: list[tuple[int, list[bytes]]], length: int, least: float, max_bits: int, id_col: str, text_col: str) -> DataFrame:
-    by_size: dict[tuple[int, int], list] = {}
+def _leaks(docs: DataFrame, items: list[tuple[int, list[bytes]]], length: int, least: float, id_col: str, text_col: str) -> DataFrame:
+    ids, counts, sizes = [], [], []
+    having: dict[int, dict[bytes, list[int]]] = {}  # by words in a shingle: the items that have each one
     for key, tokens in items:
         if tokens:
-            parts = shingles(tokens, length)
-            by_size.setdefault((min(len(tokens), length), len(parts)), []).append((key, parts))
-    groups = {size: Items(members, max_bits) for size, members in by_size.items()}
-    wanted: dict[int, set[bytes]] = {}
-    for (n, _), members in by_size.items():
-        wanted.setdefault(n, set()).update(p for _, parts in members for p in parts)
-    vocabulary = {w for parts in wanted.values() for p in parts for w in p.split(b" ")}
-
-    def hits(tokens: list[bytes], n: int) -> list[int]:
-        """First words of the shingles that the benchmark has too."""
+            parts = Counter(shingles(tokens, length))
+            for part in parts:
+                having.setdefault(min(len(tokens), length), {}).setdefault(part, []).append(len(ids))
+            ids.append(key)
+            counts.append(parts)
+            sizes.append(parts.total())
+    vocabulary = {w for wanted in having.values() for p in wanted for w in p.split(b" ")}
+
+    def hits(tokens: list[bytes], n: int) -> Iterator[tuple[int, bytes]]:
+        """First word and text of the shingles that the benchmark has too."""
         known = np.fromiter(map(vocabulary.__contains__, tokens), np.int8, len(tokens))
         runs = np.convolve(known, np.ones(n, np.int8), "valid") if len(known) >= n else known[:0]
-        return [at for at in np.flatnonzero(runs == n).tolist() if b" ".join(tokens[at:at + n]) in wanted[n]]
+        for at in np.flatnonzero(runs == n).tolist():
+            if (part := b" ".join(tokens[at:at + n])) in having[n]:
+                yield at, part
 
     def leaks(tokens: list[bytes]) -> Iterator[tuple[int, float, int]]:
         best: dict[int, tuple[float, int]] = {}
-        for n in wanted:
-            sizes = [size for m, size in groups if m == n]
-            reach, at = max(sizes), hits(tokens, n)
-            cuts = np.flatnonzero(np.diff(at) >= reach) + 1 if at else []
-            for near in np.split(np.array(at, int), cuts) if at else []:
-                start = max(0, int(near[0]) - reach + 1)
-                parts = shingles(tokens[start:int(near[-1]) + reach + n - 1], n)
-                values = hashes(parts)
-                for size in sizes:
-                    group = groups[n, size]
-                    for window, k in group.candidates(window_prints(values, size)) if len(parts) >= size else []:
-                        alike = similarity(group.counts[k], Counter(parts[window:window + size]))
-                        if alike >= least and alike > best.get(group.ids[k], (0,))[0]:
-                            best[group.ids[k]] = alike, start + int(window)
+        for n, wanted in having.items():
+            found: dict[int, list[tuple[int, bytes]]] = {}
+            for hit in hits(tokens, n):
+                for k in wanted[hit[1]]:
+                    found.setdefault(k, []).append(hit)
+            for k, places in found.items():
+                width = min(sizes[k], len(tokens) - n + 1)
+                both = sizes[k] + width
+                most = min(len(places), width)
+                if most / (both - most) < least:
+                    continue
+                common, first = best_window(counts[k], places, width)
+                alike = common / (both - common)
+                if alike >= least and alike > best.get(ids[k], (0,))[0]:
+                    best[ids[k]] = alike, first
         for key, (alike, first) in best.items():
             yield key, alike, first
 
