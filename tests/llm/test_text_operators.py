@@ -47,6 +47,13 @@ def test_benchmark_item_without_its_last_word(spark):
     assert [(r.doc_id, r.item_id, r.similarity, r.first_word) for r in got] == [(1, 1, 10 / 11, 0)]
 
 
+def test_benchmark_item_with_a_distant_fingerprint(spark):
+    item = [f"{w}22539" for w in "abcdefghijklm"]  # SimHash tells these two texts apart by 21 of 64 bits
+    docs = spark.createDataFrame([(1, " ".join([*item[:-1], "other"]))], "doc_id long, text string")
+    got = benchmark_leaks(docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id, r.similarity) for r in got] == [(1, 1, 0.8)]
+
+
 def test_language_model_counts_and_normalisation(spark):
     texts = ["The cat sat", "the dog sat down", "", None, "the cat ran"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
