@@ -25,6 +25,16 @@ def test_site_lines(spark):
     assert drop_site_lines(docs.limit(0)).count() == 0
 
 
+def test_lines_of_near_copies_stay(spark):
+    page = [f"w{k}" for k in range(800)]
+    copies = [[*page[:at], "other", *page[at + 1:]] for at in range(0, 800, 20)]
+    texts = ["\n".join(["Menu", *(" ".join(copy[k:k + 100]) for k in range(0, 800, 100))]) for copy in copies]
+    texts += [f"Menu\nown line {k}\nlast {k}" for k in range(40)]
+    docs = spark.createDataFrame([(k, "a.org", text) for k, text in enumerate(texts)], "doc_id long, source string, text string")
+    got = {r.doc_id: r.text for r in drop_site_lines(docs).collect()}
+    assert got == {k: text.removeprefix("Menu\n") for k, text in enumerate(texts)}
+
+
 def test_benchmark_leaks(spark):
     item = [f"w{k}" for k in range(40)]
     near = [*item[:20], "other", *item[21:]]

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripline.llm.components import components
+from tripline.llm.near_duplicates import fingerprint, near_links
 from tripline.llm.storage import stored
 
 
@@ -12,16 +14,19 @@ def site_boilerplate(docs: DataFrame, host_col: str = "source", text_col: str =
                      max_ratio: float = 0.02, min_pages: int = 5) -> DataFrame:
     """(host, lines): per host, hashes of the lines on more than max_ratio of its pages, and on min_pages at least.
 
-    Exact copies of a page count as one page, so that a page isn't taken for
-    boilerplate because it was copied.  Blank lines never count.  A host has
-    at most (lines of a mean page) / max_ratio such lines, however many pages
-    it has.
+    Copies and near copies of a page count as one page, so that its lines
+    aren't taken for boilerplate because it was copied.  Blank lines never
+    count.  A host has at most (lines of a mean page) / max_ratio such lines,
+    however many pages it has.
     """
     pages = docs.where(F.col(host_col).isNotNull()).select(
-        F.col(host_col).alias("host"), F.xxhash64(text_col).alias("page"), F.split(text_col, "\n").alias("lines"))
+        F.col(host_col).alias("host"), fingerprint(text_col, 4).alias("page"), F.split(text_col, "\n").alias("lines"))
     # line 0 stands for the page itself, and gives the host's number of pages
     lines = F.array_append(F.transform(F.filter("lines", lambda x: F.trim(x) != ""), lambda x: F.xxhash64(x)), F.lit(0).cast("long"))
-    counts = (pages.select("host", "page", F.explode(F.coalesce(lines, F.array(F.lit(0).cast("long")))).alias("line"))
+    found = stored(pages.select("host", "page", F.explode(F.coalesce(lines, F.array(F.lit(0).cast("long")))).alias("line")).distinct(), "pages")
+    prints = stored(found.where("line = 0").select(F.col("page").alias("print"), F.col("page").alias("id")).distinct(), "prints")
+    classes = components(near_links(prints))
+    counts = (found.join(classes, found["page"] == classes["node"], "left").select("host", F.coalesce("component", "page").alias("page"), "line")
               .distinct().groupBy("host", "line").agg(F.count("*").alias("pages")))
     counts = stored(counts.where((F.col("pages") >= min_pages) | (F.col("line") == 0)), "lines")
     totals = counts.where("line = 0").select("host", F.col("pages").alias("total"))
