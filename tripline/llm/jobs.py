@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripline.llm import (benchmark_leaks, language_model, near_duplicates, nearest_vectors, packing, quality, repeated_text, site_lines,
-                          token_matrices)
+from tripline.llm import (benchmark_leaks, equal_texts, language_model, near_duplicates, nearest_vectors, packing, phrases, quality,
+                          repeated_text, site_lines, token_matrices)
 from tripline.llm.storage import stored
 from tripline.sources.tables import load
 
@@ -79,3 +79,13 @@ def repeated_text_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 400-byte strings that occur again."""
     cleaned = repeated_text.drop_repeated_text(load(spark, data_dir, "documents"), length=400)
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def equal_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the one that stays of all with the same text."""
+    return equal_texts.equal_texts(load(spark, data_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return phrases.collocations(load(spark, data_dir, "documents"), min_count=100, top=2000)
