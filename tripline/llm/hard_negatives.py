@@ -53,6 +53,14 @@ def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
     return key
 
 
+def _top(scores: np.ndarray, ids: np.ndarray, fits: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and scores of the k largest fitting scores, all of them where the last one ties."""
+    at = np.flatnonzero(fits)
+    if len(at) > k:
+        at = at[scores[at] >= np.partition(scores[at], -k)[-k]]
+    return ids[at], scores[at]
+
+
 def _best(frame: pd.DataFrame, keys: list[str], k: int) -> pd.DataFrame:
     """The k rows of each key with the largest scores, smaller ids first on ties."""
     return frame.sort_values([*keys, "score", "id"], ascending=[*[True] * len(keys), False, True]).groupby(keys, sort=False).head(k)
@@ -91,8 +99,8 @@ def _blocks(frames: Iterator[pd.DataFrame], positives: int) -> Iterator[pd.DataF
         yield pd.DataFrame(rows, columns=[c.split()[0] for c in BLOCK.split(", ")])
 
 
-def _searched(anchors: DataFrame, blocks: DataFrame, same_label: bool, search: Callable, keys: list[str], k: int, schema: str) -> DataFrame:
-    """What `search` finds for each anchor in the blocks that can hold scores between its least and most.
+def _searched(anchors: DataFrame, blocks: DataFrame, same_label: bool, search: Callable, keys: list[str], k: int) -> DataFrame:
+    """(keys, id, score): what `search` finds for each anchor in the blocks that can hold scores between its least and most.
 
     anchors: block, id, label, v, least, most, positives, scores.
     """
@@ -122,13 +130,17 @@ def _searched(anchors: DataFrame, blocks: DataFrame, same_label: bool, search: C
             for _, row in frame.iterrows():
                 ids, labels, points = np.asarray(row["ids"]), np.asarray(row["labels"]), np.stack(row["points"])
                 found = points @ np.frombuffer(row["vectors"], np.float64).reshape(len(ids), -1).T
-                for anchor, label, positives, known, scores in zip(row["anchors"], row["anchor_labels"], row["positives"], row["scores"], found):
-                    yield from search(anchor, positives, known, ids, scores.astype(np.int64), labels == label)
+                hits = [hit for anchor, label, positives, known, scores in zip(row["anchors"], row["anchor_labels"], row["positives"], row["scores"], found)
+                        for hit in search(anchor, positives, known, ids, scores, labels == label)]
+                if hits:
+                    *named, others, scores = zip(*hits)
+                    yield pd.DataFrame({key: np.repeat(values, [len(o) for o in others]) for key, values in zip(keys, named)}
+                                       | {"id": np.concatenate(others), "score": np.concatenate(scores).astype(np.int64)})
 
     needed = groups.withColumn("page", F.explode(F.sequence(F.lit(0), F.lit(pages - 1)))).join(zones, "page").drop("page").mapInPandas(
         choose, "block long, anchors array<long>, anchor_labels array<long>, points array<array<double>>, positives array<array<long>>, scores array<array<long>>")
     return needed.join(blocks.select("block", "ids", "labels", "vectors"), "block").drop("block").mapInPandas(
-        lambda frames: _combined(look(frames), keys, k), schema)
+        lambda frames: _combined(look(frames), keys, k), ", ".join(f"{c} long" for c in (*keys, "id", "score")))
 
 
 def hard_negatives(vectors: DataFrame, asks: Column, positives: int = 5, negatives: int = 3, least_pct: int = 50, most_pct: int = 95,
@@ -177,27 +189,24 @@ def hard_negatives(vectors: DataFrame, asks: Column, positives: int = 5, negativ
     anchors = blocks.select("block", anchor).select(
         "block", F.col("a.asked").alias("id"), F.col("a.asked_labels").alias("label"), F.col("a.points").alias("v"), F.col("a.bounds").alias("least"))
 
-    def nearest(anchor, _, __, ids, scores, same) -> Iterator[pd.DataFrame]:
-        at = np.flatnonzero(same & (ids != anchor))
-        yield _best(pd.DataFrame({"anchor": anchor, "id": ids[at], "score": scores[at]}), ["anchor"], positives)
+    def nearest(anchor, _, __, ids, scores, same) -> Iterator[tuple]:
+        yield anchor, *_top(scores, ids, same & (ids != anchor), positives)
 
     nothing = F.array().cast("array<long>")
-    found = _searched(anchors.withColumns({"most": F.lit(math.inf), "positives": nothing, "scores": nothing}), blocks, True, nearest,
-                      ["anchor"], positives, "anchor long, id long, score long")
+    found = _searched(anchors.withColumns({"most": F.lit(math.inf), "positives": nothing, "scores": nothing}), blocks, True, nearest, ["anchor"], positives)
     rank = F.row_number().over(Window.partitionBy("anchor").orderBy(F.desc("score"), "id"))
     chosen = found.withColumn("rank", rank).where((F.col("rank") <= positives) & (F.col("score") >= 0)).groupBy("anchor").agg(  # a window below zero is empty
         F.collect_list(F.struct("id", "score")).alias("p"), (F.min("score") * least_pct / 100.0).alias("least"), (F.max("score") * most_pct / 100.0).alias("most"))
     chosen = stored(chosen.select(F.col("anchor").alias("id"), F.col("p.id").alias("positives"), F.col("p.score").alias("scores"), F.floor("least").alias("least"),
                                   F.ceil("most").alias("most")), "positives")
 
-    def windows(anchor, known, known_scores, ids, scores, same) -> Iterator[pd.DataFrame]:
+    def windows(anchor, known, known_scores, ids, scores, same) -> Iterator[tuple]:
+        ids, scores = ids[~same], scores[~same]
         for positive, score in zip(known, known_scores):
-            at = np.flatnonzero(~same & (least_pct * score <= 100 * scores) & (100 * scores <= most_pct * score))
-            frame = pd.DataFrame({"anchor": anchor, "positive": positive, "positive_score": score, "id": ids[at], "score": scores[at]})
-            yield _best(frame, ["anchor", "positive"], negatives)
+            fits = (100 * scores >= least_pct * score) & (100 * scores <= most_pct * score)
+            yield anchor, positive, score, *_top(scores, ids, fits, negatives)
 
-    found = _searched(anchors.drop("least").join(chosen, "id"), blocks, False, windows, ["anchor", "positive"], negatives,
-                      "anchor long, positive long, positive_score long, id long, score long")
+    found = _searched(anchors.drop("least").join(chosen, "id"), blocks, False, windows, ["anchor", "positive", "positive_score"], negatives)
     rank = F.row_number().over(Window.partitionBy("anchor", "positive").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= negatives).select(
         F.col("anchor").alias("anchor_id"), F.col("positive").alias("positive_id"), "rank", F.col("id").alias("negative_id"),
