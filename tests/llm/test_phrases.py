@@ -52,7 +52,7 @@ def rows():
 
 @pytest.mark.parametrize("least, pct", [(1, 100), (8, 100), (8, 70)])
 def test_same_as_counting_everything(spark, rows, monkeypatch, least, pct):
-    monkeypatch.setattr(phrases, "HOT_WORDS", 20)
+    monkeypatch.setattr(phrases, "HOT_PHRASES", 20)
     docs = spark.createDataFrame([(*r, 1, 2) for r in rows], "lang string, text string, n int, total int").repartition(3)
     found = phrases.collocations(docs, least, 50, pct)
     assert sorted(map(tuple, found.collect())) == brute(rows, least, 50, pct)

@@ -8,8 +8,9 @@ that extend its prefix by a word, the count of the prefix itself as its
 total, and the largest extension, which may make the prefix redundant.
 
 No phrase is more frequent than its parts.  So longer prefixes are only
-counted where their words, and then their word pairs, are frequent.  A bitmap
-of fixed size tells that; a wrong "yes" costs time and changes no count.
+counted where their words, then their word pairs, then runs of three are
+frequent.  A bitmap of fixed size tells that; a wrong "yes" costs time and
+changes no count.
 """
 
 from __future__ import annotations
@@ -26,18 +27,18 @@ from pyspark.sql import functions as F
 from tripline.llm.storage import stored
 from tripline.llm.text import hashes
 
-#: Bits of the bitmaps that tell frequent words and word pairs, and the bits in one of their parts.
+#: Bits of the bitmaps that tell frequent phrases, and the bits in one of their parts.
 FILTER_BITS, PART_BITS = 1 << 26, 1 << 15
 
-#: A word with more than one in this many of all occurrences is hot and its stripes are split; no more words than this can be hot.
-HOT_WORDS = 1000
+#: A phrase with more than one in this many of all words is hot and its stripe is split; no more phrases of a length than this can be hot.
+HOT_PHRASES = 1000
 
 #: Bytes of text that a task counts at once.
-SLICE = 1 << 24
+SLICE = 1 << 23
 
 MARKS = b".,;:!?\n\x0b\x0c\r"
 KEY = ["lang", "prefix", "part"]
-COUNTED = "lang string, prefix string, part int, next array<string>, n array<long>"
+COUNTED = "lang string, prefix string, part int, next string, n string"  # lists as text, which takes a third of the space
 MERGED = "lang string, prefix string, total long, best long, next array<string>, n array<long>"
 
 
@@ -56,9 +57,9 @@ class Frequent:
         return (self.bits.ravel()[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
 
 
-def word_hash(word: str) -> Column:
-    """The hash of a word of a language, as tasks compute it too."""
-    return F.xxhash64(F.concat_ws(" ", "lang", word))
+def phrase_hash(words: Column) -> Column:
+    """The hash of an array of words in the language of its row, as tasks compute it too."""
+    return F.aggregate(words, F.lit(0).cast("long"), lambda h, w: F.shiftleft(h, 1).bitwiseXOR(F.xxhash64(F.concat_ws(" ", "lang", w))))
 
 
 def _slices(texts: pd.Series) -> Iterator[bytes]:
@@ -71,39 +72,39 @@ def _slices(texts: pd.Series) -> Iterator[bytes]:
         start = end
 
 
-def _count(lang: str, text: bytes, orders: range, words: Frequent | None, pairs: Frequent | None, hot: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
-    """Stripes of all prefixes of the given lengths in one slice of text."""
-    codes, known = pd.factorize(np.array([b".", *text.replace(b".", b" . ").split(), *[b"."] * (orders[-1] + 1)], object))
+def _count(lang: str, text: bytes, frequent: list[Frequent], longest: int, hot: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
+    """Stripes of one slice of text, of all prefixes with as many words as there are bitmaps, up to `longest`."""
+    codes, known = pd.factorize(np.array([b".", *text.replace(b".", b" . ").split(), *[b"."] * (longest + 1)], object))
     codes, known, size = codes - 1, known[1:], len(known)  # -1 stands between pieces
     if not len(known):
         return
     names = pa.array([b"", *known], pa.binary()).cast(pa.string())
     hashed = hashes([f"{lang} ".encode() + w for w in known]).view(np.int64)
-    good = codes >= 0
-    if words:
-        good &= words.holds(hashed)[codes]
-    link = good[:-1] & good[1:]
-    if pairs:
-        link[link] = pairs.holds((hashed[codes[:-1][link]] << 1) ^ hashed[codes[1:][link]])
-    split = np.isin(hashed, hot)
+
+    least = len(frequent)
+    good, phrase = codes >= 0, np.zeros(len(codes), np.int64)
+    for length, known_phrases in enumerate(frequent):  # good: a frequent phrase of so many words starts here
+        good = good[:-1] & good[1:] if length else good
+        phrase = (phrase[:len(good)] << 1) ^ hashed[codes[length:]]
+        good[good] = known_phrases.holds(phrase[good])
 
     at = np.flatnonzero(good)
     prefix = np.zeros(len(at), np.int64)
-    for order in range(orders[-1] + 1):
-        follows = link[at + order - 1] if order else good[at]
-        if order in orders and len(at):
+    for order in range(longest + 1):
+        if order >= least and len(at):
+            follows = good[at + order - least + 1] if least else good[at]
             pair, first, n = np.unique(prefix * size + np.where(follows, codes[at + order] + 1, 0), return_index=True, return_counts=True)
             owner, following, start = pair // size, pair % size, at[first]
-            part = np.where((split[codes[start + order - 1]] if order else True) & (following > 0), hashed[following - 1] % parts, 0)
+            part = np.where((np.isin(phrase[start], hot) if order else True) & (following > 0), hashed[following - 1] % parts, 0)
             by = np.lexsort((part, owner))
             owner, part, following, start, n = owner[by], part[by], following[by], start[by], n[by]
             cuts = np.flatnonzero(np.append(True, (np.diff(owner) != 0) | (np.diff(part) != 0)))
             ends = pa.array(np.append(cuts, len(n)), pa.int32())
+            lists = [pa.compute.binary_join(pa.ListArray.from_arrays(ends, v), " ") for v in (names.take(pa.array(following)), pa.array(n).cast(pa.string()))]
             prefixes = [b" ".join(known[codes[s:s + order]]).decode() for s in start[cuts]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(cuts)), pa.array(prefixes, pa.string()), pa.array(part[cuts], pa.int32()),
-                 pa.ListArray.from_arrays(ends, names.take(pa.array(following))), pa.ListArray.from_arrays(ends, pa.array(n, pa.int64()))], [*KEY, "next", "n"])
-        at, prefix = at[follows], prefix[follows]
+                [pa.array([lang] * len(cuts)), pa.array(prefixes, pa.string()), pa.array(part[cuts], pa.int32()), *lists], [*KEY, "next", "n"])
+            at, prefix = at[follows], prefix[follows]
         prefix = np.unique(prefix * size + codes[at + order], return_inverse=True)[1]
 
 
@@ -113,8 +114,9 @@ def _merge(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordB
     for batch in itertools.chain(batches, [None]):
         rows = held
         if batch is not None and len(batch):
-            owner = pa.compute.list_parent_indices(batch["n"])
-            flat = pa.table([*[batch[k].take(owner) for k in KEY], batch["next"].flatten(), batch["n"].flatten()], [*KEY, "next", "n"])
+            words, n = (pa.compute.split_pattern(batch[c], " ") for c in ("next", "n"))
+            owner = pa.compute.list_parent_indices(n)
+            flat = pa.table([*[batch[k].take(owner) for k in KEY], words.flatten(), n.flatten().cast(pa.int64())], [*KEY, "next", "n"])
             rows = pa.concat_tables([held, flat]) if held else flat
         if rows is None:
             continue
@@ -135,22 +137,21 @@ def _merge(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordB
         yield from merged.rename_columns(["lang", "prefix", "total", "best", "next", "n"]).combine_chunks().to_batches()
 
 
-def stripes(texts: DataFrame, orders: range, least: int, words: Frequent | None = None, pairs: Frequent | None = None, hot: np.ndarray | None = None) -> DataFrame:
-    """(lang, prefix, total, best, next, n): merged stripes of all prefixes with as many words as orders says.
+def stripes(texts: DataFrame, min_count: int, frequent: list[Frequent], longest: int, hot: np.ndarray) -> DataFrame:
+    """(lang, prefix, total, best, next, n): merged stripes of all prefixes with as many words as there are bitmaps, up to `longest`.
 
-    texts: columns lang and text, without nulls.  Stripes of hot words come in several rows.
+    texts: columns lang and text, without nulls.  Stripes of hot phrases (by hash) come in several rows.
     """
     parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = np.zeros(0, np.int64) if hot is None else hot
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, of_lang in batch.to_pandas().groupby("lang")["text"]:
                 for text in _slices(of_lang):
-                    yield from _count(lang, text, orders, words, pairs, hot, parts)
+                    yield from _count(lang, text, frequent, longest, hot, parts)
 
     counted = texts.select("lang", "text").mapInArrow(count, COUNTED).repartition(*KEY).sortWithinPartitions(*KEY)
-    return stored(counted.mapInArrow(lambda batches: _merge(batches, least), MERGED), "stripes")
+    return stored(counted.mapInArrow(lambda batches: _merge(batches, min_count), MERGED), "stripes")
 
 
 def collocations(docs: DataFrame, min_count: int = 100, top: int = 2000, subsumed_pct: int = 100,
@@ -172,17 +173,18 @@ def collocations(docs: DataFrame, min_count: int = 100, top: int = 2000, subsume
     texts = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"))
     entry = F.explode(F.filter(F.arrays_zip("next", "n"), lambda e: e["next"] != "")).alias("e")
 
-    vocabulary = stripes(texts, range(1), min_count)
-    sizes = vocabulary.groupBy("lang").agg(F.sum("total").alias("size"))
-    frequent = vocabulary.select("lang", entry).select("lang", "e.n", word_hash("e.next").alias("h"))
-    limit = (vocabulary.agg(F.sum("total")).first()[0] or 0) / HOT_WORDS
-    hot = np.array([r.h for r in frequent.where(F.col("n") > limit).select("h").collect()], np.int64)
-    words = Frequent(frequent)
-
-    after_one = stripes(texts, range(1, 2), min_count, words, hot=hot)
-    pair_hash = F.shiftleft(word_hash("prefix"), 1).bitwiseXOR(word_hash("e.next"))
-    pairs = Frequent(after_one.select("lang", "prefix", entry).select(pair_hash.alias("h")))
-    merged = after_one.union(stripes(texts, range(2, 5), min_count, words, pairs, hot))
+    frequent, hot, merged = [], np.zeros(0, np.int64), []
+    for longest in (0, 1, 2, 4):  # few phrases of three frequent words are left to count, so longer ones need no bitmap of their own
+        merged.append(stripes(texts, min_count, frequent, longest, hot))
+        if longest == 0:
+            sizes = merged[0].groupBy("lang").agg(F.sum("total").alias("size"))
+            limit = (merged[0].agg(F.sum("total")).first()[0] or 0) / HOT_PHRASES
+        if longest < 4:
+            words = F.array_remove(F.concat(F.split("prefix", " "), F.array("e.next")), "")
+            found = merged[-1].select("lang", "prefix", entry).select("e.n", phrase_hash(words).alias("h"))
+            hot = np.array([r.h for r in found.where(F.col("n") > limit).select("h").collect()], np.int64)
+            frequent = [*frequent, Frequent(found)]
+    merged = merged[1].union(merged[2]).union(merged[3])
 
     totals = stored(merged.groupBy("lang", "prefix").agg(F.sum("total").alias("f"), F.max("best").alias("best")).where(F.col("f") >= min_count), "totals")
     phrases = stored(merged.select("lang", "prefix", entry).select("lang", F.concat_ws(" ", "prefix", "e.next").alias("phrase"), F.col("e.n").alias("a")), "phrases")
@@ -193,7 +195,7 @@ def collocations(docs: DataFrame, min_count: int = 100, top: int = 2000, subsume
     score = F.expr("cast(a as decimal(38, 0)) * size * 1000 div (cast(l as decimal(38, 0)) * r)").alias("score")
     scored = (cuts.join(totals.select("lang", F.col("prefix").alias("first"), F.col("f").alias("l")), ["lang", "first"])
               .join(totals.select("lang", F.col("prefix").alias("rest"), F.col("f").alias("r")), ["lang", "rest"])
-              .join(F.broadcast(sizes) if sizes.count() <= HOT_WORDS else sizes, "lang")
+              .join(F.broadcast(sizes) if sizes.count() <= HOT_PHRASES else sizes, "lang")
               .groupBy("lang", "phrase", "a", "size").agg(F.min(F.struct(score, "k", "l", "r")).alias("cut")))
 
     behind = phrases.where(F.size(parts) > 2).groupBy("lang", F.expr("substring(phrase, instr(phrase, ' ') + 1)").alias("phrase")).agg(F.max("a").alias("before"))
