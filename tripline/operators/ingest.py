@@ -191,6 +191,11 @@ def clean_events(bronze: DataFrame, watermark: str | None = None) -> DataFrame:
     return with_event_date(unique).select(*SILVER_COLUMNS)
 
 
+def dated_events(bronze: DataFrame) -> DataFrame:
+    """Silver events as ``clean_events`` gives them, but with all copies, for writers that drop these themselves."""
+    return with_event_date(require_fields(parse_events(bronze, keep=()))).select(*SILVER_COLUMNS)
+
+
 def rejected_messages(bronze: DataFrame) -> DataFrame:
     """Bronze rows that cannot become ride events, with the reason."""
     lineage = ("topic", "partition", "offset", "broker_time", "payload")

@@ -56,6 +56,6 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def run_folder(spark: SparkSession, label: str) -> str:
-    """A new, unique folder under the shared root for one run of one job."""
-    return f"{shared_root(spark)}/tripline/{label}-{uuid.uuid4().hex[:12]}"
+def run_folder(spark: SparkSession, label: str, root: str | None = None) -> str:
+    """A new, unique folder for one run of one job, by default under the shared root."""
+    return f"{root or shared_root(spark) + '/tripline'}/{label}-{uuid.uuid4().hex[:12]}"

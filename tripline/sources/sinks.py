@@ -67,14 +67,22 @@ def append_stream(
     fmt: str = "parquet",
     trigger: dict | None = None,
     query_name: str | None = None,
+    files_per_partition: int = 4,
 ) -> StreamingQuery:
     """Start a checkpointed append of a stream into a table.
 
+    Rows are dealt out by partition before they are written, so a micro-batch
+    adds at most ``files_per_partition`` files to each.
+
     The checkpoint records offsets (and any deduplication state), so a
     restarted query resumes where the last committed batch ended, with no
     row lost or doubled.  ``trigger`` is passed to ``DataStreamWriter.trigger``,
     e.g. ``{"availableNow": True}`` or ``{"processingTime": "30 seconds"}``.
     """
+    if partition_by:
+        others = [F.col(c) for c in df.columns if c not in partition_by]
+        share = F.pmod(F.xxhash64(*others), F.lit(files_per_partition))
+        df = df.repartition(df.sparkSession.sparkContext.defaultParallelism, *partition_by, share)
     writer = (
         df.writeStream.format(fmt)
         .outputMode("append")

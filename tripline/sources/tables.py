@@ -33,10 +33,28 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
+def _located(spark: SparkSession, path: str):
+    """A path as Hadoop sees it, and its file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there, on whatever file system it names."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    hpath, fs = _located(spark, path)
+    return fs.exists(hpath)
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The folders in a folder; none if it isn't there."""
+    hpath, fs = _located(spark, path)
+    return [str(s.getPath().toString()) for s in fs.listStatus(hpath) if s.isDirectory()] if fs.exists(hpath) else []
+
+
+def drop_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder; callers pass only ones that they made in the same run."""
+    hpath, fs = _located(spark, path)
+    fs.delete(hpath, True)
 
 
 def stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:

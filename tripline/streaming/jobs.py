@@ -18,7 +18,7 @@ from tripline.sources.sinks import append_stream
 from tripline.sources.tables import read_table, read_table_stream
 from tripline.sources.topic import read_topic
 from tripline.streaming import live_tables
-from tripline.streaming.pipeline import DRAIN, run_until_done, start_bronze, start_replay, start_silver
+from tripline.streaming.pipeline import DRAIN, run_until_done, start_bronze, start_dated_silver, start_replay, start_silver
 
 
 def _table_file(data_dir: str, name: str) -> str:
@@ -57,7 +57,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver stream over the stored bronze table, read back from silver."""
     root = run_folder(spark, "silver-clean")
-    run_until_done(start_silver(spark, _table_file(data_dir, BRONZE_TABLE), f"{root}/silver", f"{root}/_checkpoints/silver", DRAIN))
+    run_until_done(start_dated_silver(spark, _table_file(data_dir, BRONZE_TABLE), f"{root}/silver", f"{root}/_checkpoints/silver", DRAIN))
     return stored(spark, f"{root}/silver", SILVER)
 
 
@@ -65,7 +65,7 @@ def topic_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both streams end to end, each with its own restart point: topic to bronze to silver."""
     root = run_folder(spark, "topic-to-silver")
     run_until_done(start_bronze(spark, _table_file(data_dir, MESSAGES), f"{root}/bronze", f"{root}/_checkpoints/bronze", DRAIN))
-    run_until_done(start_silver(spark, f"{root}/bronze", f"{root}/silver", f"{root}/_checkpoints/silver", DRAIN))
+    run_until_done(start_dated_silver(spark, f"{root}/bronze", f"{root}/silver", f"{root}/_checkpoints/silver", DRAIN))
     return stored(spark, f"{root}/silver", SILVER)
 
 
@@ -82,7 +82,7 @@ def rebuild_silver(spark: SparkSession, bronze_path: str, root: str) -> DataFram
     Bronze is only read; the topic is not touched.
     """
     silver_path, checkpoint = f"{root}/silver", f"{root}/_checkpoints/silver"
-    run_until_done(start_silver(spark, bronze_path, silver_path, checkpoint, DRAIN))
+    run_until_done(start_dated_silver(spark, bronze_path, silver_path, checkpoint, DRAIN))
     return stored(spark, silver_path, SILVER)
 
 

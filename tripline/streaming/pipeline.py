@@ -5,7 +5,8 @@ from bronze without touching bronze or the topic.  Locations and triggers are
 parameters; ``{"availableNow": True}`` drains what is there and stops, which
 is how scheduled runs and tests drive the streams.
 
-The silver stream deduplicates on (ride_id, timestamp) with unbounded state
+``start_dated_silver`` deduplicates against the stored table and needs no state.
+``start_silver`` deduplicates on (ride_id, timestamp) with unbounded state
 by default: any late event is accepted and appended to its own event-date
 partition, and a key seen before a restart is never written again.  With
 ``watermark`` the state is bounded instead and older events are dropped; use
@@ -21,10 +22,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tripline.operators.encode import encode_events
-from tripline.operators.ingest import clean_events, land_raw
+from tripline.operators.ingest import DEDUP_KEY, clean_events, dated_events, land_raw
 from tripline.schemas import BRONZE, SILVER
 from tripline.sources.sinks import DATE_PARTS, append_stream
 from tripline.sources.tables import path_exists, read_table, read_table_stream
+from tripline.streaming.dated_appends import start_dated_appends
 from tripline.sources.topic import lost_offsets, read_topic, read_topic_batch
 
 DRAIN = {"availableNow": True}
@@ -33,6 +35,10 @@ DRAIN = {"availableNow": True}
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+# A file that is gone before it was read was merged into a new one, which the stream is sent too.
+REWRITTEN = {"ignoreMissingFiles": "true"}
+
+
 def default_state_partitions(spark: SparkSession) -> int:
     """One state partition per core: every micro-batch of a stateful stream runs as one wave."""
     return max(1, int(spark.sparkContext.defaultParallelism))
@@ -100,13 +106,32 @@ def start_silver(
     number of deduplication state partitions on the first run (a restart
     keeps the count stored in its checkpoint); by default it is one per core.
     """
-    bronze = read_table_stream(spark, bronze_path, BRONZE, fmt=fmt, max_files_per_trigger=max_files_per_trigger)
+    bronze = read_table_stream(spark, bronze_path, BRONZE, fmt=fmt, max_files_per_trigger=max_files_per_trigger, options=REWRITTEN)
     cleaned = clean_events(bronze, watermark=watermark)
     partitions = state_partitions or default_state_partitions(spark)
     with query_settings(spark, {"spark.sql.shuffle.partitions": str(partitions), "spark.sql.streaming.stateStore.providerClass": STATE_STORE}):
         return append_stream(cleaned, silver_path, checkpoint, DATE_PARTS, fmt, trigger, None)
 
 
+def start_dated_silver(
+    spark: SparkSession,
+    bronze_path: str,
+    silver_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Follow bronze like ``start_silver``, but without deduplication state.
+
+    Events are compared with the stored partition of their own date, so the
+    stream keeps nothing however long it runs, and events of any age are
+    still accepted.  Readers may see part of a batch while it is being added;
+    a table written by ``start_silver`` shows whole batches only.
+    """
+    bronze = read_table_stream(spark, bronze_path, BRONZE, max_files_per_trigger=max_files_per_trigger, options=REWRITTEN)
+    return start_dated_appends(dated_events(bronze), silver_path, checkpoint, DEDUP_KEY, trigger)
+
+
 def start_replay(
     spark: SparkSession,
     silver_path: str,
