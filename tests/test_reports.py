@@ -4,6 +4,7 @@ import collections
 import datetime as dt
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from parse_rules import parse
@@ -131,23 +132,43 @@ def test_driver_scorecard_reads_published_tables(spark, sf001):
     assert tuple(totals) == (marts.completed_rides(silver).count(), marts.cancelled_rides(silver).where("driver_id is not null").count())
 
 
-def _in_runs(spark, parts, rows, keys):
+def _in_runs(spark, parts, start):
     """A live table after its input arrived in several runs with one restart point."""
     root = run_folder(spark, "live-test")
     for part in parts:
         part.write.mode("append").parquet(f"{root}/in")
-        run_until_done(live_tables.start_live_table(rows(read_table_stream(spark, f"{root}/in", SILVER)), f"{root}/out", f"{root}/_checkpoint", DRAIN))
-    return live_tables.read_live_table(spark, f"{root}/out", keys)
+        run_until_done(start(read_table_stream(spark, f"{root}/in", SILVER), f"{root}/out", f"{root}/_checkpoint", DRAIN))
+    return live_tables.read_live_table(spark, f"{root}/out")
 
 
 def test_live_tables_do_not_depend_on_arrival(spark, sf001):
     silver = tables.silver(spark, sf001)
-    late_first = [silver.where("day >= 15"), silver.where("day < 15")]
-    assert rows_of(_in_runs(spark, late_first, live_tables.ride_states, ["ride_id"])) == rows_of(live_tables.ride_states(silver))
-    windows = live_tables.demand_windows(_in_runs(spark, late_first, live_tables.driver_windows, ["window_start", "driver_id"]))
+    late_first = [silver.where("day >= 15"), silver.where("day < 15 and day <> 3"), silver.where("day = 3")]
+    assert rows_of(_in_runs(spark, late_first, live_tables.start_ride_states)) == rows_of(live_tables.ride_states(silver))
     counted = silver.groupBy(F.window("timestamp", "15 minutes").start.alias("w")).agg(
         F.count("*"), *[F.count_if(F.col("status") == s) for s in ("requested", "completed", "cancelled")], F.countDistinct("driver_id"))
-    assert rows_of(windows) == rows_of(counted)
+    assert rows_of(_in_runs(spark, late_first, live_tables.start_live_demand)) == rows_of(counted)
+
+
+def test_a_merge_that_stopped_halfway_is_finished_from_its_copy(spark, monkeypatch):
+    path = f"{run_folder(spark, 'merge-test')}/table"
+
+    def rows(text):
+        return spark.createDataFrame([(k, v, ord(k) % 2) for k, v in zip(text[::2], text[1::2])], "k string, v string, share int")
+
+    rows("").write.partitionBy("share").parquet(path)
+    live_tables.merge_rows(rows("a1b1c1d1"), path, ["k"], 0)
+
+    def stops(merged, path):
+        merged.where("share = 0").limit(0).write.mode("overwrite").partitionBy("share").parquet(path)  # the old shares are gone, no new one is there
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(live_tables, "replace_shares", stops)
+        with pytest.raises(KeyboardInterrupt):
+            live_tables.merge_rows(rows("a2b2e2"), path, ["k"], 1)
+    live_tables.merge_rows(rows("a2b2e2"), path, ["k"], 1)
+    assert "".join(sorted(r.k + r.v for r in spark.read.parquet(path).collect())) == "a2b2c1d1e2"
 
 
 def test_latest_known_values_of_a_ride(spark):

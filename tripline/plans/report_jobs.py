@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripline.operators import ingest, marts, reports
+from tripline.operators import forecast, ingest, marts, reports
 from tripline.plans import gold_jobs, tables
 from tripline.schemas import GOLD_TABLES
+from tripline.session import run_folder
+from tripline.sources.sinks import materialize
 
 
 def client_faults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +46,10 @@ def driver_scorecard(spark: SparkSession, data_dir: str, database: str = "ride_g
     gold_jobs.gold_refresh(spark, data_dir, database)
     reader = spark.newSession()
     return reports.driver_scorecard({name: reader.table(f"`{database}`.`{name}`") for name in GOLD_TABLES})
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ride requests per hour of the last week against their forecast, and the forecast of the coming week, stored."""
+    folder = run_folder(spark, "demand-forecast")
+    materialize(forecast.demand_forecast(tables.silver(spark, data_dir)), folder)
+    return spark.read.parquet(folder)

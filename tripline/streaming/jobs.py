@@ -102,16 +102,16 @@ def ride_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of each ride's latest state, kept from the stream of silver events."""
     root = run_folder(spark, "ride-state")
     events = read_table_stream(spark, _table_file(data_dir, SILVER_TABLE), SILVER)
-    run_until_done(live_tables.start_live_table(live_tables.ride_states(events), f"{root}/rides", f"{root}/_checkpoint", DRAIN))
-    return live_tables.read_live_table(spark, f"{root}/rides", ["ride_id"])
+    run_until_done(live_tables.start_ride_states(events, f"{root}/rides", f"{root}/_checkpoint", DRAIN))
+    return live_tables.read_live_table(spark, f"{root}/rides")
 
 
 def live_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand, outcomes and active drivers per quarter hour, kept from the stream of silver events."""
     root = run_folder(spark, "live-demand")
     events = read_table_stream(spark, _table_file(data_dir, SILVER_TABLE), SILVER)
-    run_until_done(live_tables.start_live_table(live_tables.driver_windows(events), f"{root}/windows", f"{root}/_checkpoint", DRAIN))
-    return live_tables.demand_windows(live_tables.read_live_table(spark, f"{root}/windows", ["window_start", "driver_id"]))
+    run_until_done(live_tables.start_live_demand(events, f"{root}/windows", f"{root}/_checkpoint", DRAIN))
+    return live_tables.read_live_table(spark, f"{root}/windows")
 
 
 # DuckDB statements of the streamed results over the input views.
