@@ -56,6 +56,9 @@ EDGES = [
     '{"ride_id": "a", "fare": +INF}', '{"ride_id": "a", "fare" : -INF, "rating": 1}', '{"ride_id": "a", "fare": +Infinity}',
     '{"ride_id": "a", "timestamp": 1777872472000000}', '{"ride_id": "a", "timestamp" : -99999999999999999999999999999999999999999, "fare": 2}',
     '{"ride_id": "a", "timestamp": 9223372036854}', '{"ride_id": "a", "timestamp": 9223372036855}',
+    '{"ride_id":{"fare":"INF","timestamp":1777872472000000},"fare":1}', '{"status": ["+INF", {"fare": "-INF"}], "fare": "INF"}',
+    '{"ride_id": "\\"fare\\": +INF, ", "fare": 3, "note": "INF"}', '{"ride_id": "a", "other": +INF}', '{"ride_id": "a", "other": {"x": [-INF]}}',
+    '{"fare": "+INF", "fare": 4, "timestamp": 1777872472000000, "timestamp": 1777872472}',
     '[{"ride_id": "x"}]', "null", "{}", "", None,
 ]
 

@@ -42,6 +42,16 @@ def test_client_faults(spark):
     assert rows_of(reports.client_faults(df)) == sorted([("1", None, 4, 25.0, 25.0, 25.0, 25.0), (None, None, 2, 100.0, 0.0, 0.0, 0.0)], key=repr)
 
 
+def test_values_beyond_the_rules_are_faults_and_keep_their_type(spark):
+    # Payloads made up for the test.
+    payloads = ['{"ride_id": "a", "status": "completed", "timestamp": 1777872472, "fare": "+INF"}',
+                '{"ride_id": "a", "status": "completed", "timestamp": 1777872472000000, "fare": 1}']
+    df = spark.createDataFrame([(p, _at(0)) for p in payloads], "payload string, timestamp timestamp")
+    assert rows_of(reports.client_faults(df)) == [(None, None, 2, 50.0, 50.0, 50.0, 0.0)]
+    types = {(r.key_name, r.json_type) for r in reports.payload_keys(df).collect()}
+    assert types == {("ride_id", "string"), ("status", "string"), ("timestamp", "number"), ("fare", "string"), ("fare", "number")}
+
+
 def test_payload_keys(spark):
     # Payloads made up for the test.
     payloads = ['{"ride_id": "a", "x y": NaN, "n": {"ride_id": 1}}', '{"ride_id": 7, "\\u0078 y": -1.5e3, "n": [], "n": []}',

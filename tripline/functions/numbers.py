@@ -48,39 +48,53 @@ def _half_away(total: Column, divisor: Column) -> Column:
     return F.when(t < 0, -q).otherwise(q)
 
 
-class _Parts:
-    """Aggregates shared by the exact sum and mean of one column: ``total`` in 1/``unit``, and the ``rest`` in doubles."""
-
-    def __init__(self, c: str | Column, floating: bool, places: int = 0):
-        x = _col(c)
-        self.n = F.count(x)
-        if not floating:
-            self.unit = 10**places
-            self.total = F.sum((x * F.lit(self.unit)).cast(_DEC) if places else x.cast(_DEC))
-            self.rest = None
-            return
-        x = x.cast("double")
-        micros = F.when(F.abs(x) < F.lit(_LIMIT), F.floor(x * F.lit(float(_MICRO)) + F.lit(0.5)))
-        whole = F.coalesce(micros / F.lit(float(_MICRO)) == x, F.lit(False))
-        fine = F.when(~whole, x.try_cast(_FINE))
-        fine_total = F.coalesce(F.sum(fine), F.lit(0)).cast(f"decimal(38,{_PLACES})")
-        fine_whole = F.floor(fine_total)
-        self.unit = 10**_PLACES
-        self.total = (
-            _zero(F.sum(F.when(whole, F.shiftright(micros, _LOW_BITS)))) * F.lit((1 << _LOW_BITS) * 10**(_PLACES - 6))
-            + _zero(F.sum(F.when(whole, micros.bitwiseAND(F.lit(_LOW_MASK))))) * F.lit(10**(_PLACES - 6))
-            + fine_whole.cast(_DEC) * F.lit(self.unit)
-            + ((fine_total - fine_whole).cast(f"decimal({_PLACES + 1},{_PLACES})") * F.lit(self.unit)).cast(_DEC)
-        )
-        self.rest = F.sum(F.when(~whole & fine.isNull(), x))
-
-    def rounded(self, count: Column | None) -> Column:
-        """The total over ``count`` (or 1) as a double rounded to 2 places; null without values."""
-        found = _to_hundredths(self.total, self.unit, count)
-        if self.rest is not None:
-            rest = self.rest if count is None else self.rest / count
-            found = F.when(self.rest.isNull(), found).otherwise(found + F.round(rest, 2))
-        return F.when(self.n > 0, found)
+def _sums(c: str | Column, floating: bool, places: int = 0) -> dict[str, Column]:
+    """Aggregates that hold the exact sum of one column: its count, what ``_total`` adds up, and the ``rest`` in doubles."""
+    x = _col(c)
+    if not floating:
+        whole = F.sum((x * F.lit(10**places)).cast(_DEC) if places else x.cast(_DEC))
+        return {"n": F.count(x), "whole": whole, "high": F.lit(0).cast("long"), "low": F.lit(0).cast("long"),
+                "fine": F.lit(0).cast(f"decimal(38,{_PLACES})"), "rest": F.lit(None).cast("double")}
+    x = x.cast("double")
+    micros = F.when(F.abs(x) < F.lit(_LIMIT), F.floor(x * F.lit(float(_MICRO)) + F.lit(0.5)))
+    is_whole = F.coalesce(micros / F.lit(float(_MICRO)) == x, F.lit(False))
+    fine = F.when(~is_whole, x.try_cast(_FINE))
+    return {"n": F.count(x), "whole": F.lit(None).cast(_DEC),
+            "high": F.sum(F.when(is_whole, F.shiftright(micros, _LOW_BITS))), "low": F.sum(F.when(is_whole, micros.bitwiseAND(F.lit(_LOW_MASK)))),
+            "fine": F.coalesce(F.sum(fine), F.lit(0)).cast(f"decimal(38,{_PLACES})"), "rest": F.sum(F.when(~is_whole & fine.isNull(), x))}
+
+
+def _total(high: Column, low: Column, fine: Column) -> Column:
+    """The sum of a floating column in units of 10**-12."""
+    fine_whole = F.floor(fine)
+    return (_zero(high) * F.lit((1 << _LOW_BITS) * 10**(_PLACES - 6)) + _zero(low) * F.lit(10**(_PLACES - 6))
+            + fine_whole.cast(_DEC) * F.lit(10**_PLACES) + ((fine - fine_whole).cast(f"decimal({_PLACES + 1},{_PLACES})") * F.lit(10**_PLACES)).cast(_DEC))
+
+
+def _rounded(sums: dict[str, Column], floating: bool, places: int, count: Column | None) -> Column:
+    """The sum over ``count`` (or 1) as a double rounded to 2 places; null without values."""
+    total, unit = (_total(sums["high"], sums["low"], sums["fine"]), 10**_PLACES) if floating else (sums["whole"], 10**places)
+    found = _to_hundredths(total, unit, count)
+    if floating:
+        rest = sums["rest"] if count is None else sums["rest"] / count
+        found = F.when(sums["rest"].isNull(), found).otherwise(found + F.round(rest, 2))
+    return F.when(sums["n"] > 0, found)
+
+
+def exact_sums(c: str | Column, floating: bool = True, places: int = 0) -> Column:
+    """Aggregate: what ``mean_of_sums`` needs, as a struct, for rounding in a later step."""
+    down = 10**(_PLACES - 2) if floating else max(1, 10**places // 100)
+    up = 1 if floating else max(1, 100 // 10**places)
+    parts = {**_sums(c, floating, places), "up": F.lit(up).cast(_DEC), "down": F.lit(down).cast(_DEC)}
+    return F.struct(*[v.alias(k) for k, v in parts.items()])
+
+
+def mean_of_sums(sums: str) -> Column:
+    """The mean that ``exact_mean_2dp`` gives, from a column of ``exact_sums`` of any kind."""
+    part = {k: F.col(f"{sums}.{k}") for k in ("n", "whole", "high", "low", "fine", "rest", "up", "down")}
+    total = F.coalesce(part["whole"], _total(part["high"], part["low"], part["fine"]))
+    found = _half_away(total * part["up"], part["n"].cast(_DEC) * part["down"]).cast("double") / F.lit(100.0)
+    return F.when(part["n"] > 0, F.when(part["rest"].isNull(), found).otherwise(found + F.round(part["rest"] / part["n"], 2)))
 
 
 def _zero(total: Column) -> Column:
@@ -97,7 +111,7 @@ def _to_hundredths(total: Column, unit: int, count: Column | None) -> Column:
 
 def exact_sum_2dp(c: str | Column, floating: bool = True) -> Column:
     """Aggregate: the exact sum rounded to 2 places, as double (null if no values)."""
-    return _Parts(c, floating).rounded(None)
+    return _rounded(_sums(c, floating), floating, 0, None)
 
 
 def exact_mean_2dp(c: str | Column, floating: bool = True, places: int = 0) -> Column:
@@ -105,8 +119,8 @@ def exact_mean_2dp(c: str | Column, floating: bool = True, places: int = 0) -> C
 
     ``places`` is the scale of a decimal column.
     """
-    parts = _Parts(c, floating, places)
-    return parts.rounded(parts.n)
+    sums = _sums(c, floating, places)
+    return _rounded(sums, floating, places, sums["n"])
 
 
 def half_up_pct(part: Column, whole: Column) -> Column:

@@ -54,29 +54,47 @@ def land_raw(envelope: DataFrame) -> DataFrame:
     return with_date_parts(landed, "timestamp")
 
 
-def _strict(payload: str) -> Column:
-    """Payload text without the values that the JSON reader would misread.
+def _read_json(payload: str, item: T.DataType) -> Column:
+    """Array holding the one JSON object of a payload, or nothing.
 
-    It takes +INF and its like for numbers: quoted, such a value of a number
-    field becomes null; bare, it makes the payload invalid.  Epoch seconds
-    beyond the range of timestamps, which would wrap to another date, become
-    null.  Hardly any payload holds these, so each is looked for cheaply first.
+    The payload is read as the only element of an array, so that text after
+    the object makes it invalid instead of being passed over.  The reader also
+    takes a bare INF or +Infinity for a number; outside of strings, these make
+    the payload invalid.
     """
     text = F.col(payload)
-    numbers = "|".join(f.name for f in PAYLOAD.fields if isinstance(f.dataType, T.DoubleType))
-    words = r"(?:[+-]?INF|\+Infinity)"
-    plain = F.regexp_replace(text, rf'("(?:{numbers})"\s*:\s*)"{words}"', "$1null")
-    plain = F.regexp_replace(plain, rf'("(?:{"|".join(PAYLOAD.names)})"\s*:\s*){words}(?=\s*[,}}])', "$1?")
-    text = F.when(text.contains("INF") | text.contains("+Infinity"), plain).otherwise(text)
-    seconds = r'("timestamp"\s*:\s*)(-?\d{13,})(?=\s*[,}])'
-    too_far = F.coalesce(F.abs(F.regexp_extract(text, seconds, 2).try_cast("decimal(38,0)")) > F.lit(MAX_EPOCH_SECONDS), F.lit(True))
-    return F.when(F.col(payload).rlike(seconds) & too_far, F.regexp_replace(text, seconds, "$1null")).otherwise(text)
+    outside = F.regexp_replace(text, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', '""')
+    invalid = _holds_infinity(text) & _holds_infinity(outside)
+    parsed = F.from_json(F.concat(F.lit("["), F.when(~invalid, text), F.lit("]")), T.ArrayType(item), PAYLOAD_JSON_OPTIONS)
+    return F.flatten(F.filter(F.array(parsed), lambda objects: F.size(objects) == 1))
 
 
-def _read_json(payload: str, item: T.DataType) -> Column:
-    """Array holding the one JSON object of a payload, or nothing."""
-    parsed = F.from_json(F.concat(F.lit("["), _strict(payload), F.lit("]")), T.ArrayType(item), PAYLOAD_JSON_OPTIONS)
-    return F.flatten(F.filter(F.array(parsed), lambda objects: F.size(objects) == 1))
+def _holds_infinity(text: Column) -> Column:
+    return text.contains("INF") | text.contains("+Infinity")
+
+
+def _read_event(payload: str, fields: T.StructType) -> Column:
+    """``_read_json`` for typed fields, without the values that the reader takes beyond the rules.
+
+    It reads the strings "INF", "+INF", "-INF" and "+Infinity" as numbers, and
+    epoch seconds beyond the range of timestamps as some other date.  Hardly
+    any payload has such text.  Where one does, its fields are read as text
+    too, and those with such a value become null.
+    """
+    typed = _read_json(payload, fields)
+    texts = F.get(_read_json(payload, T.StructType([T.StructField(f.name, T.StringType()) for f in PAYLOAD.fields])), F.lit(0))
+
+    def misread(field: T.StructField) -> Column:
+        text = texts[field.name]
+        if isinstance(field.dataType, T.DoubleType):
+            return text.isin("INF", "+INF", "-INF", "+Infinity")
+        if isinstance(field.dataType, T.TimestampType):
+            return text.rlike(r"^-?\d+$") & F.coalesce(F.abs(text.try_cast("decimal(38,0)")) > F.lit(MAX_EPOCH_SECONDS), F.lit(True))
+        return F.lit(False)
+
+    checked = F.transform(typed, lambda event: F.struct(*[
+        F.when(~F.coalesce(misread(f), F.lit(False)), event[f.name]).alias(f.name) if f in PAYLOAD.fields else event[f.name].alias(f.name) for f in fields]))
+    return F.when(_holds_infinity(F.col(payload)) | F.col(payload).rlike(r"\d{13}"), checked).otherwise(typed)
 
 
 def parse_payload(bronze: DataFrame, keep: Sequence[str] = LINEAGE, more_fields: Sequence[str] = ()) -> DataFrame:
@@ -87,17 +105,13 @@ def parse_payload(bronze: DataFrame, keep: Sequence[str] = LINEAGE, more_fields:
     Both spellings of the drop-off point are kept as separate fields.
     ``more_fields`` names further keys to read as text.
 
-    The payload is read as the only element of an array, so that text after
-    the object makes it invalid instead of being passed over.  What the JSON
-    reader would take beyond these rules is corrected in the text first.
-
     The struct is expanded through ``inline`` rather than ``event.*``: a
     later filter on the required fields can then not be pushed below the
     parse, which would re-run ``from_json`` once per filtered field (about a
     third slower on the cleaning step).
     """
     fields = T.StructType(PAYLOAD.fields + [T.StructField(name, T.StringType()) for name in more_fields])
-    return bronze.select(*keep, F.inline_outer(_read_json("payload", fields)))
+    return bronze.select(*keep, F.inline_outer(_read_event("payload", fields)))
 
 
 def payload_types(payload: str) -> Column:

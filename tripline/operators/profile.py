@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripline.functions.numbers import exact_mean_2dp, percent_of_rows_2dp
+from tripline.functions.numbers import exact_sums, mean_of_sums, percent_of_rows_2dp
 
 HIGH_NULL_PCT = 10.0
 
@@ -59,7 +59,7 @@ def column_profile(df: DataFrame, name: str | None = None) -> DataFrame:
         if _is_numeric(f.dataType):
             aggs.append(F.min(c).cast("double").alias(f"_min{i}"))
             aggs.append(F.max(c).cast("double").alias(f"_max{i}"))
-            aggs.append(exact_mean_2dp(c, floating=_is_floating(f.dataType), places=getattr(f.dataType, "scale", 0)).alias(f"_mean{i}"))
+            aggs.append(exact_sums(c, floating=_is_floating(f.dataType), places=getattr(f.dataType, "scale", 0)).alias(f"_sums{i}"))
     summary = df.agg(*aggs)
     none = F.lit(None).cast("double")
     structs = []
@@ -70,12 +70,14 @@ def column_profile(df: DataFrame, name: str | None = None) -> DataFrame:
             F.lit(f.dataType.simpleString()).alias("data_type"),
             F.col("_rows").alias("row_count"),
             F.col(f"_null{i}").alias("null_count"),
-            percent_of_rows_2dp(f"_null{i}", "_rows").alias("null_pct"),
             (F.col(f"_min{i}") if numeric else none).alias("min_value"),
             (F.col(f"_max{i}") if numeric else none).alias("max_value"),
-            (F.col(f"_mean{i}") if numeric else none).alias("mean_value"),
+            (F.col(f"_sums{i}") if numeric else F.lit(None)).alias("sums"),
         ))
-    out = summary.select(F.inline(F.array(*structs)))
+    # rounding follows on the one row per column, so its code isn't repeated for every column
+    out = summary.select(F.inline(F.array(*structs))).select(
+        "column_name", "data_type", "row_count", "null_count", percent_of_rows_2dp("null_count", "row_count").alias("null_pct"),
+        "min_value", "max_value", (mean_of_sums("sums") if any(_is_numeric(f.dataType) for f in fields) else none).alias("mean_value"))
     if name is not None:
         out = out.select(F.lit(name).alias("table_name"), "*")
     return out
