@@ -36,9 +36,14 @@ HOT_PHRASES = 1000
 #: Bytes of text that a task counts at once.
 SLICE = 1 << 23
 
+#: Parts of the stripes for each shuffle partition. A task merges one part at a time.
+PARTS = 4
+
 MARKS = b".,;:!?\n\x0b\x0c\r"
-KEY = ["lang", "prefix", "part"]
-COUNTED = "lang string, prefix string, part int, next string, n string"  # lists as text, which takes a third of the space
+KEY = ["lang", "part", "prefix"]
+
+#: Stripes travel as text, all of a part in one row: a line for each prefix, and for its next words and their counts.
+COUNTED = "lang string, part int, prefix string, next string, n string"
 MERGED = "lang string, prefix string, total long, best long, next array<string>, n array<long>"
 
 
@@ -72,6 +77,11 @@ def _slices(texts: pd.Series) -> Iterator[bytes]:
         start = end
 
 
+def _joined(texts: pa.Array, ends: np.ndarray, mark: str) -> pa.Array:
+    """One text for each run of texts between two ends."""
+    return pa.compute.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), texts), mark)
+
+
 def _count(lang: str, text: bytes, frequent: list[Frequent], longest: int, hot: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
     """Stripes of one slice of text, of all prefixes with as many words as there are bitmaps, up to `longest`."""
     codes, known = pd.factorize(np.array([b".", *text.replace(b".", b" . ").split(), *[b"."] * (longest + 1)], object))
@@ -95,36 +105,39 @@ def _count(lang: str, text: bytes, frequent: list[Frequent], longest: int, hot:
             follows = good[at + order - least + 1] if least else good[at]
             pair, first, n = np.unique(prefix * size + np.where(follows, codes[at + order] + 1, 0), return_index=True, return_counts=True)
             owner, following, start = pair // size, pair % size, at[first]
-            part = np.where((np.isin(phrase[start], hot) if order else True) & (following > 0), hashed[following - 1] % parts, 0)
-            by = np.lexsort((part, owner))
+            spread = (np.isin(phrase[start], hot) if order else True) & (following > 0)
+            part = (phrase[start] ^ np.where(spread, hashed[following - 1], 0)) % parts
+            by = np.lexsort((owner, part))
             owner, part, following, start, n = owner[by], part[by], following[by], start[by], n[by]
-            cuts = np.flatnonzero(np.append(True, (np.diff(owner) != 0) | (np.diff(part) != 0)))
-            ends = pa.array(np.append(cuts, len(n)), pa.int32())
-            lists = [pa.compute.binary_join(pa.ListArray.from_arrays(ends, v), " ") for v in (names.take(pa.array(following)), pa.array(n).cast(pa.string()))]
-            prefixes = [b" ".join(known[codes[s:s + order]]).decode() for s in start[cuts]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(cuts)), pa.array(prefixes, pa.string()), pa.array(part[cuts], pa.int32()), *lists], [*KEY, "next", "n"])
+            stripe = np.flatnonzero(np.append(True, (np.diff(owner) != 0) | (np.diff(part) != 0)))
+            row = np.flatnonzero(np.append(True, np.diff(part[stripe]) != 0))
+            prefixes = pa.array([b" ".join(known[codes[s:s + order]]).decode() for s in start[stripe]], pa.string())
+            lists = [_joined(v, np.append(stripe, len(n)), " ") for v in (names.take(pa.array(following)), pa.array(n).cast(pa.string()))]
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(row)), pa.array(part[stripe][row], pa.int32()),
+                                              *[_joined(v, np.append(row, len(stripe)), "\n") for v in (prefixes, *lists)]], [*KEY, "next", "n"])
             at, prefix = at[follows], prefix[follows]
         prefix = np.unique(prefix * size + codes[at + order], return_inverse=True)[1]
 
 
 def _merge(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
-    """Add up stripes of equal keys, which follow each other; words below `least` join the rest under the empty word."""
+    """Add up the stripes of each part, whose rows follow each other; words below `least` join the rest under the empty word."""
     held = None
     for batch in itertools.chain(batches, [None]):
         rows = held
         if batch is not None and len(batch):
-            words, n = (pa.compute.split_pattern(batch[c], " ") for c in ("next", "n"))
-            owner = pa.compute.list_parent_indices(n)
-            flat = pa.table([*[batch[k].take(owner) for k in KEY], words.flatten(), n.flatten().cast(pa.int64())], [*KEY, "next", "n"])
+            lines = [pa.compute.split_pattern(batch[c], "\n") for c in ("prefix", "next", "n")]
+            row, (prefix, words, n) = pa.compute.list_parent_indices(lines[0]), [v.flatten() for v in lines]
+            words, n = (pa.compute.split_pattern(v, " ") for v in (words, n))
+            stripe = pa.compute.list_parent_indices(n)
+            flat = pa.table([*[batch[k].take(row).take(stripe) for k in ("lang", "part")], prefix.take(stripe), words.flatten(), n.flatten().cast(pa.int64())],
+                            [*KEY, "next", "n"])
             rows = pa.concat_tables([held, flat]) if held else flat
         if rows is None:
             continue
         rows = rows.group_by([*KEY, "next"]).aggregate([("n", "sum")]).rename_columns([*KEY, "next", "n"])
         held = None
         if batch is not None and len(batch):
-            last = [pa.compute.equal(rows[k], batch[k][-1]) for k in KEY]
-            last = pa.compute.and_(last[0], pa.compute.and_(last[1], last[2]))
+            last = pa.compute.and_(*[pa.compute.equal(rows[k], batch[k][-1]) for k in ("lang", "part")])
             held, rows = rows.filter(last), rows.filter(pa.compute.invert(last))
         elif batch is not None:
             held, rows = rows, rows[:0]
@@ -142,7 +155,7 @@ def stripes(texts: DataFrame, min_count: int, frequent: list[Frequent], longest:
 
     texts: columns lang and text, without nulls.  Stripes of hot phrases (by hash) come in several rows.
     """
-    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = PARTS * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,7 +163,7 @@ def stripes(texts: DataFrame, min_count: int, frequent: list[Frequent], longest:
                 for text in _slices(of_lang):
                     yield from _count(lang, text, frequent, longest, hot, parts)
 
-    counted = texts.select("lang", "text").mapInArrow(count, COUNTED).repartition(*KEY).sortWithinPartitions(*KEY)
+    counted = texts.select("lang", "text").mapInArrow(count, COUNTED).repartition("lang", "part").sortWithinPartitions("lang", "part")
     return stored(counted.mapInArrow(lambda batches: _merge(batches, min_count), MERGED), "stripes")
 
 
