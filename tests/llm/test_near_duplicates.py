@@ -2,8 +2,7 @@ import numpy as np
 import pytest
 
 from tripline.llm.components import components
-from tripline.llm.near_duplicates import first_of_each, near_duplicates, near_links
-from tripline.llm.storage import stored
+from tripline.llm.near_duplicates import drop_near_duplicates, near_duplicates, near_links
 
 
 def reachable(links, nodes):
@@ -43,10 +42,10 @@ def test_odd_rows(spark):
     rows = [(5, "One two three four five", "x"), (3, "one  TWO three four\nfive", "y"), (9, None, None), (8, "", "z"),
             (None, "", "z"), (4, "a", "q"), (4, "a", "q"), (6, "word " * 30_000, "long")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, print string")
-    classes = stored(near_duplicates(docs), "classes")
+    classes = near_duplicates(docs)
     got = {(r.doc_id, r.component_id) for r in classes.collect()}
     assert got == {(5, 3), (3, 3), (9, 8), (8, 8), (None, None), (4, 4), (6, 6)} and classes.count() == 8
-    kept = first_of_each(docs, classes)
+    kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 3, 4, 6, 8]
+    assert sorted((r.text or "").lower().split()[:2] for r in kept.collect()) == [[], ["a"], ["one", "two"], ["word", "word"]]
     assert near_duplicates(docs.limit(0)).count() == 0

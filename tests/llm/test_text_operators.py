@@ -87,7 +87,7 @@ def test_language_model_beats_single_tokens_on_held_out_texts(spark, small):
 def test_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = [rng.normal(0, 0.3, 6).round(1).tolist() for _ in range(700)]
-    rows = [*enumerate(vectors), (900, None), (901, [0.1, None, 1.0]), (902, [float("nan")] * 6), (903, [0.5]), (None, vectors[0])]
+    rows = [*enumerate(vectors), *enumerate(vectors[:30]), (900, None), (901, [0.1, None, 1.0]), (902, [float("nan")] * 6), (903, [0.5]), (None, vectors[0])]
     got = {}
     for r in top_inner_products(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") % 7 == 0).collect():
         got.setdefault(r.query_id, {})[r["rank"]] = (r.vec_id, r.score)
@@ -98,6 +98,7 @@ def test_vectors_equal_brute_force(spark):
             best = sorted(((-int(s), i) for s, i in zip(whole @ whole[at], ids) if i != key))[:5]
             assert got.pop(key) == {k: (i, -s) for k, (s, i) in enumerate(best, 1)}
     assert not got
+    assert top_inner_products(spark.createDataFrame(rows[:0], "vec_id long, embedding array<float>"), F.lit(True)).count() == 0
 
 
 def test_quality_on_held_out_texts(spark, small):
@@ -119,10 +120,17 @@ def test_url_rules_and_links(spark):
 
 def test_rank_passes_along_links(spark):
     links = spark.createDataFrame([("k", "a", "b", 3), ("k", "a", "c", 1)], "kind string, source string, target string, links long")
-    got = {r.host: r.score for r in propagate(links, spark.createDataFrame([("k", "a", 1.0)], "kind string, host string, score double"), steps=2).collect()}
+    got = {r.host: r.score for r in propagate(links, spark.createDataFrame([("k", "a", 1.0)], "kind string, host string, score double")).collect()}
     assert got == pytest.approx({"a": 0.15, "b": 0.15 * 0.85 * 0.75, "c": 0.15 * 0.85 * 0.25})
 
 
+def test_distrust_reaches_the_start_of_a_long_chain(spark):
+    pages = [(k, f"http://h{k}.org/", f'<a href="http://h{k + 1}.org/">next</a>') for k in range(30)] + [(30, "http://h30.org/", "")] * 2
+    judged = judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), [("block", "h30.org/")])
+    assert [r.verdict for r in judged.collect()] == ["block"] * 32
+    assert judge_pages(judged.limit(0).selectExpr("page_id", "host url", "path html"), [("block", "h30.org/")]).count() == 0
+
+
 def test_pipeline_stages_keep_the_columns(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     odd = docs.limit(3).selectExpr("cast(null as long) doc_id", "cast(null as string) text", "lang", "cast(null as string) source", "n_chars")
@@ -132,3 +140,12 @@ def test_pipeline_stages_keep_the_columns(spark, small):
             kept = stage(spark, kept, small)
             assert kept.columns == docs.columns
         assert corpus_pipeline.STAGES[-1][1](spark, kept, small).count() >= kept.count()
+
+
+def test_pipeline_stages_judge_rows_without_regard_to_ids(spark, small):
+    item = next(r.text for r in spark.read.parquet(f"{small}/benchmark.parquet").collect() if r.text and len(r.text.split()) > 20)
+    one, two = (" ".join(f"{w}{k}" for k in range(60)) for w in ("left", "right"))
+    rows = [(1, one), (1, two), (None, one), (None, item), (2, item), (2, None)]
+    docs = spark.createDataFrame([(key, text, "en", None, 1) for key, text in rows], "doc_id long, text string, lang string, source string, row long")
+    assert sorted(r.text or "" for r in corpus_pipeline.distinct_texts(spark, docs, small).collect()) == sorted(["", one, two, item])
+    assert [tuple(r)[:2] for r in corpus_pipeline.unseen_texts(spark, docs, small).collect()] == [(1, one), (1, two), (None, one), (2, None)]

@@ -10,7 +10,7 @@ left out by an estimate.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -22,6 +22,8 @@ from tripline.llm.text import shingles, words
 
 #: Benchmark items that a task holds at once; more items take further passes over the documents.
 ITEMS_PER_PASS = 20_000
+#: Gives (item, similarity, first word) for each item that these words repeat.
+Finder = Callable[[list[bytes]], Iterator[tuple[int, float, int]]]
 
 
 def best_window(item: Counter, found: list[tuple[int, bytes]], width: int) -> tuple[int, int]:
@@ -56,19 +58,53 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int =
     repeated rows are compared each.  The benchmark goes to the tasks in
     blocks of ITEMS_PER_PASS items, each with its own pass over the documents.
     """
-    texts = benchmark.where(F.col(item_text_col).isNotNull()).select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text"))
-    total = texts.count()
-    passes = max(1, -(-total // ITEMS_PER_PASS))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+
+    def compared(leaks: Finder) -> DataFrame:
+        def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for frame in frames:
+                rows = [(key, *leak) for key, text in zip(frame["id"].astype("Int64"), frame["text"]) for leak in leaks(words(text))]
+                yield pd.DataFrame(rows, columns=["id", "item", "similarity", "first_word"]).astype({"id": "Int64", "item": "Int64"})
+
+        return texts.mapInPandas(run, "id long, item long, similarity double, first_word long")
+
+    found = [compared(leaks) for leaks in _finders(benchmark, shingle_words, min_similarity, item_col, item_text_col)]
+    return reduce(DataFrame.union, found).toDF(id_col, item_col, "similarity", "first_word")
+
+
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, min_similarity: float = 0.8,
+               text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """The rows whose text repeats no benchmark item, as `benchmark_leaks` tells, in all columns.
+
+    Each row is judged where it stands, by its text alone, so repeated and
+    null ids don't matter.
+    """
+    for leaks in _finders(benchmark, shingle_words, min_similarity, item_col, item_text_col):
+        docs = docs.where(~_leaking(leaks)(F.col(text_col)))
+    return docs
+
+
+def _leaking(leaks: Finder):
+    @F.pandas_udf("boolean")
+    def leaking(texts: pd.Series) -> pd.Series:
+        return pd.Series([any(True for _ in leaks(words(text))) for text in texts], dtype=bool)
+
+    return leaking
+
+
+def _finders(benchmark: DataFrame, length: int, least: float, item_col: str, text_col: str) -> Iterator[Finder]:
+    """One finder for each block of benchmark items."""
+    texts = benchmark.where(F.col(text_col).isNotNull()).select(F.col(item_col).cast("long").alias("item"), F.col(text_col).alias("text"))
+    passes = max(1, -(-texts.count() // ITEMS_PER_PASS))
     if passes > 1:
         passes = 2 * passes  # hashing deals items out evenly enough for blocks of half the size
-    found = []
     for k in range(passes):
         part = texts.where(F.pmod(F.xxhash64("item", "text"), F.lit(passes)) == k)
-        found.append(_leaks(docs, [(r["item"], words(r["text"])) for r in part.collect()], shingle_words, min_similarity, id_col, text_col))
-    return reduce(DataFrame.union, found).toDF(id_col, item_col, "similarity", "first_word")
+        yield _finder([(r["item"], words(r["text"])) for r in part.collect()], length, least)
 
 
-def _leaks(docs: DataFrame, items: list[tuple[int, list[bytes]]], length: int, least: float, id_col: str, text_col: str) -> DataFrame:
+def _finder(items: list[tuple[int, list[bytes]]], length: int, least: float) -> Finder:
+    """The function that finds these items in the words of a document."""
     ids, counts, sizes = [], [], []
     having: dict[int, dict[bytes, list[int]]] = {}  # by words in a shingle: the items that have each one
     for key, tokens in items:
@@ -109,10 +145,4 @@ def _leaks(docs: DataFrame, items: list[tuple[int, list[bytes]]], length: int, l
         for key, (alike, first) in best.items():
             yield key, alike, first
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = [(key, *leak) for key, text in zip(frame["id"].astype("Int64"), frame["text"]) for leak in leaks(words(text))]
-            yield pd.DataFrame(rows, columns=["id", "item", "similarity", "first_word"]).astype({"id": "Int64", "item": "Int64"})
-
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInPandas(
-        run, "id long, item long, similarity double, first_word long")
+    return leaks

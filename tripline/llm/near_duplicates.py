@@ -140,15 +140,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.when(F.col("id").isNotNull(), F.col("component_id")).alias("component_id"))
 
 
-def first_of_each(docs: DataFrame, classes: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The documents whose id is the class itself, in all columns; of rows that repeat an id one stays.
+def drop_near_duplicates(docs: DataFrame, text_col: str = "text", shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """One row of each group of near duplicates, with all its columns: the first one as stored.
 
-    classes: a stored result of `near_duplicates` on docs.  Rows without an id stay.
+    Each row gets a key of its own and is judged by its text alone, so
+    repeated and null ids don't matter.  Null and empty texts are one group.
     """
-    others = classes.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    repeated = classes.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1").select(id_col)
-    kept = docs.join(others, id_col, "left_anti").select(docs.columns)
-    if repeated.isEmpty():
-        return kept
-    again = kept.join(repeated, id_col, "left_semi").select(docs.columns).dropDuplicates([id_col])
-    return kept.join(repeated, id_col, "left_anti").select(docs.columns).union(again)
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "rows")
+    classes = near_duplicates(rows.select("row", F.col(f"doc.`{text_col}`").alias("text")), "row", "text", shingle_words, max_bits)
+    others = stored(classes.where("row <> component_id").select("row"), "others")
+    return rows.join(others, "row", "left_anti").select("doc.*")

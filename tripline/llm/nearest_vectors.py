@@ -58,13 +58,15 @@ def top_inner_products(vectors: DataFrame, asks: Column, k: int = 5, id_col: str
     A component x counts as floor(scale * x), and the score is the inner
     product, exact up to 2**53; ties go to the smaller id.  Vectors that are
     null or hold a null or non-finite component, and rows without an id, take
-    no part.  Shorter vectors are filled up with zeros.  A query finds all
+    no part.  Shorter vectors are filled up with zeros.  Rows that repeat both
+    id and vector count once.  A query finds all
     other ids if there are fewer than k, and rows that repeat its id are not
     among them.
     """
     known = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v"), F.coalesce(asks, F.lit(False)).alias("asks"))
     fine = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    known = stored(known.where(F.col("id").isNotNull() & fine).withColumn("v", F.transform("v", lambda x: F.floor(x * scale).cast("double"))), "vectors")
+    known = known.where(F.col("id").isNotNull() & fine).withColumn("v", F.transform("v", lambda x: F.floor(x * scale).cast("double")))
+    known = stored(known.groupBy("id", "v").agg(F.bool_or("asks").alias("asks")), "vectors")
     squares = F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x)
     size, longest = known.agg(F.coalesce(F.max(F.size("v")), F.lit(0)), F.coalesce(F.max(squares), F.lit(0.0))).first()
     chosen = known.orderBy(F.xxhash64("id"), "id").limit(pivots).collect()
@@ -94,10 +96,10 @@ def top_inner_products(vectors: DataFrame, asks: Column, k: int = 5, id_col: str
     keyed = known.select("id", "asks", key("v").alias("k")).select("id", "asks", "k.*")
     ordered = keyed.repartitionByRange("pivot", "distance", "id").sortWithinPartitions("pivot", "distance", "id")
     fields = "pivot int, inner double, outer double, ids array<long>, vectors binary, asked array<long>, queries array<array<double>>, bounds array<double>"
-    annuli = stored(ordered.mapInPandas(lambda frames: _annuli(frames, k), fields), "annuli")
+    place = F.monotonically_increasing_id()  # counts the annuli of a task in order, from a multiple of 2**33
+    annuli = stored(ordered.mapInPandas(lambda frames: _annuli(frames, k), fields).withColumn("shelf", F.floor(place / SHELF_ANNULI)), "annuli")
 
-    shelf = F.floor((F.row_number().over(Window.partitionBy("pivot").orderBy("inner", "outer")) - 1) / SHELF_ANNULI)
-    shelves = annuli.select("pivot", shelf.alias("shelf"), F.struct("pivot", "inner", "outer", "ids", "vectors").alias("annulus")).groupBy("pivot", "shelf").agg(
+    shelves = annuli.select("shelf", F.struct("pivot", "inner", "outer", "ids", "vectors").alias("annulus")).groupBy("shelf").agg(
         F.collect_list("annulus").alias("annuli"))
     queries = annuli.select(F.explode(F.arrays_zip("asked", "queries", "bounds")).alias("q"))
     blocks = F.pmod(F.xxhash64("q.asked"), F.lit(1 + queries.count() // BLOCK_QUERIES))

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tripline.llm.storage import stored
 
+#: Steps of propagation between two looks at how much the scores still change.
+STEPS = 8
 #: (allow or block, host and path)
 Rule = tuple[str, str]
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -51,23 +53,31 @@ def host_links(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
     return found.where("source <> target and source <> '' and target <> ''").groupBy("source", "target").agg(F.count("*").alias("links"))
 
 
-def propagate(links: DataFrame, seeds: DataFrame, steps: int = 10, follow: float = 0.85) -> DataFrame:
-    """(kind, host, score): personalised PageRank of each kind of seed after `steps` steps.
+def propagate(links: DataFrame, seeds: DataFrame, tolerance: float = 1e-3, follow: float = 0.85) -> DataFrame:
+    """(kind, host, score): personalised PageRank of each kind of seed, once it has settled.
 
     links: (kind, source, target, links); seeds: (kind, host, score), whose
     scores add up to 1 for each kind.  Each step passes `follow` of a host's
-    score on, in proportion to its links.
+    score on, in proportion to its links.  Steps are repeated until STEPS of
+    them change the scores by no more than `tolerance` in all and reach no
+    further host, so every host that a seed leads to has a score.
     """
     out = links.groupBy("kind", "source").agg(F.sum("links").alias("total"))
     shares = stored(links.join(out, ["kind", "source"]).select("kind", F.col("source").alias("host"), "target", (follow * F.col("links") / F.col("total")).alias("share")), "shares")
     start = seeds.select("kind", "host", ((1 - follow) * F.col("score")).alias("score"))
-    ranks = seeds
-    for step in range(1, steps + 1):
-        passed = ranks.join(shares, ["kind", "host"]).select("kind", F.col("target").alias("host"), (F.col("score") * F.col("share")).alias("score"))
-        ranks = start.union(passed).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        if step % 5 == 0:
-            ranks = stored(ranks, "ranks")
-    return ranks
+    before = seeds
+    while True:
+        ranks = before
+        for _ in range(STEPS):
+            passed = ranks.join(shares, ["kind", "host"]).select("kind", F.col("target").alias("host"), (F.col("score") * F.col("share")).alias("score"))
+            ranks = start.union(passed).groupBy("kind", "host").agg(F.sum("score").alias("score"))
+        ranks = stored(ranks, "ranks")
+        both = ranks.select("kind", "host", "score", F.lit(1).alias("new")).union(before.select("kind", "host", -F.col("score"), F.lit(0)))
+        changes = both.groupBy("kind", "host").agg(F.abs(F.sum("score")).alias("change"), F.min("new").alias("new"))
+        change, reached = changes.agg(F.coalesce(F.sum("change"), F.lit(0.0)), F.count_if(F.col("new") == 1)).first()
+        if change <= tolerance and not reached:
+            return ranks
+        before = ranks
 
 
 def judge_pages(pages: DataFrame, rules: Sequence[Rule], max_distrust: float = 2.0, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
