@@ -3,7 +3,8 @@
 STAGES names the stages in order.  Each takes (spark, docs, data_dir) and
 returns what it keeps with the columns of documents; the last one returns
 the places of all token pieces in their sequences.  Missing texts count as
-empty, and documents without an id pass every stage that picks by id.
+empty.  Stages judge each row by its text, so repeated and missing ids
+neither save a copy nor lose a text.
 """
 
 from __future__ import annotations
@@ -30,14 +31,13 @@ def own_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    return near_duplicates.first_of_each(docs, stored(near_duplicates.near_duplicates(docs, shingle_words=4, max_bits=4), "classes"))
+    """One document of each group of near duplicates."""
+    return near_duplicates.drop_near_duplicates(docs, shingle_words=4, max_bits=4)
 
 
 def unseen_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that repeat no benchmark item."""
-    leaks = benchmark_leaks.benchmark_leaks(docs, load(spark, data_dir, "benchmark"))
-    return docs.join(stored(leaks.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti").select(docs.columns)
+    return benchmark_leaks.drop_leaks(docs, load(spark, data_dir, "benchmark"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
