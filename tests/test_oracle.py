@@ -3,8 +3,8 @@
 import pytest
 
 from ride_rows import data_dir, rows_of, sql_rows
-from tripline.operators import audit, marts, quality
-from tripline.plans import catalog_jobs, gold_jobs, ingest_jobs
+from tripline.operators import audit, drift, marts, quality, reports
+from tripline.plans import catalog_jobs, gold_jobs, ingest_jobs, report_jobs
 from tripline.streaming import jobs as stream_jobs
 
 CASES = [
@@ -56,6 +56,9 @@ CASES = [
     (gold_jobs.quality_report, gold_jobs.QUALITY_REPORT_SQL),
     (ingest_jobs.end_to_end_refresh, ingest_jobs.END_TO_END_REFRESH_SQL),
     (stream_jobs.bronze_follow, stream_jobs.BRONZE_FOLLOW_SQL),
+    (report_jobs.driver_shifts, reports.DRIVER_SHIFTS_SQL),
+    (report_jobs.rebookings, reports.REBOOKINGS_SQL),
+    (report_jobs.null_drift, drift.NULL_DRIFT_SQL),
 ]
 
 

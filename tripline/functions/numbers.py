@@ -89,12 +89,28 @@ def exact_sums(c: str | Column, floating: bool = True, places: int = 0) -> Colum
     return F.struct(*[v.alias(k) for k, v in parts.items()])
 
 
+def added_sums(sums: str) -> Column:
+    """Aggregate: the ``exact_sums`` of all rows together, from a column of those of each part."""
+    kinds = {"n": "long", "whole": _DEC, "high": "long", "low": "long", "fine": f"decimal(38,{_PLACES})", "rest": "double"}
+    return F.struct(*[F.sum(f"{sums}.{k}").cast(kind).alias(k) for k, kind in kinds.items()],
+                    *[F.max(f"{sums}.{k}").alias(k) for k in ("up", "down")])
+
+
 def mean_of_sums(sums: str) -> Column:
     """The mean that ``exact_mean_2dp`` gives, from a column of ``exact_sums`` of any kind."""
+    return _of_sums(sums, F.col(f"{sums}.n"))
+
+
+def total_of_sums(sums: str) -> Column:
+    """The sum that ``exact_sum_2dp`` gives, from a column of ``exact_sums``."""
+    return _of_sums(sums, F.lit(1))
+
+
+def _of_sums(sums: str, count: Column) -> Column:
     part = {k: F.col(f"{sums}.{k}") for k in ("n", "whole", "high", "low", "fine", "rest", "up", "down")}
     total = F.coalesce(part["whole"], _total(part["high"], part["low"], part["fine"]))
-    found = _half_away(total * part["up"], part["n"].cast(_DEC) * part["down"]).cast("double") / F.lit(100.0)
-    return F.when(part["n"] > 0, F.when(part["rest"].isNull(), found).otherwise(found + F.round(part["rest"] / part["n"], 2)))
+    found = _half_away(total * part["up"], count.cast(_DEC) * part["down"]).cast("double") / F.lit(100.0)
+    return F.when(part["n"] > 0, F.when(part["rest"].isNull(), found).otherwise(found + F.round(part["rest"] / count, 2)))
 
 
 def _zero(total: Column) -> Column:

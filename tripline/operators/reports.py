@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from tripline.functions.dates import utc_date
 from tripline.functions.numbers import exact_mean_2dp, exact_sum_2dp, half_up_pct
 from tripline.operators.ingest import is_valid, parse_events, parse_payload, payload_types, require_fields
-from tripline.operators.marts import KNOWN_STATUSES
+from tripline.operators.marts import KNOWN_STATUSES, _cents_sum_sql
 from tripline.schemas import CANCELLED, COMPLETED, PAYLOAD
 
 CELLS_PER_DEGREE = 20
 EARTH_RADIUS_KM = 6371.0
+SHIFT_BREAK_HOURS = 2
 _HOUR = 3_600_000_000
 
 
@@ -165,3 +166,93 @@ def driver_scorecard(gold: dict[str, DataFrame]) -> DataFrame:
         "driver_id", rides.alias("ride_count"), F.coalesce("total_revenue", F.lit(0.0)).alias("total_revenue"), "avg_fare",
         F.coalesce("rating_count", F.lit(0)).alias("rating_count"), "avg_rating",
         lost.alias("cancelled_count"), half_up_pct(lost, rides + lost).alias("cancellation_pct"))
+
+
+def driver_shifts(silver: DataFrame) -> DataFrame:
+    """Per driver and shift: its time span, events, completed rides, revenue and revenue per hour.
+
+    A new shift starts with an event more than SHIFT_BREAK_HOURS after the
+    driver's last one.  Breaks are first looked for within each day; one row
+    per driver and day then tells which shift the day begins in, so that no
+    task orders all events of a busy account.
+    """
+    ride = (F.col("status") == COMPLETED) & F.col("ride_id").isNotNull()
+    at, long_break = F.unix_micros("timestamp"), SHIFT_BREAK_HOURS * _HOUR
+    events = silver.where(F.col("driver_id").isNotNull() & F.col("timestamp").isNotNull()).select(
+        "driver_id", at.alias("at"), F.floor(at / F.lit(24 * _HOUR)).alias("day"), F.when(ride, F.col("fare")).alias("fare"))
+    in_day = Window.partitionBy("driver_id", "day").orderBy("at")
+    events = events.withColumn("start", F.when(F.col("at") - F.lag("at").over(in_day) > long_break, F.col("at")))
+
+    by_day = Window.partitionBy("driver_id").orderBy("day")
+    days = events.groupBy("driver_id", "day").agg(F.min("at").alias("first"), F.max("at").alias("last"), F.max("start").alias("start"))
+    is_new = F.coalesce(F.col("first") - F.lag("last").over(by_day) > long_break, F.lit(True))
+    days = days.select("driver_id", "day", "start", F.when(is_new, F.col("first")).alias("opened"))
+    before = F.max(F.coalesce("start", "opened")).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    days = days.select("driver_id", "day", F.coalesce("opened", before).alias("begun"))
+
+    start = F.coalesce(F.max("start").over(in_day), "begun")
+    shifts = events.join(days, ["driver_id", "day"]).select("driver_id", "at", "fare", start.alias("start")).groupBy("driver_id", "start").agg(
+        F.max("at").alias("end"), F.count(F.lit(1)).alias("event_count"), F.count("fare").alias("ride_count"),
+        F.coalesce(exact_sum_2dp("fare"), F.lit(0.0)).alias("revenue"))
+    hours = (F.col("end") - F.col("start")) / F.lit(float(_HOUR))
+    return shifts.select("driver_id", F.timestamp_micros("start").alias("shift_start"), F.timestamp_micros("end").alias("shift_end"),
+                         "event_count", "ride_count", "revenue", F.when(hours > 0, F.col("revenue") / hours).alias("hourly_revenue"))
+
+
+def rebookings(silver: DataFrame) -> DataFrame:
+    """Per cancelled ride: the passenger's next request of another ride, and whether that ride was completed.
+
+    A passenger's requests and cancellations are read once, from the latest
+    to the earliest.  Each request carries the next one of a different ride
+    along, for cancellations whose own ride is requested again.
+    """
+    events = silver.where(F.col("ride_id") != "").select("ride_id", "status", "passenger_id", "timestamp")
+    cancelled = events.where(F.col("status") == CANCELLED).groupBy("ride_id").agg(F.min(F.struct("timestamp", "passenger_id")).alias("c")).select(
+        "ride_id", F.col("c.passenger_id").alias("passenger_id"), F.col("c.timestamp").alias("timestamp"))
+
+    requests = events.where((F.col("status") == "requested") & F.col("passenger_id").isNotNull())
+    last_ride = F.lag("ride_id").over(Window.partitionBy("passenger_id").orderBy("timestamp", "ride_id"))
+    requests = requests.select("ride_id", "passenger_id", "timestamp", F.lit(0).alias("is_end"), (~last_ride.eqNullSafe(F.col("ride_id"))).alias("is_other"))
+    moves = requests.union(cancelled.where("passenger_id is not null").select("*", F.lit(1), F.lit(False)))
+    later = Window.partitionBy("passenger_id").orderBy(F.desc("timestamp"), F.desc("is_end"), F.desc("ride_id")).rowsBetween(Window.unboundedPreceding, -1)
+    request = F.struct(F.col("ride_id").alias("next_ride_id"), F.col("timestamp").alias("next_requested_at"))
+    moves = moves.withColumn("other", F.last(F.when(F.col("is_other"), request), ignorenulls=True).over(later))
+    moves = moves.withColumn("next", F.last(F.when(F.col("is_end") == 0, F.struct(request.alias("r"), "other")), ignorenulls=True).over(later))
+    following = F.when(F.col("next.r.next_ride_id") == F.col("ride_id"), F.col("next.other")).otherwise(F.col("next.r"))
+    found = moves.where("is_end = 1").select("ride_id", "passenger_id", F.col("timestamp").alias("cancelled_at"), following.alias("f")).select(
+        "ride_id", "passenger_id", "cancelled_at", "f.*")
+    unknown = cancelled.where("passenger_id is null").select("ride_id", "passenger_id", F.col("timestamp").alias("cancelled_at"),
+                                                            F.lit(None).cast("string"), F.lit(None).cast("timestamp"))
+    done = events.where(F.col("status") == COMPLETED).select(F.col("ride_id").alias("next_ride_id"), F.lit(True).alias("done")).distinct()
+    return found.union(unknown).join(done, "next_ride_id", "left").select(
+        "ride_id", "passenger_id", "cancelled_at", "next_ride_id", "next_requested_at",
+        F.when(F.col("next_ride_id").isNotNull(), F.coalesce("done", F.lit(False))).alias("next_completed"))
+
+
+# DuckDB statements of the same results over a view ``ride_silver``.
+
+DRIVER_SHIFTS_SQL = f"""
+WITH events AS (
+  SELECT driver_id, "timestamp" AS event_time, CASE WHEN status = 'completed' AND ride_id IS NOT NULL THEN fare END AS fare,
+         epoch_us("timestamp") - lag(epoch_us("timestamp")) OVER (PARTITION BY driver_id ORDER BY "timestamp") AS gap
+  FROM ride_silver WHERE driver_id IS NOT NULL
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE gap IS NULL OR gap > 7200000000) OVER (PARTITION BY driver_id ORDER BY event_time) AS shift FROM events
+), shifts AS (
+  SELECT driver_id, min(event_time) AS shift_start, max(event_time) AS shift_end, count(*) AS event_count, count(fare) AS ride_count,
+         coalesce({_cents_sum_sql("fare")}, 0) AS revenue
+  FROM numbered GROUP BY driver_id, shift
+)
+SELECT *, CASE WHEN shift_end > shift_start THEN revenue / ((epoch_us(shift_end) - epoch_us(shift_start)) / 3600000000.0) END FROM shifts
+"""
+
+REBOOKINGS_SQL = """
+WITH events AS (SELECT * FROM ride_silver WHERE ride_id <> ''),
+cancelled AS (SELECT ride_id, arg_min(struct_pack(p := passenger_id), "timestamp").p AS passenger_id, min("timestamp") AS cancelled_at
+              FROM events WHERE status = 'cancelled' GROUP BY ride_id),
+found AS (SELECT c.ride_id, min(struct_pack(at := r."timestamp", ride := r.ride_id)) AS n
+          FROM cancelled c JOIN events r ON r.passenger_id = c.passenger_id AND r.ride_id <> c.ride_id
+           AND r."timestamp" > c.cancelled_at AND r.status = 'requested' GROUP BY c.ride_id)
+SELECT c.*, n.ride, n.at, CASE WHEN n IS NOT NULL THEN n.ride IN (SELECT ride_id FROM events WHERE status = 'completed') END
+FROM cancelled c LEFT JOIN found USING (ride_id)
+"""

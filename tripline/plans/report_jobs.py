@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripline.operators import forecast, ingest, marts, reports
+from tripline.functions.dates import utc_date
+from tripline.operators import drift, fares, forecast, ingest, marts, overlap, reports
 from tripline.plans import gold_jobs, tables
 from tripline.schemas import GOLD_TABLES
 from tripline.session import run_folder
@@ -53,3 +55,37 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "demand-forecast")
     materialize(forecast.demand_forecast(tables.silver(spark, data_dir)), folder)
     return spark.read.parquet(folder)
+
+
+def driver_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shifts of each driver with length, rides and revenue per hour, to watch working hours and pay."""
+    return reports.driver_shifts(tables.silver(spark, data_dir))
+
+
+def rebookings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What passengers of cancelled rides requested next, to tell lost demand from delayed demand."""
+    return reports.rebookings(tables.silver(spark, data_dir))
+
+
+def null_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored alerts on columns that are suddenly more or less often null than in the week before."""
+    folder = run_folder(spark, "null-drift")
+    materialize(drift.null_drift(tables.silver(spark, data_dir)), folder)
+    return spark.read.parquet(folder)
+
+
+def duplicate_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of silver and gold tables that share values, to spot redundant data and possible join keys."""
+    gold = tables.gold_from_silver(spark, data_dir, "duplicate-columns")
+    return overlap.common_values({"silver": tables.silver(spark, data_dir), **gold})
+
+
+def upfront_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted and final fares of the last week's requests, by a stored model of the rides before them."""
+    folder = run_folder(spark, "upfront-fares")
+    materialize(fares.priced_rides(tables.silver(spark, data_dir)), f"{folder}/rides")
+    rides = spark.read.parquet(f"{folder}/rides")
+    start = F.lit(fares.held_out_start(rides)).cast("date")
+    materialize(fares.fare_model(rides.where((utc_date("requested_at") < start) & (utc_date("completed_at") < start))), f"{folder}/model")
+    recent = rides.where(utc_date("requested_at") >= start).drop("completed_at")
+    return fares.predicted_fares(recent, spark.read.parquet(f"{folder}/model"))
