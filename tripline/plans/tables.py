@@ -89,11 +89,15 @@ def refresh_gold(
     """Store the six gold tables (see ``store_gold``) and make them readable by name.
 
     With ``database`` the names last in that catalog database; without it
-    they are views of this session.
+    they are views of this session.  Each refresh has a new folder under
+    ``gold_root``, and the names are switched once all tables are complete:
+    a refresh that fails leaves the former tables readable.  Folders of former
+    refreshes stay until they are removed by hand.
     """
-    stored = store_gold(silver_df, gold_root)
+    folder = run_folder(spark, "refresh", gold_root)
+    stored = store_gold(silver_df, folder)
     for name in stored:
-        register(spark, name, f"{gold_root}/{name}", database)
+        register(spark, name, f"{folder}/{name}", database)
     return stored
 
 
