@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tripline.llm import jobs
+from tripline.llm import jobs, language_model
 from tripline.llm.benchmark_leaks import benchmark_leaks
-from tripline.llm.language_model import score_texts, train
+from tripline.llm.language_model import score_texts
 from tripline.llm.nearest_vectors import top_inner_products
 from tripline.llm.site_lines import drop_site_lines
 from tripline.llm.text import words
@@ -76,7 +76,25 @@ def test_language_model_counts_and_normalisation(spark):
         assert math.isclose(r.base_score, want, rel_tol=1e-9) and r.n_tokens == len(tokens) and r.n_known == sum(w in counts for w in tokens)
         assert r.train_tokens == total and r.score < 0
     assert score_texts(docs, training.limit(0)).where("n_known = 0").count() == 5
-    assert np.allclose(np.exp(train(np.random.default_rng(0).integers(0, 9, (12, 12)).astype(float))).sum(1), 1)
+
+
+def test_language_model_is_normalised_in_any_blocks(monkeypatch):
+    pairs = np.random.default_rng(0).integers(0, 900, (12, 12)).astype(np.float32)
+    pairs += pairs.T  # each symbol precedes as many tokens as it has itself
+    for size in (12 * 12, 12 * 5):
+        monkeypatch.setattr(language_model, "BLOCK_PAIRS", size)
+        blocks = language_model.block_count(12)
+        model = language_model.train(lambda k: pairs[k::blocks], pairs.sum(0))
+        likely = np.array([[math.exp(model.logs(np.array([u]), np.array([w]))) for w in range(12)] for u in range(12)])
+        assert np.allclose(likely.sum(1), 1, atol=1e-4) and np.abs(likely - pairs / pairs.sum(1, keepdims=True)).max() < 0.05
+
+
+def test_more_words_have_a_symbol_in_a_larger_corpus(spark):
+    def symbols(types):
+        counts = spark.createDataFrame([(b"w%d" % k, 10) for k in range(types)], "word binary, n long")
+        return len(set(language_model.vocabulary(counts, 5).symbols))
+
+    assert 8 * 10 < symbols(100) < symbols(800) < symbols(6400)
 
 
 def test_language_model_beats_single_tokens_on_held_out_texts(spark, small):

@@ -3,18 +3,20 @@
 The neural model predicts symbols: each of the most frequent words is one,
 and all other words are grouped by their last two bytes.  A word of a group
 gets the group's probability times its share of the group's corpus counts.
-The model's vectors are trained in numpy by noise-contrastive estimation on
-the counts of neighbouring symbols, taken over the whole training corpus, so
-neither the memory nor the time of training grows with the corpus.  One
-matrix product gives the normalised probabilities of all symbols after each.
+The number of words with a symbol of their own grows with the cube root of
+the training tokens, so that their vectors always fit in memory.  The vectors
+are trained in numpy by noise-contrastive estimation on the counts of
+neighbouring symbols over the whole training corpus, one block of preceding
+symbols at a time.  Matrix products of such blocks give the normalisers.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,6 +33,10 @@ FREQUENT_SHARE = 1e-6
 #: Distinct words or pairs that a task counts before it passes the counts on.
 COUNTED = 1_000_000
 PRIOR = 100
+#: Words with a symbol of their own, for each unit of the cube root of the training tokens.
+OWN_WORDS = 8
+#: Pairs of symbols that training and normalising look at together.
+BLOCK_PAIRS = 4_000_000
 
 
 def word_counts(docs: DataFrame, text_col: str) -> DataFrame:
@@ -54,12 +60,13 @@ def word_counts(docs: DataFrame, text_col: str) -> DataFrame:
 
 @dataclass
 class Vocabulary:
-    """Frequent words with their counts, most frequent first; the first `own` and the end have a symbol of their own."""
+    """Frequent words with their counts, most frequent first; the first ones and the end have a symbol of their own."""
 
     index: dict[bytes, int]
     counts: np.ndarray
     symbols: np.ndarray
     endings: dict[bytes, int]
+    totals: np.ndarray  # by symbol: its tokens in training
     masses: np.ndarray  # by symbol: its words' counts, each plus a half, and a half for unseen words of a group
     tokens: int
     types: int
@@ -73,7 +80,7 @@ class Vocabulary:
         return at, symbols
 
 
-def vocabulary(counts: DataFrame, own: int, groups: int) -> Vocabulary:
+def vocabulary(counts: DataFrame, groups: int) -> Vocabulary:
     """counts: a stored table of (word, n)."""
     tokens, types = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = counts.where(F.col("n") >= tokens * FREQUENT_SHARE).toPandas()
@@ -81,7 +88,7 @@ def vocabulary(counts: DataFrame, own: int, groups: int) -> Vocabulary:
     frequent["word"] = frequent["word"].map(bytes)
     frequent = frequent.groupby("word", as_index=False)["n"].sum().sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
     index = {w: k for k, w in enumerate(frequent["word"])}
-    single = [w for w in frequent["word"][:own] if w != END] + [END]
+    single = [w for w in frequent["word"][:math.ceil(OWN_WORDS * float(tokens) ** (1 / 3))] if w != END] + [END]
 
     ending = F.substring("word", -2, 2).alias("ending")
     masses = {bytes(e): (total, n) for e, total, n in counts.groupBy(ending).agg(F.sum("n"), F.count("*")).collect()}  # at most 65,793 rows
@@ -92,71 +99,125 @@ def vocabulary(counts: DataFrame, own: int, groups: int) -> Vocabulary:
     grouped = sorted((e for e in masses if masses[e][1] > 0), key=lambda e: (-masses[e][0], e))[:groups]
     endings = {e: k + 1 for k, e in enumerate(grouped)}  # symbol 0 has all other words
     sizes = np.full(1 + len(grouped) + len(single), 0.5)
+    totals = np.zeros(len(sizes))
     for e, (total, n) in masses.items():
         sizes[endings.get(e, 0)] += total + 0.5 * n
+        totals[endings.get(e, 0)] += total
     symbols = np.array([endings.get(w[-2:], 0) for w in index] + [0])
     for k, w in enumerate(single, 1 + len(grouped)):
-        symbols[index[w]], sizes[k] = k, frequent["n"][index[w]] + 0.5
-    return Vocabulary(index, frequent["n"].to_numpy(np.float64), symbols, endings, sizes, tokens, types)
+        symbols[index[w]], totals[k], sizes[k] = k, frequent["n"][index[w]], frequent["n"][index[w]] + 0.5
+    return Vocabulary(index, frequent["n"].to_numpy(np.float64), symbols, endings, totals, sizes, tokens, types)
 
 
-def neighbours(docs: DataFrame, text_col: str, known: Vocabulary) -> np.ndarray:
-    """How often each symbol follows each other one, over all texts: a matrix with a row for each preceding symbol."""
-    size, end = len(known.masses), known.symbols[known.index[END]]
+def neighbours(docs: DataFrame, text_col: str, known: Vocabulary) -> DataFrame:
+    """(context, symbol, n): how often each symbol follows each other one, over all texts."""
+    size, end = len(known.totals), known.symbols[known.index[END]]
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = np.zeros(size * size, np.int64)
+        found: list[np.ndarray] = []
         for frame in frames:
             for text in frame["text"]:
                 symbols = known.encode([*words(text), END])[1]
-                np.add.at(seen, np.append(end, symbols[:-1]) * size + symbols, 1)
-        pairs = np.flatnonzero(seen)
-        yield pd.DataFrame({"pair": pairs, "n": seen[pairs]})
+                found.append(np.append(end, symbols[:-1]) * size + symbols)
+            if sum(map(len, found)) > BLOCK_PAIRS:
+                yield counted(found)
+                found = []
+        if found:
+            yield counted(found)
 
-    found = docs.select(F.col(text_col).alias("text")).mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    matrix = np.zeros(size * size)
-    matrix[found["pair"]] = found["n"]
-    return matrix.reshape(size, size)
+    def counted(found: list[np.ndarray]) -> pd.DataFrame:
+        pairs, n = np.unique(np.concatenate(found), return_counts=True)
+        return pd.DataFrame({"pair": pairs, "n": n})
 
+    found = docs.select(F.col(text_col).alias("text")).mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return found.select(F.floor(F.col("pair") / size).cast("int").alias("context"), (F.col("pair") % size).cast("int").alias("symbol"), "n")
 
-def train(pairs: np.ndarray, width: int = 48, noise: int = 20, steps: int = 150, rate: float = 0.03, seed: int = 5) -> np.ndarray:
-    """Log-probabilities (base e) of each symbol after each other one.
 
-    The score of w after u is (C r_u) r_w + b_w.  Noise-contrastive
-    estimation tells the pairs of the corpus from pairs whose second symbol
-    is noise, `noise` for each true one; both are summed over all pairs.
-    Each symbol is taken to precede PRIOR more tokens in their overall
-    shares, so that rare ones say little.
+@dataclass
+class Bilinear:
+    """The log-probability (base e) of w after u is before[u] . after[w] + bias[w] - norms[u]."""
+
+    before: np.ndarray
+    after: np.ndarray
+    bias: np.ndarray
+    norms: np.ndarray
+
+    def logs(self, contexts: np.ndarray, symbols: np.ndarray) -> float:
+        """The sum over pairs of a symbol and the one before it."""
+        total = 0.0
+        for at in range(0, len(symbols), 1 << 16):
+            u, w = contexts[at:at + (1 << 16)], symbols[at:at + (1 << 16)]
+            total += float((np.einsum("ij,ij->i", self.before[u], self.after[w]) + self.bias[w] - self.norms[u]).sum(dtype=np.float64))
+        return total
+
+
+def block_count(size: int) -> int:
+    """Blocks of contexts for `size` symbols; block k has the contexts k, k + blocks, and so on."""
+    return -(-size * size // BLOCK_PAIRS)
+
+
+def train(pairs: Callable[[int], np.ndarray], totals: np.ndarray, width: int = 48, noise: int = 20, rate: float = 0.03, seed: int = 5) -> Bilinear:
+    """The model of which symbol follows which.
+
+    pairs: gives the counts of one block, with a row for each of its contexts
+    and a column for each symbol.  totals: tokens of each symbol.  The score
+    of w after u is (C r_u) r_w + b_w.  Noise-contrastive estimation tells the
+    pairs of the corpus from pairs whose second symbol is noise, `noise` for
+    each true one; both are summed over all pairs of a block.  Each symbol is
+    taken to precede PRIOR more tokens in their overall shares, so that rare
+    ones say little.
     """
-    size, random = len(pairs), np.random.default_rng(seed)
-    follows = (pairs.sum(0) + 0.5) / (pairs.sum() + 0.5 * size)
-    pairs = pairs + PRIOR * follows
-    total = pairs.sum()
-    true = (pairs / total).astype(np.float32)
-    false = (noise * pairs.sum(1, keepdims=True) / total * follows).astype(np.float32)
+    size, random = len(totals), np.random.default_rng(seed)
+    blocks = block_count(size)
+    steps = 120 + 30 * blocks
+    follows = ((totals + 0.5) / (totals.sum() + 0.5 * size)).astype(np.float32)
+    every = (totals.sum() + PRIOR * size) / blocks
     weights = [random.normal(0, 0.1, (size, width)), np.eye(width), np.log(follows)]  # r, C, b
     weights = [w.astype(np.float32) for w in weights]
-    offset = np.log(noise * follows).astype(np.float32)
+    offset = np.log(noise * follows)
     means, squares = [0 * w for w in weights], [0 * w for w in weights]
     for step in range(1, steps + 1):
         r, c, b = weights
-        before = r @ c
+        block = slice(step % blocks, None, blocks)
+        true = (pairs(step % blocks) + PRIOR * follows) / np.float32(every)
+        false = (noise * (totals[block, None] + PRIOR) / every).astype(np.float32) * follows
+        before = r[block] @ c
         likely = 1 / (1 + np.exp(offset - b - before @ r.T))
         change = true - (true + false) * likely
         by_context = change @ r
-        slopes = [change.T @ before + by_context @ c.T, r.T @ by_context, change.sum(0)]
+        slopes = [change.T @ before, r[block].T @ by_context, change.sum(0)]
+        slopes[0][block] += by_context @ c.T
         for k, slope in enumerate(slopes):
             means[k] = 0.9 * means[k] + 0.1 * slope
             squares[k] = 0.99 * squares[k] + 0.01 * slope**2
-            scale = rate * min(1, 2 - 2 * step / steps)
-            weights[k] = weights[k] + scale * means[k] / (1 - 0.9**step) / (np.sqrt(squares[k] / (1 - 0.99**step)) + 1e-9)
+            scale = np.float32(rate * min(1, 2 - 2 * step / steps))
+            weights[k] = weights[k] + scale * means[k] / np.float32(1 - 0.9**step) / (np.sqrt(squares[k] / np.float32(1 - 0.99**step)) + np.float32(1e-9))
     r, c, b = weights
-    scores = (r @ c @ r.T + b).astype(np.float64)
-    scores -= scores.max(1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(1, keepdims=True))
+    before, norms = r @ c, np.zeros(size, np.float32)
+    for k in range(blocks):
+        scores = before[k::blocks] @ r.T + b
+        most = scores.max(1)
+        norms[k::blocks] = most + np.log(np.exp(scores - most[:, None]).sum(1, dtype=np.float64))
+    return Bilinear(before, r, b, norms)
+
+
+def trained(docs: DataFrame, text_col: str, known: Vocabulary) -> Bilinear:
+    """The model of all texts; a few blocks of pair counts are in memory at once, the others stay stored."""
+    size = len(known.totals)
+    blocks = block_count(size)
+    pairs = stored(neighbours(docs, text_col, known).withColumn("block", F.col("context") % blocks).repartitionByRange("block").sortWithinPartitions("block"), "pairs")
+
+    @lru_cache(8)
+    def block(k: int) -> np.ndarray:
+        found = pairs.where(F.col("block") == k).toPandas()
+        matrix = np.zeros((len(range(k, size, blocks)), size), np.float32)
+        matrix[found["context"] // blocks, found["symbol"]] = found["n"]
+        return matrix
+
+    return train(block, known.totals)
 
 
-def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text", own: int = 768, groups: int = 254) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text", groups: int = 254) -> DataFrame:
     """Log-probabilities (base 10) of all texts in docs, learned from all texts in training.
 
     Tokens are the words, A-Z lower-cased, and one end.  Returns for each row
@@ -167,8 +228,8 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     with no training text all tokens are unknown.
     """
     counts = stored(word_counts(training, text_col), "words")
-    known = vocabulary(counts, own, groups)
-    model = (train(neighbours(training, text_col, known)) / math.log(10)).astype(np.float32)
+    known = vocabulary(counts, groups)
+    model = trained(training, text_col, known)
     all_tokens = math.log10(known.tokens + 0.5 * (known.types + 1))
     word_logs = np.append(np.log10(known.counts + 0.5), math.log10(0.5))  # the last one is for words that aren't kept
     shares = np.log10(known.masses)
@@ -183,7 +244,7 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
                 logs = word_logs[at].sum()
                 rare = Counter(tokens[k] for k in np.flatnonzero(at < 0).tolist())
                 rows.append((len(tokens), int((known.counts[at[at >= 0]] > 0).sum()), logs - len(tokens) * all_tokens,
-                             logs - shares[symbols].sum() + model[np.append(end, symbols[:-1]), symbols].sum(dtype=np.float64),
+                             logs - shares[symbols].sum() + model.logs(np.append(end, symbols[:-1]), symbols) / math.log(10),
                              list(rare), list(rare.values())))
             yield pd.DataFrame(rows, columns=["n_tokens", "n_known", "base_score", "score", "rare", "times"]).assign(id=frame["id"].astype("Int64"))
 
