@@ -36,7 +36,9 @@ PRIOR = 100
 #: Words with a symbol of their own, for each unit of the cube root of the training tokens.
 OWN_WORDS = 8
 #: Pairs of symbols that training and normalising look at together.
-BLOCK_PAIRS = 4_000_000
+BLOCK_PAIRS = 1_000_000
+#: Tokens whose pairs a task holds before it counts them.
+COUNTED_TOKENS = 4_000_000
 
 
 def word_counts(docs: DataFrame, text_col: str) -> DataFrame:
@@ -119,7 +121,7 @@ def neighbours(docs: DataFrame, text_col: str, known: Vocabulary) -> DataFrame:
             for text in frame["text"]:
                 symbols = known.encode([*words(text), END])[1]
                 found.append(np.append(end, symbols[:-1]) * size + symbols)
-            if sum(map(len, found)) > BLOCK_PAIRS:
+            if sum(map(len, found)) > COUNTED_TOKENS:
                 yield counted(found)
                 found = []
         if found:
@@ -207,11 +209,17 @@ def trained(docs: DataFrame, text_col: str, known: Vocabulary) -> Bilinear:
     blocks = block_count(size)
     pairs = stored(neighbours(docs, text_col, known).withColumn("block", F.col("context") % blocks).repartitionByRange("block").sortWithinPartitions("block"), "pairs")
 
-    @lru_cache(8)
+    place = (F.floor(F.col("context") / blocks) * size + F.col("symbol")).cast("int").alias("place")
+
+    @lru_cache(64)
+    def found(k: int) -> tuple[np.ndarray, np.ndarray]:
+        rows = pairs.where(F.col("block") == k).select(place, F.col("n").cast("float").alias("n")).toPandas()
+        return rows["place"].to_numpy(), rows["n"].to_numpy()
+
     def block(k: int) -> np.ndarray:
-        found = pairs.where(F.col("block") == k).toPandas()
+        places, n = found(k)
         matrix = np.zeros((len(range(k, size, blocks)), size), np.float32)
-        matrix[found["context"] // blocks, found["symbol"]] = found["n"]
+        matrix.ravel()[places] = n
         return matrix
 
     return train(block, known.totals)
