@@ -114,6 +114,11 @@ def parse_payload(bronze: DataFrame, keep: Sequence[str] = LINEAGE, more_fields:
     return bronze.select(*keep, F.inline_outer(_read_event("payload", fields)))
 
 
+def payload_texts(payload: str, keys: Sequence[str]) -> Column:
+    """Array with one struct of the texts under these keys; empty unless the payload is one JSON object."""
+    return F.coalesce(_read_json(payload, T.StructType([T.StructField(key, T.StringType()) for key in keys])), F.array())
+
+
 def payload_types(payload: str) -> Column:
     """Map from each top-level key of a payload to the JSON type of its value; null unless it is one JSON object."""
     values = F.get(_read_json(payload, T.MapType(T.StringType(), T.VariantType())), F.lit(0))
@@ -205,9 +210,13 @@ def clean_events(bronze: DataFrame, watermark: str | None = None) -> DataFrame:
     return with_event_date(unique).select(*SILVER_COLUMNS)
 
 
-def dated_events(bronze: DataFrame) -> DataFrame:
-    """Silver events as ``clean_events`` gives them, but with all copies, for writers that drop these themselves."""
-    return with_event_date(require_fields(parse_events(bronze, keep=()))).select(*SILVER_COLUMNS)
+def dated_events(bronze: DataFrame, more_fields: Sequence[str] = ()) -> DataFrame:
+    """Silver events as ``clean_events`` gives them, but with all copies, for writers that drop these themselves.
+
+    ``more_fields`` names further payload keys, which follow as text columns.
+    """
+    events = flatten_events(parse_payload(bronze, (), more_fields), more_fields)
+    return with_event_date(require_fields(events)).select(*SILVER_COLUMNS, *more_fields)
 
 
 def rejected_messages(bronze: DataFrame) -> DataFrame:

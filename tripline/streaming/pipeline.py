@@ -15,7 +15,7 @@ a fresh checkpoint when switching between the two.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -120,6 +120,7 @@ def start_dated_silver(
     checkpoint: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    more_fields: Sequence[str] = (),
 ) -> StreamingQuery:
     """Follow bronze like ``start_silver``, but without deduplication state.
 
@@ -127,9 +128,11 @@ def start_dated_silver(
     stream keeps nothing however long it runs, and events of any age are
     still accepted.  Readers may see part of a batch while it is being added;
     a table written by ``start_silver`` shows whole batches only.
+    ``more_fields`` names further payload keys to store as text; for a table
+    in service, see ``plans.payload_columns``.
     """
     bronze = read_table_stream(spark, bronze_path, BRONZE, max_files_per_trigger=max_files_per_trigger, options=REWRITTEN)
-    return start_dated_appends(dated_events(bronze), silver_path, checkpoint, DEDUP_KEY, trigger)
+    return start_dated_appends(dated_events(bronze, more_fields), silver_path, checkpoint, DEDUP_KEY, trigger)
 
 
 def start_replay(
