@@ -33,8 +33,8 @@ FILTER_BITS, PART_BITS = 1 << 26, 1 << 15
 #: A phrase with more than one in this many of all words is hot and its stripe is split; no more phrases of a length than this can be hot.
 HOT_PHRASES = 1000
 
-#: Bytes of text that a task counts at once.
-SLICE = 1 << 23
+#: Bytes of text that a task counts at once, and bytes of stripes that it adds up at once.
+SLICE, MERGED_BYTES = 1 << 22, 1 << 24
 
 MARKS = b".,;:!?\n\x0b\x0c\r"
 KEY = ["lang", "part", "prefix"]
@@ -66,12 +66,18 @@ def phrase_hash(words: Column) -> Column:
 
 def _slices(texts: pd.Series) -> Iterator[bytes]:
     """The texts with every mark as a full stop, cut at marks into parts of bounded size."""
-    whole = b".".join(t.encode("utf-8", "replace") for t in texts).lower().translate(bytes.maketrans(MARKS, b"." * len(MARKS)))
-    start = 0
-    while start < len(whole):
-        end = len(whole) if len(whole) - start <= SLICE else whole.rfind(b".", start, start + SLICE) + 1 or whole.find(b".", start) + 1 or len(whole)
-        yield whole[start:end]
-        start = end
+    held, size = [], 0
+    for k, text in enumerate(texts, 1):
+        held.append(text.encode("utf-8", "replace"))
+        size += len(held[-1])
+        if size < SLICE and k < len(texts):
+            continue
+        whole = b".".join([*held, b""] if k < len(texts) else held).lower().translate(bytes.maketrans(MARKS, b"." * len(MARKS)))
+        held, size, start = [], 0, 0
+        while start < len(whole):
+            end = len(whole) if len(whole) - start <= SLICE * 5 // 4 else whole.rfind(b".", start, start + SLICE) + 1 or whole.find(b".", start) + 1 or len(whole)
+            yield whole[start:end]
+            start = end
 
 
 def _joined(texts: pa.Array, ends: np.ndarray, mark: str) -> pa.Array:
@@ -116,10 +122,18 @@ def _count(lang: str, text: bytes, frequent: list[Frequent], longest: int, hot:
         prefix = np.unique(prefix * size + codes[at + order], return_inverse=True)[1]
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of bounded size, though never less than a row."""
+    for batch in batches:
+        rows = max(1, len(batch) * MERGED_BYTES // max(1, batch.nbytes))
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def _merge(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
     """Add up the stripes of each part, whose rows follow each other; words below `least` join the rest under the empty word."""
     held = None
-    for batch in itertools.chain(batches, [None]):
+    for batch in itertools.chain(_pieces(batches), [None]):
         rows = held
         if batch is not None and len(batch):
             lines = [pa.compute.split_pattern(batch[c], "\n") for c in ("prefix", "next", "n")]
