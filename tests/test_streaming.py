@@ -9,6 +9,7 @@ from tripline.operators import ingest
 from tripline.plans import ingest_jobs, tables
 from tripline.schemas import BRONZE, SILVER
 from tripline.session import run_folder
+from tripline.sources.topic import landed_positions
 from tripline.streaming import jobs as stream_jobs
 from tripline.streaming.pipeline import DRAIN, run_until_done, start_bronze, start_silver
 
@@ -51,6 +52,27 @@ def test_restart_resumes_and_dedup_state_survives(spark):
     assert stored.where((F.col("ride_id") == "r2")).select("day").collect()[0][0] == 26
 
 
+def test_a_topic_partition_without_messages_left_counts_as_lost(spark):
+    root = run_folder(spark, "test-loss")
+
+    def deliver(indices):
+        envelope(spark, indices).withColumn("partition", F.col("offset").cast("int") % 2).write.mode("overwrite").parquet(f"{root}/topic")
+
+    def land():
+        run_until_done(start_bronze(spark, f"{root}/topic", f"{root}/bronze", f"{root}/cp", DRAIN, fail_on_data_loss=True))
+        return spark.read.schema(BRONZE).parquet(f"{root}/bronze")
+
+    deliver([0, 1, 2])
+    land()
+    deliver([1, 2, 3, 4])
+    landed = land()
+    for table in (landed, landed.where("false")):  # known positions stay known without reading their files again
+        assert sorted(map(tuple, landed_positions(table, f"{root}/cp/positions").collect())) == [("rides", 0, 4), ("rides", 1, 3)]
+    deliver([4])
+    with pytest.raises(RuntimeError, match="partition 1 of rides may have lost messages after offset 3: none are left"):
+        land()
+
+
 def test_idle_restart_adds_nothing(spark):
     root = run_folder(spark, "test-idle")
     envelope(spark).write.parquet(f"{root}/topic")

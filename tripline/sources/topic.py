@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripline.schemas import ENVELOPE
-from tripline.sources.tables import read_table_stream
+from tripline.session import run_folder
+from tripline.sources.tables import path_exists, read_table_stream, subfolders
 
 _ENVELOPE_COLUMNS = [f.name for f in ENVELOPE.fields]
 
@@ -48,15 +49,32 @@ def read_topic(
     return df.select(*_ENVELOPE_COLUMNS)
 
 
-def lost_offsets(landed: DataFrame, available: DataFrame) -> DataFrame:
+def landed_positions(landed: DataFrame, store: str) -> DataFrame:
+    """The newest landed offset of each topic partition (topic, partition, landed), kept in a folder from call to call.
+
+    Only files of the landed table that came since the last call are read.
+    """
+    spark, columns = landed.sparkSession, "topic string, partition int, landed long, modified timestamp"
+    earlier = [run for run in subfolders(spark, store) if path_exists(spark, f"{run}/_SUCCESS")]
+    known = spark.read.schema(columns).parquet(*earlier) if earlier else spark.createDataFrame([], columns)
+    modified = F.col("_metadata.file_modification_time")
+    last = known.agg(F.max("modified")).first()[0]
+    new = landed.where(modified >= F.lit(last)) if last else landed
+    new = new.groupBy("topic", "partition").agg(F.max("offset").alias("landed"), F.max(modified).alias("modified"))
+    run = run_folder(spark, "positions", store)
+    new.write.parquet(run)
+    return known.union(spark.read.schema(columns).parquet(run)).groupBy("topic", "partition").agg(F.max("landed").alias("landed"))
+
+
+def lost_offsets(positions: DataFrame, available: DataFrame) -> DataFrame:
     """Topic partitions whose oldest available message is not the next one after the newest landed, or older.
 
-    What lay between was deleted before it was read.  Columns: topic,
-    partition, landed (offset), oldest (offset).
+    What lay between was deleted before it was read.  A partition without any
+    message counts too, as unread ones may have been deleted with the others.
+    Columns: topic, partition, landed (offset), oldest (offset, or null).
     """
-    newest = landed.groupBy("topic", "partition").agg(F.max("offset").alias("landed"))
     oldest = available.groupBy("topic", "partition").agg(F.min("offset").alias("oldest"))
-    return newest.join(oldest, ["topic", "partition"]).where(F.col("oldest") > F.col("landed") + 1)
+    return positions.join(oldest, ["topic", "partition"], "left").where(F.col("oldest").isNull() | (F.col("oldest") > F.col("landed") + 1))
 
 
 def read_topic_batch(

@@ -27,7 +27,7 @@ from tripline.schemas import BRONZE, SILVER
 from tripline.sources.sinks import DATE_PARTS, append_stream
 from tripline.sources.tables import path_exists, read_table, read_table_stream
 from tripline.streaming.dated_appends import start_dated_appends
-from tripline.sources.topic import lost_offsets, read_topic, read_topic_batch
+from tripline.sources.topic import landed_positions, lost_offsets, read_topic, read_topic_batch
 
 DRAIN = {"availableNow": True}
 
@@ -79,9 +79,11 @@ def start_bronze(
     ``fail_on_data_loss``: then the start fails and nothing is landed.
     """
     if fail_on_data_loss and not servers and path_exists(spark, bronze_path):
-        lost = lost_offsets(read_table(spark, bronze_path, fmt, BRONZE), read_topic_batch(spark, topic_location)).head()
+        positions = landed_positions(read_table(spark, bronze_path, fmt, BRONZE), f"{checkpoint}/positions")
+        lost = lost_offsets(positions, read_topic_batch(spark, topic_location)).head()
         if lost:
-            raise RuntimeError(f"partition {lost.partition} of {lost.topic} lost messages after offset {lost.landed}: the oldest is {lost.oldest}")
+            left = "none are left" if lost.oldest is None else f"the oldest is {lost.oldest}"
+            raise RuntimeError(f"partition {lost.partition} of {lost.topic} may have lost messages after offset {lost.landed}: {left}")
     source = read_topic(spark, topic_location, topic=topic, servers=servers, fail_on_data_loss=fail_on_data_loss)
     return append_stream(land_raw(source), bronze_path, checkpoint, DATE_PARTS, fmt, trigger, None)
 
