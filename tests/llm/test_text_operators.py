@@ -89,6 +89,26 @@ def test_language_model_is_normalised_in_any_blocks(monkeypatch):
         assert np.allclose(likely.sum(1), 1, atol=1e-4) and np.abs(likely - pairs / pairs.sum(1, keepdims=True)).max() < 0.05
 
 
+def test_pair_counts_are_fetched_once_for_all_of_the_training(spark, monkeypatch):
+    docs = spark.createDataFrame([(" ".join(f"w{k}" for k in range(10, 80)),), ("w10 w11",)], "text string")
+    known = language_model.vocabulary(language_model.word_counts(docs, "text"), 254)
+    size = len(known.totals)
+    assert size > 64
+    monkeypatch.setattr(language_model, "BLOCK_PAIRS", size)  # a block for each symbol
+
+    def look_twice(pairs, totals):
+        first = np.concatenate([pairs(k) for k in range(size)])
+        spark.sparkContext.setJobGroup("second look", "")
+        second = np.concatenate([pairs(k) for k in range(size)])
+        return first, second, spark.sparkContext.statusTracker().getJobIdsForGroup("second look")
+
+    monkeypatch.setattr(language_model, "train", look_twice)
+    first, second, jobs = language_model.trained(docs, "text", known)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not jobs
+    assert first.sum() == known.tokens == 74 and first.max() == 2 and (first == second).all()
+
+
 def test_more_words_have_a_symbol_in_a_larger_corpus(spark):
     def symbols(types):
         counts = spark.createDataFrame([(b"w%d" % k, 10) for k in range(types)], "word binary, n long")
