@@ -51,7 +51,7 @@ EDGES = [
     '{"Ride_id": "a", "timestamp": ""}',
     '{"ride_id": "", "status": "", "dest_lat": 1.5, "destination_lat": 2.5, "destination_lon": 3.5}',
     '{"ride_id": "abc", "status": "req',
-    "{'ride_id': 'a'}", '{"ride_id": "a"} trailing', '{"ride_id": "a"}, {"ride_id": "b"}', '{"ride_id": "a"} {}',
+    "{'ride_id': 'a'}", '{"ride_id": "a"} trailing', '{"ride_id": "a"}] trailing', '{"ride_id": "a"}, {"ride_id": "b"}', '{"ride_id": "a"} {}',
     '{"ride_id": "a", "fare": "+INF", "rating": "-INF", "dest_lat": "+Infinity", "status": "+INF"}',
     '{"ride_id": "a", "fare": +INF}', '{"ride_id": "a", "fare" : -INF, "rating": 1}', '{"ride_id": "a", "fare": +Infinity}',
     '{"ride_id": "a", "timestamp": 1777872472000000}', '{"ride_id": "a", "timestamp" : -99999999999999999999999999999999999999999, "fare": 2}',

@@ -9,6 +9,7 @@ from tripline.operators import ingest
 from tripline.plans import ingest_jobs, tables
 from tripline.schemas import BRONZE, SILVER
 from tripline.session import run_folder
+from tripline.sources.sinks import append_stream
 from tripline.sources.topic import landed_positions
 from tripline.streaming import jobs as stream_jobs
 from tripline.streaming.pipeline import DRAIN, run_until_done, start_bronze, start_silver
@@ -115,3 +116,22 @@ def test_state_partitions_apply_to_the_query_only(spark):
     assert spark.read.parquet(f"{root}/silver").count() == 8
     entries = spark.sparkContext._jvm.java.io.File(f"{root}/cp_s/state/0").list()
     assert sorted(int(x) for x in entries if x.isdigit()) == [0, 1, 2]
+
+
+def test_payloads_are_dealt_out_before_they_are_parsed(spark):
+    """However few files a day of bronze has, all cores parse it."""
+    root = run_folder(spark, "test-dealt")
+    ingest.land_raw(envelope(spark)).coalesce(1).write.parquet(f"{root}/bronze")
+    query = start_silver(spark, f"{root}/bronze", f"{root}/silver", f"{root}/cp", DRAIN)
+    run_until_done(query)
+    below_parsing = query._jsq.explainInternal(False).split("from_json")[-1]
+    assert "Exchange" in below_parsing and "FileScan" in below_parsing.split("Exchange")[-1]
+
+
+def test_files_of_a_date_are_written_by_separate_tasks(spark):
+    root = run_folder(spark, "test-spread")
+    spark.range(1000).selectExpr("id", "2026 AS year", "5 AS month", "int(4 + id % 8) AS day").write.parquet(f"{root}/rows")
+    rows = spark.readStream.schema("id long, year int, month int, day int").parquet(f"{root}/rows")
+    run_until_done(append_stream(rows, f"{root}/table", f"{root}/cp", trigger=DRAIN))
+    files = spark.read.parquet(f"{root}/table").groupBy("day").agg(F.countDistinct("_metadata.file_name").alias("files"))
+    assert {r.files for r in files.collect()} == {4}

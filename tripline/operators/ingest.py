@@ -62,10 +62,7 @@ def _read_json(payload: str, item: T.DataType) -> Column:
     takes a bare INF or +Infinity for a number; outside of strings, these make
     the payload invalid.
     """
-    text = F.col(payload)
-    outside = F.regexp_replace(text, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', '""')
-    invalid = _holds_infinity(text) & _holds_infinity(outside)
-    parsed = F.from_json(F.concat(F.lit("["), F.when(~invalid, text), F.lit("]")), T.ArrayType(item), PAYLOAD_JSON_OPTIONS)
+    parsed = F.from_json(F.concat(F.lit("["), _without_bare_infinity(payload), F.lit("]")), T.ArrayType(item), PAYLOAD_JSON_OPTIONS)
     return F.flatten(F.filter(F.array(parsed), lambda objects: F.size(objects) == 1))
 
 
@@ -73,28 +70,46 @@ def _holds_infinity(text: Column) -> Column:
     return text.contains("INF") | text.contains("+Infinity")
 
 
+def _without_bare_infinity(payload: str) -> Column:
+    """The payload's text, or null if it has INF or +Infinity outside of strings."""
+    text = F.col(payload)
+    outside = F.regexp_replace(text, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', '""')
+    return F.when(~(_holds_infinity(text) & _holds_infinity(outside)), text)
+
+
 def _read_event(payload: str, fields: T.StructType) -> Column:
     """``_read_json`` for typed fields, without the values that the reader takes beyond the rules.
 
     It reads the strings "INF", "+INF", "-INF" and "+Infinity" as numbers, and
     epoch seconds beyond the range of timestamps as some other date.  Hardly
-    any payload has such text.  Where one does, its fields are read as text
-    too, and those with such a value become null.
+    any payload has such text.  Where one does, the same call reads its fields
+    as text too, and those with such a value become null.
     """
-    typed = _read_json(payload, fields)
-    texts = F.get(_read_json(payload, T.StructType([T.StructField(f.name, T.StringType()) for f in PAYLOAD.fields])), F.lit(0))
-
-    def misread(field: T.StructField) -> Column:
-        text = texts[field.name]
+    text, valid = F.col(payload), _without_bare_infinity(payload)
+    once = F.concat(F.lit('{"events":['), text, F.lit("]}"))
+    twice = F.concat(F.lit('{"events":['), valid, F.lit('],"texts":['), valid, F.lit("]}"))
+    unusual = _holds_infinity(text) | text.rlike(r":\s*-?\d{13}")
+    both = T.StructType([
+        T.StructField("events", T.ArrayType(fields)),
+        T.StructField("texts", T.ArrayType(T.StructType([T.StructField(f.name, T.StringType()) for f in PAYLOAD.fields]))),
+    ])
+    read = F.from_json(F.when(unusual, twice).otherwise(once), both, PAYLOAD_JSON_OPTIONS)
+
+    def misread(field: T.StructField, text: Column) -> Column:
         if isinstance(field.dataType, T.DoubleType):
             return text.isin("INF", "+INF", "-INF", "+Infinity")
         if isinstance(field.dataType, T.TimestampType):
             return text.rlike(r"^-?\d+$") & F.coalesce(F.abs(text.try_cast("decimal(38,0)")) > F.lit(MAX_EPOCH_SECONDS), F.lit(True))
         return F.lit(False)
 
-    checked = F.transform(typed, lambda event: F.struct(*[
-        F.when(~F.coalesce(misread(f), F.lit(False)), event[f.name]).alias(f.name) if f in PAYLOAD.fields else event[f.name].alias(f.name) for f in fields]))
-    return F.when(_holds_infinity(F.col(payload)) | F.col(payload).rlike(r"\d{13}"), checked).otherwise(typed)
+    def checked(both: Column) -> Column:
+        event, texts = F.get(both["events"], F.lit(0)), F.get(both["texts"], F.lit(0))
+        values = F.struct(*[
+            F.when(~F.coalesce(misread(f, texts[f.name]), F.lit(False)), event[f.name]).alias(f.name) if f in PAYLOAD.fields else event[f.name].alias(f.name)
+            for f in fields])
+        return F.when(both["texts"].isNull() | event.isNull(), event).otherwise(values)
+
+    return F.transform(F.filter(F.array(read), lambda both: F.size(both["events"]) == 1), checked)
 
 
 def parse_payload(bronze: DataFrame, keep: Sequence[str] = LINEAGE, more_fields: Sequence[str] = ()) -> DataFrame:

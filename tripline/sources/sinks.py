@@ -72,7 +72,8 @@ def append_stream(
     """Start a checkpointed append of a stream into a table.
 
     Rows are dealt out by partition before they are written, so a micro-batch
-    adds at most ``files_per_partition`` files to each.
+    adds at most ``files_per_partition`` files to each, every one written by
+    a task of its own.
 
     The checkpoint records offsets (and any deduplication state), so a
     restarted query resumes where the last committed batch ended, with no
@@ -82,7 +83,8 @@ def append_stream(
     if partition_by:
         others = [F.col(c) for c in df.columns if c not in partition_by]
         share = F.pmod(F.xxhash64(*others), F.lit(files_per_partition))
-        df = df.repartition(df.sparkSession.sparkContext.defaultParallelism, *partition_by, share)
+        tasks = max(files_per_partition, df.sparkSession.sparkContext.defaultParallelism)
+        df = df.repartitionById(tasks, F.pmod(F.xxhash64(*partition_by) + share, F.lit(tasks)).cast("int"))
     writer = (
         df.writeStream.format(fmt)
         .outputMode("append")

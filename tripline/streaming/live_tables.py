@@ -72,7 +72,7 @@ def start_live_table(rows: DataFrame, path: str, checkpoint: str, key: Sequence[
             then(shares)
 
     partitions = str(state_partitions or default_state_partitions(spark))
-    with query_settings(spark, {"spark.sql.shuffle.partitions": partitions, "spark.sql.streaming.stateStore.providerClass": STATE_STORE}):
+    with query_settings(spark, {"spark.sql.shuffle.partitions": partitions, **STATE_STORE}):
         writer = rows.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(store)
         return (writer.trigger(**trigger) if trigger else writer).start()
 
